@@ -1,0 +1,59 @@
+"""A rating predictor learnt from users' current venue ratings.
+
+A damped baseline: the global mean plus a user offset and a venue offset,
+each shrunk towards zero by ``damping`` pseudo-ratings. Learning is three
+grouped aggregations, so it scales with the ratings and needs no iteration.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuepulse.operators.quality import valid_current_ratings
+
+
+@dataclass
+class Baseline:
+    """Learnt parameters: the mean and per-user and per-venue offsets."""
+
+    mean: float
+    users: DataFrame
+    venues: DataFrame
+
+
+def holdout_split(labels: DataFrame, modulus: int = 10) -> tuple[DataFrame, DataFrame]:
+    """(train, held_out): pairs with (user_id + venue_id) mod ``modulus`` = 0 are held out."""
+    held = F.pmod(F.col("user_id") + F.col("venue_id"), F.lit(modulus)) == 0
+    return labels.where(~held), labels.where(held)
+
+
+def fit_baseline(train: DataFrame, damping: float = 5.0) -> Baseline:
+    """Learn the baseline from (user_id, venue_id, rating)."""
+    mean = train.agg(F.avg("rating")).collect()[0][0]
+    mu = F.lit(mean if mean is not None else 0.0)
+    users = train.groupBy("user_id").agg(
+        (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + F.lit(damping))).alias("b_user"))
+    venues = train.join(users, "user_id").groupBy("venue_id").agg(
+        (F.sum(F.col("rating") - mu - F.col("b_user")) / (F.count(F.lit(1)) + F.lit(damping))).alias("b_venue"))
+    return Baseline(mean if mean is not None else 0.0, users, venues)
+
+
+def predict(pairs: DataFrame, model: Baseline) -> DataFrame:
+    """Pairs with ``prediction`` in 1..5; null when neither user nor venue was seen."""
+    scored = pairs.join(model.users, "user_id", "left").join(model.venues, "venue_id", "left")
+    raw = F.lit(model.mean) + F.coalesce("b_user", F.lit(0.0)) + F.coalesce("b_venue", F.lit(0.0))
+    seen = F.col("b_user").isNotNull() | F.col("b_venue").isNotNull()
+    return scored.withColumn(
+        "prediction", F.when(seen, F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)))
+    ).drop("b_user", "b_venue")
+
+
+def venue_rating_model(ratings: DataFrame, damping: float = 5.0) -> DataFrame:
+    """Held-out (user_id, venue_id, rating, prediction) from current ratings in 1..5."""
+    labels = valid_current_ratings(ratings).select("user_id", "venue_id", "rating")
+    train, held_out = holdout_split(labels)
+    model = fit_baseline(train, damping)
+    return predict(held_out, model).select("user_id", "venue_id", "rating", "prediction")
