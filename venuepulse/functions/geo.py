@@ -15,7 +15,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = p2 - p1
     dlam = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2)
-    a = F.least(F.lit(1.0), F.greatest(F.lit(0.0), a))
+    # Clamp rounding error into [0, 1]; least and greatest skip nulls, so keep nulls null.
+    a = F.when(a.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), a)))
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 

@@ -189,7 +189,9 @@ def checkin_message_dedup_stream(messages: DataFrame, target: str, checkpoint: s
     The state holds the best message per id and survives restarts in the
     checkpoint; changed ids are appended to an update log.
     """
-    first = F.min(F.struct(*PARSED_COLUMNS[:3], *PARSED_COLUMNS[3:])).alias("m")
+    order = ["received_at", "topic_partition", "message_offset"]
+    rest = [c for c in PARSED_COLUMNS if c not in order]
+    first = F.min(F.struct(*order, *rest)).alias("m")
     deduped = parse_checkin_messages(messages).groupBy(F.col("checkin_id").alias("id")).agg(first).select(
         *[F.col(f"m.{c}").alias(c) for c in PARSED_COLUMNS])
     return _update_log(deduped, target, checkpoint, every, available_now)
