@@ -1,8 +1,11 @@
 """A rating predictor learnt from users' current venue ratings.
 
-A damped baseline: the global mean plus a user offset and a venue offset,
-each shrunk towards zero by ``damping`` pseudo-ratings. Learning is three
-grouped aggregations, so it scales with the ratings and needs no iteration.
+The service's premise is that friends' ratings predict one's own. The model
+is a least-squares line from the mean current rating that the people a user
+follows gave the same venue (self loops and repeated edges excluded, training
+labels only) to the user's rating. Pairs no followed person rated get the
+training mean. Fitting is one join and one aggregation of five sums, so it
+scales with the ratings and needs no iteration.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ from venuepulse.operators.quality import valid_current_ratings
 
 
 @dataclass
-class Baseline:
-    """Learnt parameters: the mean and per-user and per-venue offsets."""
+class FriendLine:
+    """Learnt parameters: the training mean and the line over friend averages."""
 
     mean: float
-    users: DataFrame
-    venues: DataFrame
+    intercept: float
+    slope: float
 
 
 def holdout_split(labels: DataFrame, modulus: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -30,30 +33,44 @@ def holdout_split(labels: DataFrame, modulus: int = 10) -> tuple[DataFrame, Data
     return labels.where(~held), labels.where(held)
 
 
-def fit_baseline(train: DataFrame, damping: float = 5.0) -> Baseline:
-    """Learn the baseline from (user_id, venue_id, rating)."""
-    mean = train.agg(F.avg("rating")).collect()[0][0]
-    mu = F.lit(mean if mean is not None else 0.0)
-    users = train.groupBy("user_id").agg(
-        (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + F.lit(damping))).alias("b_user"))
-    venues = train.join(users, "user_id").groupBy("venue_id").agg(
-        (F.sum(F.col("rating") - mu - F.col("b_user")) / (F.count(F.lit(1)) + F.lit(damping))).alias("b_venue"))
-    return Baseline(mean if mean is not None else 0.0, users, venues)
-
+def friend_signal(friendships: DataFrame, train: DataFrame) -> DataFrame:
+    """(user_id, venue_id, friend_mean): mean training rating of the venue by followed people."""
+    edges = friendships.where(F.col("friend_id") != F.col("user_id")).select("friend_id", "user_id").distinct()
+    rated = train.select(F.col("user_id").alias("friend_id"), "venue_id", "rating")
+    return edges.join(rated, "friend_id").groupBy("user_id", "venue_id").agg(
+        F.avg("rating").alias("friend_mean"))
 
-def predict(pairs: DataFrame, model: Baseline) -> DataFrame:
-    """Pairs with ``prediction`` in 1..5; null when neither user nor venue was seen."""
-    scored = pairs.join(model.users, "user_id", "left").join(model.venues, "venue_id", "left")
-    raw = F.lit(model.mean) + F.coalesce("b_user", F.lit(0.0)) + F.coalesce("b_venue", F.lit(0.0))
-    seen = F.col("b_user").isNotNull() | F.col("b_venue").isNotNull()
-    return scored.withColumn(
-        "prediction", F.when(seen, F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)))
-    ).drop("b_user", "b_venue")
 
-
-def venue_rating_model(ratings: DataFrame, damping: float = 5.0) -> DataFrame:
+def fit_friend_line(train: DataFrame, signal: DataFrame) -> FriendLine:
+    """Least squares of rating on friend_mean over training pairs that have one."""
+    mean = train.agg(F.avg("rating")).collect()[0][0]
+    mean = 0.0 if mean is None else float(mean)
+    x, y = F.col("friend_mean"), F.col("rating")
+    sums = train.join(signal, ["user_id", "venue_id"]).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy")).collect()[0]
+    n = sums["n"]
+    denominator = (n * sums["sxx"] - sums["sx"] ** 2) if n else 0.0
+    if not n or denominator <= 1e-12:
+        return FriendLine(mean, mean, 0.0)
+    slope = (n * sums["sxy"] - sums["sx"] * sums["sy"]) / denominator
+    return FriendLine(mean, (sums["sy"] - slope * sums["sx"]) / n, slope)
+
+
+def predict(pairs: DataFrame, signal: DataFrame, model: FriendLine) -> DataFrame:
+    """Pairs with ``prediction`` in 1..5 from the friend line, or the mean without a friend rating."""
+    line = F.lit(model.intercept) + F.lit(model.slope) * F.col("friend_mean")
+    # least and greatest skip nulls, so the line applies only where a friend rated.
+    bounded = F.when(F.col("friend_mean").isNotNull(), F.least(F.lit(5.0), F.greatest(F.lit(1.0), line)))
+    return pairs.join(signal, ["user_id", "venue_id"], "left").withColumn(
+        "prediction", F.coalesce(bounded, F.lit(min(5.0, max(1.0, model.mean))))
+    ).drop("friend_mean")
+
+
+def venue_rating_model(ratings: DataFrame, friendships: DataFrame) -> DataFrame:
     """Held-out (user_id, venue_id, rating, prediction) from current ratings in 1..5."""
     labels = valid_current_ratings(ratings).select("user_id", "venue_id", "rating")
     train, held_out = holdout_split(labels)
-    model = fit_baseline(train, damping)
-    return predict(held_out, model).select("user_id", "venue_id", "rating", "prediction")
+    signal = friend_signal(friendships, train)
+    model = fit_friend_line(train, signal)
+    return predict(held_out, signal, model).select("user_id", "venue_id", "rating", "prediction")

@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from venuepulse.functions import utc_date
 
 
-def daily_active_users_approx(checkins: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """(day, users_estimate) from a HyperLogLog++ sketch per UTC day.
+def daily_active_users_approx(checkins: DataFrame, rsd: float = 0.005, exact_below: int = 5000) -> DataFrame:
+    """(day, users_estimate): a HyperLogLog++ sketch per UTC day, exact for quiet days.
 
-    rsd 0.005 puts a 2% error at four standard deviations.
+    rsd 0.005 puts a 2% error at four standard deviations on busy days. On a
+    day with few users a single register collision already exceeds 2%, so
+    days estimated under ``exact_below`` are recounted exactly.
     """
-    return checkins.groupBy(utc_date(F.col("created_at")).alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_estimate"))
+    day = utc_date(F.col("created_at")).alias("day")
+    sketched = checkins.groupBy(day).agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    quiet = sketched.where(F.col("estimate") < exact_below).select("day")
+    exact = (
+        checkins.select(utc_date(F.col("created_at")).alias("day"), "user_id")
+        .join(quiet, "day", "left_semi")
+        .groupBy("day").agg(F.count_distinct("user_id").alias("exact"))
+    )
+    return sketched.join(exact, "day", "left").select(
+        "day", F.coalesce("exact", "estimate").cast("long").alias("users_estimate"))
 
 
 def venue_distinct_visitors_approx(checkins: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:

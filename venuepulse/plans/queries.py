@@ -148,7 +148,8 @@ def venue_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venue_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.venue_rating_model(Tables(spark, base_dir).ratings)
+    t = Tables(spark, base_dir)
+    return model.venue_rating_model(t.ratings, t.friendships)
 
 
 # Venues and check-in history ----------------------------------------------------------
