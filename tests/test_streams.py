@@ -102,10 +102,9 @@ def test_live_stays_equal_batch_stays(spark, scratch_dir):
     target = f"{scratch_dir}/stays"
     base, queries = _run_twice(spark, scratch_dir, lambda s, c: live_stays.user_stays_stream(
         s, target, c, available_now=True))
-    checkins = msg.parse_checkin_messages(Tables(spark, base).messages)
-    emitted = spark.read.parquet(target).count()
-    assert emitted > 0
-    final = live_stays.settled_stays(spark, target, checkins, queries[-1])
+    checkpoint = f"{scratch_dir}/checkpoint"
+    assert live_stays.emitted_stays(spark, target).count() > 0
+    final = live_stays.settled_stays(spark, target, checkpoint)
     assert_same_rows(final, ORACLES["user_stays_stream"], base)
 
 

@@ -13,11 +13,15 @@ def daily_active_users_approx(checkins: DataFrame, rsd: float = 0.005, exact_bel
 
     rsd 0.005 puts a 2% error at four standard deviations on busy days. On a
     day with few users a single register collision already exceeds 2%, so
-    days estimated under ``exact_below`` are recounted exactly.
+    days estimated under ``exact_below`` are recounted exactly. The per-day
+    result is small and cached; the check-ins are scanned a second time only
+    when some day is quiet.
     """
     day = utc_date(F.col("created_at")).alias("day")
-    sketched = checkins.groupBy(day).agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    sketched = checkins.groupBy(day).agg(F.approx_count_distinct("user_id", rsd).alias("estimate")).cache()
     quiet = sketched.where(F.col("estimate") < exact_below).select("day")
+    if quiet.limit(1).count() == 0:
+        return sketched.select("day", F.col("estimate").cast("long").alias("users_estimate"))
     exact = (
         checkins.select(utc_date(F.col("created_at")).alias("day"), "user_id")
         .join(quiet, "day", "left_semi")

@@ -142,10 +142,8 @@ def friends_favourites_stream(spark: SparkSession, base_dir: str, n: int = 10) -
 def _stream_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _Run(spark, "live-stays")
     target = run.out("stays")
-    query = live_stays.user_stays_stream(_stream(spark, base_dir), target, run.checkpoint, available_now=True)
-    _finish(query)
-    checkins = msg.parse_checkin_messages(Tables(spark, base_dir).messages)
-    return live_stays.settled_stays(spark, target, checkins, query)
+    _finish(live_stays.user_stays_stream(_stream(spark, base_dir), target, run.checkpoint, available_now=True))
+    return live_stays.settled_stays(spark, target, run.checkpoint)
 
 
 def user_stays_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,112 +1,109 @@
-"""Live stays from out-of-order check-ins, and crowding from stored stays.
-
-Check-ins are buffered per user in streaming state. A check-in's stay can
-only be ended early by a check-in less than ``max_stay`` later, so once the
-watermark passes ``created_at + max_stay`` every check-in that could follow
-it has arrived and its stay is final: it is emitted in append mode and
-dropped from the state. An event-time timeout wakes a user whose buffer
-waits only for the watermark.
+"""Live stays from out-of-order check-ins, with the pending state kept in a table.
+
+A check-in's stay can only be ended early by a check-in less than
+``max_stay`` later. Once the watermark (the latest event time seen, minus the
+allowed lateness) passes ``created_at + max_stay``, every check-in that could
+follow it has arrived, so its stay is final and is appended.
+
+Each micro-batch runs as plain DataFrame work in ``foreachBatch``: it unions
+the new check-ins with the previous batch's pending ones, computes stays with
+the chunked per-user window of :func:`venuepulse.operators.stays.user_stays`,
+appends the final ones under its batch id and stores the still-pending
+check-ins, with the watermark, as the state of its batch id in the checkpoint
+folder. A batch replayed after a failure reads the same previous state and
+overwrites its own rows; a restart continues from the last stored state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from venuepulse.operators.stays import _interval_micros, user_stays
 from venuepulse.sources.messages import parse_checkin_messages
-from venuepulse.streaming.jobs import DEFAULT_LATENESS, to_files
-
-STAY_SCHEMA = "checkin_id long, user_id long, venue_id long, stay_start timestamp, stay_end timestamp"
-_STATE_SCHEMA = "ids array<long>, venues array<long>, times array<long>"
-
-
-def _stay_emitter(max_us: int):
-    """The per-user state function, closed over the maximum stay in microseconds."""
-
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id = key[0]
-        ids, venues, times = [], [], []
-        if state.exists:
-            saved = state.get
-            ids, venues, times = list(saved[0]), list(saved[1]), list(saved[2])
-        if not state.hasTimedOut:
-            for pdf in batches:
-                ids.extend(pdf["checkin_id"].astype("int64").tolist())
-                venues.extend(pdf["venue_id"].astype("int64").tolist())
-                times.extend(pdf["t"].astype("int64").tolist())
-        if not ids:
-            state.remove()
-            return
-        order = np.lexsort((np.asarray(ids, dtype="int64"), np.asarray(times, dtype="int64")))
-        ids_a = np.asarray(ids, dtype="int64")[order]
-        venues_a = np.asarray(venues, dtype="int64")[order]
-        times_a = np.asarray(times, dtype="int64")[order]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        caps = times_a + max_us
-        final = caps <= watermark_us
-        nxt = np.append(times_a[1:], np.iinfo("int64").max)
-        ends = np.minimum(nxt, caps)
-        out = pd.DataFrame({
-            "checkin_id": ids_a[final], "user_id": np.full(int(final.sum()), user_id, dtype="int64"),
-            "venue_id": venues_a[final],
-            "stay_start": pd.to_datetime(times_a[final], unit="us", utc=True),
-            "stay_end": pd.to_datetime(ends[final], unit="us", utc=True),
-        })
-        out = out[ends[final] > times_a[final]]
-        keep = ~final
-        if keep.any():
-            state.update((ids_a[keep].tolist(), venues_a[keep].tolist(), times_a[keep].tolist()))
-            state.setTimeoutTimestamp(int(caps[keep].min() // 1000) + 1)
-        else:
-            state.remove()
-        if len(out):
-            yield out
-
-    return emit
-
-
-def live_stays(checkins: DataFrame, max_stay: str = "2 hours", lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming stays from typed check-ins; each stay is emitted once it is final."""
-    rows = (
-        checkins.where(F.col("created_at").isNotNull())
-        .withWatermark("created_at", lateness)
-        .select("user_id", "checkin_id", "venue_id", "created_at",
-                F.unix_micros("created_at").alias("t"))
-    )
-    return rows.groupBy("user_id").applyInPandasWithState(
-        _stay_emitter(_interval_micros(max_stay)), STAY_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+from venuepulse.sources.sinks import read_batch_partitions, write_batch_partition
+from venuepulse.streaming.jobs import DEFAULT_LATENESS
+from venuepulse.streaming.sources import start
 
+STAY_COLUMNS = ["checkin_id", "user_id", "venue_id", "stay_start", "stay_end"]
+_STATE_SCHEMA = "user_id bigint, checkin_id bigint, venue_id bigint, created_at timestamp, max_seen timestamp"
 
-def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_stay: str = "2 hours",
-                      lateness: str = DEFAULT_LATENESS, every: str = "5 seconds",
-                      available_now: bool = False) -> StreamingQuery:
-    """Append final stays of the message stream to a Parquet folder (exactly-once file sink)."""
-    return to_files(live_stays(parse_checkin_messages(messages), max_stay, lateness), target, checkpoint,
-                    every, available_now)
 
+def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+    """The pending check-ins and marker stored by the previous micro-batch."""
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.schema(_STATE_SCHEMA).parquet(f"{state_dir}/batch_id={batch_id - 1}")
+    except AnalysisException as exc:
+        raise RuntimeError(f"state of micro-batch {batch_id - 1} is missing under {state_dir}") from exc
 
-def settled_stays(spark: SparkSession, target: str, checkins: DataFrame, query: StreamingQuery,
-                  max_stay: str = "2 hours") -> DataFrame:
-    """Emitted stays plus the stays still held in state when a finite run ended.
 
-    A stay is held back until the watermark passes its cap, so at the end of a
-    finite input the last stays of each user are still pending. They are
-    derived from the check-ins after the lowest watermark of the run's last
-    batches minus ``max_stay``; ids already emitted are not repeated.
+def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_stay: str = "2 hours",
+                      lateness: str = DEFAULT_LATENESS, every: str = "5 seconds",
+                      available_now: bool = False) -> StreamingQuery:
+    """Append each final stay of the message stream to ``target`` under its batch id."""
+    spark = messages.sparkSession
+    state_dir = f"{checkpoint}/pending_checkins"
+    max_us, late_us = _interval_micros(max_stay), _interval_micros(lateness)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = (parse_checkin_messages(batch).where(F.col("created_at").isNotNull())
+               .select("user_id", "checkin_id", "venue_id", "created_at")).cache()
+        try:
+            previous = _previous_state(spark, state_dir, batch_id)
+            seen_before = None
+            pending = None
+            if previous is not None:
+                marker = previous.where(F.col("user_id").isNull()).agg(F.max("max_seen")).collect()[0][0]
+                seen_before = marker
+                pending = previous.where(F.col("user_id").isNotNull()).drop("max_seen")
+            newest = new.agg(F.max("created_at")).collect()[0][0]
+            seen = max([t for t in (seen_before, newest) if t is not None], default=None)
+            if seen_before is not None:
+                # Check-ins older than the previous watermark are too late to count.
+                old_mark = F.timestamp_micros(F.unix_micros(F.lit(seen_before)) - F.lit(late_us))
+                new = new.where(F.col("created_at") >= old_mark)
+            rows = new if pending is None else pending.unionByName(new)
+            mark = None if seen is None else F.timestamp_micros(F.unix_micros(F.lit(seen)) - F.lit(late_us))
+            is_final = F.lit(False) if mark is None else (
+                F.unix_micros("created_at") + F.lit(max_us) <= F.unix_micros(mark))
+            final_stays = user_stays(rows, max_stay).where(
+                F.unix_micros("stay_start") + F.lit(max_us) <= (
+                    F.unix_micros(mark) if mark is not None else F.lit(-1)))
+            write_batch_partition(final_stays.select(*STAY_COLUMNS), target, batch_id)
+            still_pending = rows.where(~is_final).withColumn("max_seen", F.lit(None).cast("timestamp"))
+            marker_row = spark.createDataFrame([(None, None, None, None, seen)], _STATE_SCHEMA)
+            write_batch_partition(still_pending.unionByName(marker_row), state_dir, batch_id)
+        finally:
+            new.unpersist()
+
+    return start(messages.writeStream.foreachBatch(process), checkpoint, every, available_now)
+
+
+def emitted_stays(spark: SparkSession, target: str) -> DataFrame:
+    """Stays appended so far."""
+    stored = read_batch_partitions(spark, target)
+    if stored is None:
+        return spark.createDataFrame([], "checkin_id bigint, user_id bigint, venue_id bigint, "
+                                         "stay_start timestamp, stay_end timestamp")
+    return stored.select(*STAY_COLUMNS)
+
+
+def settled_stays(spark: SparkSession, target: str, checkpoint: str, max_stay: str = "2 hours") -> DataFrame:
+    """Emitted stays plus the stays of the check-ins still pending when a finite input ended.
+
+    At the end of the input no later check-in can arrive, so every pending
+    check-in's stay is final too.
     """
-    emitted = spark.read.schema(STAY_SCHEMA).parquet(target)
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress[-2:]]
-    marks = [m for m in marks if m]
-    low = min(marks) if marks else "1970-01-01T00:00:00.000Z"
-    low_ts = F.to_timestamp(F.lit(low), "yyyy-MM-dd'T'HH:mm:ss.SSSX")
-    cut = F.timestamp_micros(F.unix_micros(low_ts) - F.lit(_interval_micros(max_stay) + 60_000_000))
-    tail = user_stays(checkins.where(F.col("created_at") > cut), max_stay)
-    return emitted.unionByName(tail.join(emitted.select("checkin_id"), "checkin_id", "left_anti"))
+    state = read_batch_partitions(spark, f"{checkpoint}/pending_checkins")
+    emitted = emitted_stays(spark, target)
+    if state is None:
+        return emitted
+    last = max(int(f.split("batch_id=")[1].split("/")[0]) for f in state.inputFiles())
+    pending = state.where((F.col("batch_id") == last) & F.col("user_id").isNotNull()).select(
+        "checkin_id", "user_id", "venue_id", "created_at")
+    tail = user_stays(pending, max_stay)
+    return emitted.unionByName(tail.select(*STAY_COLUMNS))
