@@ -21,5 +21,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 
 def within_box(lat: Column, lon: Column, south: float, north: float, west: float, east: float) -> Column:
-    """Inclusive box test; false when a coordinate is null."""
-    return F.coalesce(lat.between(south, north) & lon.between(west, east), F.lit(False))
+    """Inclusive box test; null when a coordinate is null, so ``where`` drops the row.
+
+    Plain range comparisons reach the Parquet scan as pushed filters.
+    """
+    return lat.between(south, north) & lon.between(west, east)
