@@ -132,3 +132,14 @@ def test_heavy_hitters_across_batches(spark, scratch_dir, k):
             assert venue in got
     for venue, estimate in got.items():
         assert 0 <= counts[venue] - estimate <= total / (k + 1)
+
+
+def test_large_static_side_is_partitioned_not_broadcast(spark):
+    base = data_dir(BASE)
+    venues = Tables(spark, base).venues.select("venue_id", "latitude")
+    static = live.static_dimension(venues, "venue_id", max_rows=0)
+    checkins = msg.parse_checkin_messages(Tables(spark, base).messages)
+    joined = checkins.join(static, "venue_id")
+    expect = checkins.join(venues, "venue_id")
+    assert joined.count() == expect.count()
+    assert static.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -88,3 +88,21 @@ def venue_recommendations(friendships: DataFrame, ratings: DataFrame, threshold:
                           n: int = 10) -> DataFrame:
     """Recommendations from the friend averages of all users."""
     return recommend(friend_averages(friendships, ratings), ratings, threshold, n)
+
+
+def friend_rating_coverage(averages: DataFrame, ratings: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Per user: venues with a friend average, how many the user rated, how many are recommendable.
+
+    Recommendable venues have a non-null friend average at or above
+    ``threshold`` and no rating by the user; this sizes what
+    recommendations can reach before the top-N cut.
+    """
+    rated = ratings.select("user_id", "venue_id").distinct().withColumn("_rated", F.lit(True))
+    joined = averages.join(rated, ["user_id", "venue_id"], "left")
+    own = F.col("_rated").isNotNull()
+    good = F.col("rating").isNotNull() & (F.col("rating") >= threshold)
+    return joined.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("friend_rated_venues"),
+        F.count_if(own).alias("rated_by_user"),
+        F.count_if(good & ~own).alias("recommendable"),
+    )

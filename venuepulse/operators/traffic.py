@@ -158,3 +158,25 @@ def checkins_in_box(checkins: DataFrame, venues: DataFrame, **box: float) -> Dat
     """Check-ins at venues inside the box, unchanged and never multiplied."""
     return checkins.join(venues_in_box(venues, **box).select("venue_id"), "venue_id", "left_semi").select(
         *checkins.columns)
+
+
+def weekly_venue_visits(checkins: DataFrame) -> DataFrame:
+    """(week_start, venue_id, visits): check-ins per venue and UTC week starting Monday."""
+    day = utc_date(F.col("created_at"))
+    week = F.date_sub(day, F.pmod(F.datediff(day, F.lit("1970-01-05").cast("date")), F.lit(7)))
+    return checkins.groupBy(week.alias("week_start"), "venue_id").agg(F.count(F.lit(1)).alias("visits"))
+
+
+def venue_visit_trends(checkins: DataFrame) -> DataFrame:
+    """Week-over-week visits per venue: this week's, the previous calendar week's (0 if none) and the change.
+
+    Weekly counts are joined to themselves shifted by seven days, so a gap
+    week compares with zero rather than with an older week.
+    """
+    weekly = weekly_venue_visits(checkins)
+    previous = weekly.select(F.date_add("week_start", 7).alias("week_start"), "venue_id",
+                             F.col("visits").alias("previous_visits"))
+    return weekly.join(previous, ["week_start", "venue_id"], "left").select(
+        "week_start", "venue_id", "visits",
+        F.coalesce("previous_visits", F.lit(0)).cast("long").alias("previous_visits"),
+        (F.col("visits") - F.coalesce("previous_visits", F.lit(0))).cast("long").alias("change"))

@@ -317,3 +317,12 @@ def friend_ratings_located(spark: SparkSession, base_dir: str) -> DataFrame:
     """Friend averages of every user with venue coordinates, as one lazy plan."""
     t = Tables(spark, base_dir)
     return social.locate_ratings(social.friend_averages(t.friendships, t.ratings), t.venues)
+
+
+def venue_visit_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return traffic.venue_visit_trends(Tables(spark, base_dir).checkins)
+
+
+def friend_rating_coverage(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rankings.friend_rating_coverage(social.friend_averages(t.friendships, t.ratings), t.ratings, threshold)

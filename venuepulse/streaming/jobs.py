@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from venuepulse.operators.rankings import top_n
 from venuepulse.operators.traffic import total_visits
 from venuepulse.operators.visitors import label_visitors
 from venuepulse.sources.messages import PARSED_COLUMNS, parse_checkin_messages, tag_messages
-from venuepulse.sources.sinks import read_batch_partitions, read_latest, write_batch_partition, write_version
+from venuepulse.sources.sinks import read_batch_partitions, write_batch_partition
 from venuepulse.streaming.sources import start
 
 # How late, in event time, a check-in may arrive and still count. Messages in
@@ -32,10 +33,19 @@ DEFAULT_LATENESS = "4 hours"
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def static_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Read a static table once, cache it and broadcast it if its row count is small."""
-    cached = df.cache()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+def static_dimension(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Read a static table once for a stream-static join on ``key``.
+
+    Counted once at start: a table under ``max_rows`` is cached and broadcast
+    to every micro-batch. A larger one is hash-partitioned on ``key`` and
+    cached, so each micro-batch shuffles only its own rows to meet it.
+    """
+    rows = df.count()
+    if rows <= max_rows:
+        return F.broadcast(df.cache())
+    cached = df.repartition(key).cache()
+    cached.count()
+    return cached
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
@@ -57,7 +67,7 @@ def venue_visits_stream_job(messages: DataFrame, venues: DataFrame, target: str,
     start. Without it every venue id is kept. Counting runs before the join,
     so the join sees one row per venue and batch.
     """
-    spots = static_dimension(venues.select("venue_id", "latitude", "longitude")) if located else None
+    spots = static_dimension(venues.select("venue_id", "latitude", "longitude"), "venue_id") if located else None
 
     def store(batch: DataFrame, batch_id: int) -> None:
         counts = parse_checkin_messages(batch).groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits"))
@@ -129,7 +139,7 @@ def windowed_venue_visits_stream(messages: DataFrame, target: str, checkpoint: s
 def running_venue_visits_stream(messages: DataFrame, venues: DataFrame, target: str, checkpoint: str,
                                 every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Running visit totals per known venue, emitted with coordinates as they change."""
-    spots = static_dimension(venues.select("venue_id", "latitude", "longitude"))
+    spots = static_dimension(venues.select("venue_id", "latitude", "longitude"), "venue_id")
     totals = parse_checkin_messages(messages).groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -145,7 +155,8 @@ def top_venues_by_group_stream(messages: DataFrame, members: DataFrame, venues:
                                available_now: bool = False) -> StreamingQuery:
     """Visits per (window, visitor group, venue), stored as an update log for ranking."""
     checkins = parse_checkin_messages(messages).where(F.col("created_at").isNotNull())
-    labelled = label_visitors(checkins, static_dimension(members), static_dimension(venues), radius_km)
+    labelled = label_visitors(checkins, static_dimension(members, "user_id"), static_dimension(venues, "venue_id"),
+                              radius_km)
     counts = (
         labelled.withWatermark("created_at", lateness)
         .groupBy(F.window("created_at", size).start.alias("window_start"), "visitor_group", "venue_id")
@@ -162,7 +173,7 @@ def friends_favourites_stream(messages: DataFrame, friendships: DataFrame, targe
     Each check-in is joined to the distinct edges of the people following its
     author; the state per group keeps the set of friend ids seen.
     """
-    edges = static_dimension(friendships.select("friend_id", "user_id").distinct())
+    edges = static_dimension(friendships.select("friend_id", "user_id").distinct(), "friend_id")
     checkins = (
         parse_checkin_messages(messages).where(F.col("created_at").isNotNull())
         .select(F.col("user_id").alias("friend_id"), "venue_id", "created_at")
@@ -229,46 +240,51 @@ def to_files(stream: DataFrame, target: str, checkpoint: str, every: str = "5 se
 
 # Heavy hitters with a bounded summary -----------------------------------------
 
+_SUMMARY_SCHEMA = "key bigint, count bigint, total bigint"
+
+
 def heavy_hitter_stream(messages: DataFrame, target: str, checkpoint: str, k: int = 2000,
                         every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Maintain a Misra-Gries summary of venue counts over the whole stream.
 
     Each micro-batch is counted per venue on the cluster and merged into the
-    summary of at most ``k`` venues, stored as a versioned table together with
-    the running total. A replayed batch is recognised by its id and skipped.
+    previous batch's summary of at most ``k`` venues. The summary, with the
+    running total on a marker row, is stored under the batch id: a replayed
+    batch reads the same previous summary and overwrites its own.
     """
     spark = messages.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        previous = read_latest(spark, target)
-        if previous is not None:
-            done = previous.agg(F.max("batch_id")).collect()[0][0]
-            if done is not None and done >= batch_id:
-                return
+        previous = None
+        if batch_id > 0:
+            try:
+                previous = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{target}/batch_id={batch_id - 1}")
+            except AnalysisException as exc:
+                raise RuntimeError(f"summary of micro-batch {batch_id - 1} is missing") from exc
         counts = (parse_checkin_messages(batch).groupBy(F.col("venue_id").alias("key"))
-                  .agg(F.count(F.lit(1)).alias("count")))
-        batch_total = counts.agg(F.sum("count")).collect()[0][0] or 0
-        total = batch_total
+                  .agg(F.count(F.lit(1)).alias("count"))).cache()
+        total = counts.agg(F.sum("count")).collect()[0][0] or 0
         summary = None
         if previous is not None:
-            total += previous.agg(F.max("total")).collect()[0][0] or 0
+            total += previous.where(F.col("key").isNull()).agg(F.max("total")).collect()[0][0] or 0
             summary = previous.where(F.col("key").isNotNull()).select("key", "count")
         merged = sketches.merge_frequent_items(summary, counts, k)
-        marker = spark.createDataFrame([(None, None)], "key bigint, count bigint")
-        write_version(merged.unionByName(marker).select(
-            "key", "count", F.lit(total).cast("long").alias("total"), F.lit(batch_id).cast("long").alias("batch_id")),
-            target)
+        counts.unpersist()
+        marker = spark.createDataFrame([(None, None, total)], _SUMMARY_SCHEMA)
+        write_batch_partition(merged.withColumn("total", F.lit(None).cast("long")).unionByName(marker),
+                              target, batch_id)
 
     return start(messages.writeStream.foreachBatch(store), checkpoint, every, available_now)
 
 
 def read_heavy_hitters(spark: SparkSession, target: str, k: int = 2000, share: float = 0.01) -> DataFrame:
     """Venues holding at least ``share`` of all stream check-ins, with estimated counts."""
-    summary = read_latest(spark, target)
-    if summary is None:
+    stored = read_batch_partitions(spark, target)
+    if stored is None:
         return spark.createDataFrame([], "venue_id bigint, visits_estimate bigint")
-    total = summary.agg(F.max("total")).collect()[0][0] or 0
+    last = max(int(f.split("batch_id=")[1].split("/")[0]) for f in stored.inputFiles())
+    summary = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{target}/batch_id={last}")
+    total = summary.where(F.col("key").isNull()).agg(F.max("total")).collect()[0][0] or 0
     items = summary.where(F.col("key").isNotNull()).select("key", "count")
     return sketches.heavy_hitters(items, total, k, share).select(
         F.col("key").alias("venue_id"), F.col("count").cast("long").alias("visits_estimate"))
-
