@@ -120,3 +120,36 @@ def test_blank_messages_are_dropped_with_text_unchanged(spark):
     lines = {r["message_offset"]: r["line"] for r in drop_blank_messages(_messages(spark)).collect()}
     assert 3 not in lines and 4 not in lines
     assert lines[0] == PAYLOADS[0]
+
+
+def test_checkin_text_lines_parse_like_messages(spark):
+    from venuepulse.sources.messages import parse_checkin_lines
+
+    lines = spark.createDataFrame([(p,) for p in PAYLOADS], "value string")
+    got = sorted(r["checkin_id"] for r in parse_checkin_lines(lines).collect())
+    assert got == [1, 2, 3]
+
+
+def test_keyed_aggregates(spark):
+    from venuepulse.operators.aggregates import keyed_means, reduce_by_key
+
+    df = spark.createDataFrame([(1, 5, 2.0), (1, 3, 4.0), (2, 9, None)], "k long, c long, m double")
+    assert sorted(map(tuple, reduce_by_key(df, "k", "c", "m").collect())) == [(1, 3, 6.0), (2, 9, None)]
+    means = {r["k"]: r for r in keyed_means(df, "k", ["c"], ["m"]).collect()}
+    assert means[1]["m_mean"] == 3.0 and means[1]["m_count"] == 2 and means[2]["m_mean"] is None
+
+
+def test_conform_renames_and_casts(spark):
+    from venuepulse import schemas
+    from venuepulse.sources.tables import conform
+
+    raw = spark.createDataFrame([("7", "10", 3.5)], "user_id string, venue_id string, `avg(rating)` double")
+    out = conform(raw, schemas.FRIEND_AVERAGES, {"avg(rating)": "rating"})
+    assert out.schema == schemas.FRIEND_AVERAGES and tuple(out.collect()[0]) == (7, 10, 3.5)
+
+
+def test_ingest_time_formats_a_fixed_clock(spark):
+    from venuepulse.functions.text import ingest_time
+
+    df = spark.createDataFrame([(datetime(2026, 1, 5, 1, 2, 3, tzinfo=timezone.utc),)], "t timestamp")
+    assert df.select(ingest_time(F.col("t"))).collect()[0][0] == "2026-01-05 01:02:03"

@@ -8,11 +8,12 @@ from venuepulse.functions.text import (
     category_key,
     clean_text,
     event_time,
+    ingest_time,
     field,
     split_fields,
     strip_ws,
 )
-from venuepulse.functions.time import epoch_bucket, hour_of_day, utc_date
+from venuepulse.functions.time import epoch_bucket, hour_of_day, utc_date, utc_text
 
 __all__ = [
     "as_id",
@@ -25,9 +26,11 @@ __all__ = [
     "field",
     "haversine_km",
     "hour_of_day",
+    "ingest_time",
     "intensity",
     "split_fields",
     "strip_ws",
     "utc_date",
+    "utc_text",
     "within_box",
 ]

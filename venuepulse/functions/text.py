@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from venuepulse.functions.time import utc_text
+
 # White space stripped from every field: space, tab, carriage return, line feed.
 WHITE_SPACE = " \t\r\n"
 
@@ -69,3 +71,8 @@ def clean_text(c: Column | str) -> Column:
 def category_key(c: Column | str) -> Column:
     """Normalised category: stripped and lower-cased, null for null or empty."""
     return F.lower(clean_text(c))
+
+
+def ingest_time(clock: Column | None = None) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC of ``clock`` (default: the query's current time)."""
+    return utc_text(F.current_timestamp() if clock is None else clock)

@@ -37,14 +37,8 @@ def drop_blank_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def tag_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its parsed fields and a ``reason`` that is null when valid.
-
-    reason, first match wins: ``blank`` (empty or white space only), ``short``
-    (fewer than three fields), ``bad_id`` (one of the first three fields is not
-    a base-10 integer that fits a bigint; headers land here).
-    """
-    raw = message_text()
+def tag_lines(raw: Column) -> list[Column]:
+    """Parsed fields of one check-in text line and ``reason``, null when valid."""
     parts = split_fields(raw, "|")
     ids = [as_id(field(parts, i)) for i in range(3)]
     reason = (
@@ -52,9 +46,7 @@ def tag_messages(messages: DataFrame) -> DataFrame:
         .when(F.size(parts) < 3, F.lit("short"))
         .when(ids[0].isNull() | ids[1].isNull() | ids[2].isNull(), F.lit("bad_id"))
     )
-    return messages.select(
-        "topic_partition", "message_offset", "received_at",
-        raw.alias("raw"),
+    return [
         ids[0].alias("checkin_id"),
         ids[1].alias("user_id"),
         ids[2].alias("venue_id"),
@@ -62,7 +54,24 @@ def tag_messages(messages: DataFrame) -> DataFrame:
         as_number(field(parts, 4)).alias("longitude"),
         event_time(field(parts, 5)).alias("created_at"),
         reason.alias("reason"),
-    )
+    ]
+
+
+def parse_checkin_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Check-ins from pipe-separated text lines (a file export), bad lines dropped."""
+    return (lines.select(*tag_lines(F.col(line_col))).where(F.col("reason").isNull())
+            .drop("reason"))
+
+
+def tag_messages(messages: DataFrame) -> DataFrame:
+    """Every message with its parsed fields and a ``reason`` that is null when valid.
+
+    reason, first match wins: ``blank`` (empty or white space only), ``short``
+    (fewer than three fields), ``bad_id`` (one of the first three fields is not
+    a base-10 integer that fits a bigint; headers land here).
+    """
+    raw = message_text()
+    return messages.select("topic_partition", "message_offset", "received_at", raw.alias("raw"), *tag_lines(raw))
 
 
 def parse_checkin_messages(messages: DataFrame) -> DataFrame:

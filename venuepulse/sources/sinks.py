@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuepulse.functions.time import utc_text
+
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
@@ -97,19 +99,6 @@ def read_batch_partitions(spark: SparkSession, target: str, schema=None) -> Data
         return None
 
 
-def utc_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
-    secs = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
-    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int")).cast("string")
-    sod = F.pmod(secs, F.lit(86400))
-
-    def two(c: Column) -> Column:
-        return F.lpad(c.cast("string"), 2, "0")
-
-    return F.concat(day, F.lit(" "), two(F.floor(sod / 3600)), F.lit(":"),
-                    two(F.floor(F.pmod(sod, 3600) / 60)), F.lit(":"), two(F.pmod(sod, 60)))
-
-
 def checkin_payload(checkins: DataFrame, send_time: bool = False) -> DataFrame:
     """One pipe-separated text line per check-in: the six fields, nulls empty.
 

@@ -21,3 +21,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of text files under ``path`` (column ``value``)."""
     return spark.read.text(path)
+
+
+def read_stored(spark: SparkSession, target: str, fmt: str = "parquet", columns: list[str] | None = None,
+                schema=None, **options: str) -> DataFrame:
+    """Read chosen columns of a stored table in any data source format, such as a dimension."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(target) if target else reader.load()
+    return df.select(*columns) if columns else df
+
+
+def conform(df: DataFrame, schema, renames: dict[str, str] | None = None) -> DataFrame:
+    """Select, rename and cast columns to ``schema`` (a StructType), in its order.
+
+    ``renames`` maps an input name to a schema name, such as ``avg(rating)`` to
+    ``rating`` or ``lon`` to ``longitude``.
+    """
+    from pyspark.sql import functions as F
+
+    source = {target: original for original, target in (renames or {}).items()}
+    return df.select(*[F.col(f"`{source.get(f.name, f.name)}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a table; order them first for a repeatable preview."""
+    return df.limit(n)
