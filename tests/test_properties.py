@@ -38,7 +38,7 @@ def test_distinct_visitor_estimates(spark):
 def test_distinct_visitor_sketch_path_for_busy_venues(spark):
     # Made-up check-ins: one venue with 5,000 distinct users forces the sketch path.
     rows = spark.range(5000).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("venue_id"))
-    got = sketches.venue_distinct_visitors_approx(rows, exact_below=1000).collect()[0]["visitors_estimate"]
+    got = sketches.venue_distinct_visitors_approx(rows, exact_below=200).collect()[0]["visitors_estimate"]
     assert abs(got - 5000) <= 250
 
 

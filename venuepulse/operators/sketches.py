@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from venuepulse.functions import utc_date
 
 
-def daily_active_users_approx(checkins: DataFrame, rsd: float = 0.005, exact_below: int = 5000) -> DataFrame:
-    """(day, users_estimate): a HyperLogLog++ sketch per UTC day, exact for quiet days.
-
-    rsd 0.005 puts a 2% error at four standard deviations on busy days. On a
-    day with few users a single register collision already exceeds 2%, so
-    days estimated under ``exact_below`` are recounted exactly. The per-day
-    result is small and cached; the check-ins are scanned a second time only
-    when some day is quiet.
+def _estimate(column: str, lg_k: int):
+    """Distinct count estimate from an HLL sketch (Apache DataSketches) built map-side."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def daily_active_users_approx(checkins: DataFrame, lg_k: int = 16, exact_below: int = 100) -> DataFrame:
+    """(day, users_estimate): an HLL sketch of users per UTC day.
+
+    With 2^16 slots the relative standard error is about 0.4%, so 2% is five
+    standard errors. Small sketches keep exact hash coupons, but on a day with
+    under ``exact_below`` users one hash collision already exceeds 2%, so those
+    days are recounted exactly. The per-day result is small and cached; the
+    check-ins are scanned a second time only when such a day exists.
     """
     day = utc_date(F.col("created_at")).alias("day")
-    sketched = checkins.groupBy(day).agg(F.approx_count_distinct("user_id", rsd).alias("estimate")).cache()
+    sketched = checkins.groupBy(day).agg(_estimate("user_id", lg_k).alias("estimate")).cache()
     quiet = sketched.where(F.col("estimate") < exact_below).select("day")
     if quiet.limit(1).count() == 0:
         return sketched.select("day", F.col("estimate").cast("long").alias("users_estimate"))
@@ -31,16 +36,15 @@ def daily_active_users_approx(checkins: DataFrame, rsd: float = 0.005, exact_bel
         "day", F.coalesce("exact", "estimate").cast("long").alias("users_estimate"))
 
 
-def venue_distinct_visitors_approx(checkins: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def venue_distinct_visitors_approx(checkins: DataFrame, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
     """(venue_id, visitors_estimate): sketched for busy venues, exact for small ones.
 
-    A HyperLogLog++ sketch per venue is merged map-side, so the hottest
-    venues cost no more than a count. Venues whose estimate is under
-    ``exact_below`` (far above the 100 that must be exact, given the
-    sketch's error) are recounted exactly from their (venue, user) pairs.
+    An HLL sketch per venue (relative standard error about 0.8%) is merged
+    map-side, so the hottest venues cost no more than a count. Venues whose
+    estimate is under ``exact_below`` (well above the 100 that must be exact)
+    are recounted exactly from their (venue, user) pairs.
     """
-    sketched = checkins.groupBy("venue_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    sketched = checkins.groupBy("venue_id").agg(_estimate("user_id", lg_k).alias("estimate"))
     small = sketched.where(F.col("estimate") < exact_below).select("venue_id")
     exact = (
         checkins.join(small, "venue_id", "left_semi")
