@@ -143,3 +143,43 @@ def test_large_static_side_is_partitioned_not_broadcast(spark):
     expect = checkins.join(venues, "venue_id")
     assert joined.count() == expect.count()
     assert static.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_running_totals_survive_restart(spark, scratch_dir):
+    target = f"{scratch_dir}/running"
+    venues = Tables(spark, data_dir(BASE)).venues
+    base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.running_venue_visits_stream(
+        s, venues, target, c, available_now=True))
+    final = live.latest_per_key(read_batch_partitions(spark, target), ["venue_id"]).select(
+        "venue_id", "visits", "latitude", "longitude")
+    assert_same_rows(final, ORACLES["running_venue_visits_stream"], base)
+
+
+def test_group_windows_survive_restart(spark, scratch_dir):
+    target = f"{scratch_dir}/groups"
+    t = Tables(spark, data_dir(BASE))
+    base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.top_venues_by_group_stream(
+        s, t.members, t.venues, target, c, available_now=True))
+    ranked = live.rank_windows(read_batch_partitions(spark, target), ["window_start", "visitor_group", "venue_id"],
+                               ["window_start", "visitor_group"], [F.desc("visits"), F.asc("venue_id")]).select(
+        "window_start", "visitor_group", "rank", "venue_id", "visits")
+    assert_same_rows(ranked, ORACLES["top_venues_by_group_stream"], base)
+
+
+def test_friends_favourites_survive_restart(spark, scratch_dir):
+    target = f"{scratch_dir}/favourites"
+    friendships = Tables(spark, data_dir(BASE)).friendships
+    base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.friends_favourites_stream(
+        s, friendships, target, c, available_now=True))
+    ranked = live.rank_windows(read_batch_partitions(spark, target), ["window_start", "user_id", "venue_id"],
+                               ["window_start", "user_id"],
+                               [F.desc("friends"), F.desc("checkins"), F.asc("venue_id")]).select(
+        "window_start", "user_id", "rank", "venue_id", "friends", "checkins")
+    assert_same_rows(ranked, ORACLES["friends_favourites_stream"], base)
+
+
+def test_file_sink_pushes_each_message_once(spark, scratch_dir):
+    target = f"{scratch_dir}/late"
+    base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.to_files(
+        live.late_messages(msg.parse_checkin_messages(s)), target, c, available_now=True))
+    assert_same_rows(spark.read.parquet(target), ORACLES["late_messages"], base)

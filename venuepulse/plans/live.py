@@ -169,7 +169,7 @@ def live_recommendations_stream(spark: SparkSession, base_dir: str, threshold: f
     run = _Run(spark, "live-recommendations")
     recs_path = run.out("recommendations")
     rankings.venue_recommendations(t.friendships, t.ratings, threshold, n).write.parquet(recs_path)
-    recs = spark.read.parquet(recs_path)
+    recs = live.static_dimension(spark.read.parquet(recs_path), "user_id")
     target = run.out("pushes")
     stream = live.live_recommendations(msg.parse_checkin_messages(_stream(spark, base_dir)), recs)
     _finish(live.to_files(stream, target, run.checkpoint, available_now=True))

@@ -219,7 +219,11 @@ def late_messages(checkins: DataFrame, min_delay_seconds: float = 60.0) -> DataF
 
 
 def live_recommendations(checkins: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """For each check-in, its user's stored recommendations except the venue just entered."""
+    """For each check-in, its user's stored recommendations except the venue just entered.
+
+    Pass the stored recommendations through :func:`static_dimension` keyed by
+    user_id, so micro-batches do not reshuffle the whole table.
+    """
     recs = recommendations.select("user_id", F.col("venue_id").alias("rec_venue"), "rank")
     return (
         checkins.select("topic_partition", "message_offset", "checkin_id", "user_id",
