@@ -195,3 +195,17 @@ def test_current_ratings_merge_is_idempotent(spark, scratch_dir):
 def test_preview_positions(spark, n):
     got = queries.checkin_preview(spark, data_dir(BASE), n).collect()
     assert [r["position"] for r in got] == list(range(1, n + 1))
+
+
+def test_uncommitted_versions_are_skipped_and_never_read(spark, scratch_dir):
+    from venuepulse.sources.sinks import latest_version, write_version
+
+    target = f"{scratch_dir}/t"
+    write_version(spark.createDataFrame([(1,)], "v long"), target)
+    # Made-up leftover of a write that died before committing version 2.
+    spark.createDataFrame([(99,)], "v long").write.parquet(f"{target}/version=2")
+    assert latest_version(spark, target) == 1
+    assert [r["v"] for r in read_latest(spark, target).collect()] == [1]
+    path = write_version(spark.createDataFrame([(3,)], "v long"), target)
+    assert path.endswith("version=3")
+    assert [r["v"] for r in read_latest(spark, target).collect()] == [3]

@@ -2,14 +2,16 @@
 
 Parquet has no MERGE, and a job must not overwrite the files it is reading.
 A keyed table is therefore a folder of versions, ``<target>/version=<n>``. A
-write creates version n + 1 next to the old ones and readers take the newest.
-Nothing is deleted, so a rerun on the same input only adds an equal version.
-One writer per table is assumed.
+write creates the next version next to the old ones and, once its files are
+committed, appends the version number to the hidden ``<target>/_commits``
+log; readers take the newest committed version. A write that died half-way
+is never read, and its folder number is skipped by the next write. Nothing
+is deleted, so a rerun on the same input only adds an equal version. One
+writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,26 +20,20 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.time import utc_text
 
-_VERSION = re.compile(r"/version=(\d+)/")
+_MAX_SKIPPED_VERSIONS = 1000
 
 
 def latest_version(spark: SparkSession, target: str, fmt: str = "parquet") -> int | None:
-    """Highest committed version number under ``target``; None when there is none.
-
-    Only file names are listed (no data is read). Uncommitted task output sits
-    in hidden ``_temporary`` folders, which listing skips.
-    """
-    lister = "text" if fmt in ("csv", "text") else fmt
+    """Highest committed version number under ``target``; None when there is none."""
     try:
-        files = spark.read.format(lister).load(target).inputFiles()
+        log = spark.read.schema("version int").parquet(f"{target}/_commits")
+        return log.agg(F.max("version")).collect()[0][0]
     except AnalysisException:
         return None
-    versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-    return max(versions) if versions else None
 
 
 def read_latest(spark: SparkSession, target: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
-    """The newest version of a versioned table, or None."""
+    """The newest committed version of a versioned table, or None."""
     version = latest_version(spark, target, fmt)
     if version is None:
         return None
@@ -47,9 +43,13 @@ def read_latest(spark: SparkSession, target: str, fmt: str = "parquet", schema=N
     return reader.load(f"{target}/version={version}")
 
 
+def _is_existing_path(exc: AnalysisException) -> bool:
+    return "PATH_ALREADY_EXISTS" in str(exc) or "already exists" in str(exc)
+
+
 def write_version(df: DataFrame, target: str, fmt: str = "parquet",
                   sort_keys: Sequence[str] | None = None, **options: str) -> str:
-    """Write ``df`` as the next version of ``target`` and return its folder.
+    """Write ``df`` as the next version of ``target``, commit it and return its folder.
 
     With ``sort_keys`` the rows are range-partitioned on the first key and
     sorted within files, so min/max statistics let a lookup of one key skip
@@ -57,10 +57,20 @@ def write_version(df: DataFrame, target: str, fmt: str = "parquet",
     """
     spark = df.sparkSession
     version = (latest_version(spark, target, fmt) or 0) + 1
-    path = f"{target}/version={version}"
     if sort_keys:
         df = df.repartitionByRange(F.col(sort_keys[0])).sortWithinPartitions(*sort_keys)
-    df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+    for _ in range(_MAX_SKIPPED_VERSIONS):
+        path = f"{target}/version={version}"
+        try:
+            df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+            break
+        except AnalysisException as exc:
+            if not _is_existing_path(exc):
+                raise
+            version += 1  # left behind by a write that did not commit
+    else:
+        raise RuntimeError(f"no free version folder under {target}")
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{target}/_commits")
     return path
 
 
