@@ -24,8 +24,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.driver.memory": "6g",
-            "spark.sql.streaming.stateStore.providerClass":
-                "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

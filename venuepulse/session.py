@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution (coalescing and
-# skew-join splitting at run time) and Arrow for the few pandas steps.
+# skew-join splitting at run time), Arrow for pandas steps, and a RocksDB state
+# store so streaming state (seen check-in ids, running totals) lives off-heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
