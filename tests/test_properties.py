@@ -209,3 +209,24 @@ def test_uncommitted_versions_are_skipped_and_never_read(spark, scratch_dir):
     path = write_version(spark.createDataFrame([(3,)], "v long"), target)
     assert path.endswith("version=3")
     assert [r["v"] for r in read_latest(spark, target).collect()] == [3]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_users_stays_never_overlap(spark, folder):
+    from pyspark.sql import Window
+
+    all_stays = queries.user_stays(spark, data_dir(folder))
+    w = Window.partitionBy("user_id").orderBy("stay_start", "checkin_id")
+    overlaps = all_stays.withColumn("next_start", F.lead("stay_start").over(w)).where(
+        F.col("stay_end") > F.col("next_start"))
+    assert overlaps.count() == 0
+    assert all_stays.where(F.col("stay_end") <= F.col("stay_start")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recommendations_never_include_rated_venues(spark, folder):
+    base = data_dir(folder)
+    recs = queries.venue_recommendations(spark, base)
+    rated = Tables(spark, base).ratings.select("user_id", "venue_id")
+    assert recs.join(rated, ["user_id", "venue_id"], "left_semi").count() == 0
+    assert recs.where((F.col("rank") < 1) | (F.col("rank") > 10) | (F.col("rating") < 3.5)).count() == 0
