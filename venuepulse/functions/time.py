@@ -36,3 +36,13 @@ def utc_text(ts: Column) -> Column:
 
     return F.concat(day, F.lit(" "), two(F.floor(sod / 3600)), F.lit(":"),
                     two(F.floor(F.pmod(sod, 3600) / 60)), F.lit(":"), two(F.pmod(sod, 60)))
+
+
+_UNIT_MICROS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
+                "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def interval_micros(text: str) -> int:
+    """Microseconds of a duration written as ``"<amount> <unit>"``, such as ``"2 hours"``."""
+    amount, unit = text.split()
+    return int(float(amount) * _UNIT_MICROS[unit.rstrip("s").lower()])

@@ -14,24 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuepulse.functions.time import interval_micros
 from venuepulse.operators.rankings import top_n
 
 _MICROS = 1_000_000
 
 
-def _interval_micros(text: str) -> int:
-    """Microseconds of a duration such as ``"2 hours"`` or ``"15 minutes"``."""
-    amount, unit = text.split()
-    unit = unit.rstrip("s").lower()
-    factor = {"microsecond": 1, "millisecond": 1_000, "second": _MICROS, "minute": 60 * _MICROS,
-              "hour": 3600 * _MICROS, "day": 86400 * _MICROS}[unit]
-    return int(float(amount) * factor)
-
-
 def user_stays(checkins: DataFrame, max_stay: str = "2 hours", chunk: str = "1 day") -> DataFrame:
     """(checkin_id, user_id, venue_id, stay_start, stay_end); empty stays dropped."""
-    max_us = _interval_micros(max_stay)
-    chunk_us = _interval_micros(chunk)
+    max_us = interval_micros(max_stay)
+    chunk_us = interval_micros(chunk)
     if chunk_us < max_us:
         raise ValueError("chunk must be at least max_stay")
     rows = checkins.select(
@@ -55,7 +47,7 @@ def stay_windows(stays: DataFrame, size: str = "1 hour") -> DataFrame:
     Windows align to 1970-01-01 UTC. A stay of at most ``max_stay`` touches at
     most max_stay / size + 1 windows, so the explode is bounded.
     """
-    size_us = _interval_micros(size)
+    size_us = interval_micros(size)
     start_us, end_us = F.unix_micros("stay_start"), F.unix_micros("stay_end")
     first = F.floor(start_us / F.lit(size_us)) * F.lit(size_us)
     last = F.floor((end_us - F.lit(1)) / F.lit(size_us)) * F.lit(size_us)

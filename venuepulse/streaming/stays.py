@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuepulse.operators.stays import _interval_micros, user_stays
+from venuepulse.functions.time import interval_micros
+from venuepulse.operators.stays import user_stays
 from venuepulse.sources.messages import parse_checkin_messages
 from venuepulse.sources.sinks import read_batch_partitions, write_batch_partition
 from venuepulse.streaming.jobs import DEFAULT_LATENESS
@@ -47,7 +48,7 @@ def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_sta
     """Append each final stay of the message stream to ``target`` under its batch id."""
     spark = messages.sparkSession
     state_dir = f"{checkpoint}/pending_checkins"
-    max_us, late_us = _interval_micros(max_stay), _interval_micros(lateness)
+    max_us, late_us = interval_micros(max_stay), interval_micros(lateness)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = (parse_checkin_messages(batch).where(F.col("created_at").isNotNull())
