@@ -15,8 +15,7 @@ LIVE = sorted(n for n in ORACLES if hasattr(live, n))
 
 
 def test_every_oracle_has_a_query():
-    stand_ins = {"parse_friendship_lines", "parse_venue_lines"}
-    assert set(ORACLES) - stand_ins == set(BATCH) | set(LIVE)
+    assert set(ORACLES) == set(BATCH) | set(LIVE)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
