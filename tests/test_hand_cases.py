@@ -136,3 +136,22 @@ def test_ranking_ties_go_to_lower_venue(spark):
     counts = spark.createDataFrame([(5, 3), (4, 3), (9, 1)], "venue_id long, visits long")
     top = traffic.busiest_venues(counts, 2)
     assert _rows(top, "rank", "venue_id") == [(1, 4), (2, 5)]
+
+
+def test_sliding_windows_match_brute_force(checkins):
+    all_stays = stays.user_stays(checkins, "5 seconds").collect()
+    got = {(_secs(r["window_start"]), r["venue_id"]): (r["users"], r["seconds"])
+           for r in stays.crowded_venues(stays.user_stays(checkins, "5 seconds"), "6 seconds", 100,
+                                         slide="2 seconds").collect()}
+    expect: dict = {}
+    for w in range(-10, 40, 2):
+        for venue in {r["venue_id"] for r in all_stays}:
+            users, seconds = set(), 0
+            for r in all_stays:
+                s, e = _secs(r["stay_start"]), _secs(r["stay_end"])
+                if r["venue_id"] == venue and s < w + 6 and e > w:
+                    users.add(r["user_id"])
+                    seconds += min(e, w + 6) - max(s, w)
+            if users:
+                expect[(w, venue)] = (len(users), seconds)
+    assert got == expect

@@ -41,27 +41,30 @@ def user_stays(checkins: DataFrame, max_stay: str = "2 hours", chunk: str = "1 d
     return stays.where(F.col("stay_end") > F.col("stay_start"))
 
 
-def stay_windows(stays: DataFrame, size: str = "1 hour") -> DataFrame:
-    """Each stay once per tumbling window it overlaps, with the overlap in seconds.
+def stay_windows(stays: DataFrame, size: str = "1 hour", slide: str | None = None) -> DataFrame:
+    """Each stay once per window it overlaps, with the overlap in whole seconds.
 
-    Windows align to 1970-01-01 UTC. A stay of at most ``max_stay`` touches at
-    most max_stay / size + 1 windows, so the explode is bounded.
+    Windows last ``size`` and start every ``slide`` (tumbling when ``slide``
+    is None), aligned to 1970-01-01 UTC. A stay of at most ``max_stay``
+    touches at most (max_stay + size) / slide windows, so the explode is
+    bounded.
     """
     size_us = interval_micros(size)
+    slide_us = size_us if slide is None else interval_micros(slide)
     start_us, end_us = F.unix_micros("stay_start"), F.unix_micros("stay_end")
-    first = F.floor(start_us / F.lit(size_us)) * F.lit(size_us)
-    last = F.floor((end_us - F.lit(1)) / F.lit(size_us)) * F.lit(size_us)
+    first = (F.floor((start_us - F.lit(size_us)) / F.lit(slide_us)) + F.lit(1)) * F.lit(slide_us)
+    last = F.floor((end_us - F.lit(1)) / F.lit(slide_us)) * F.lit(slide_us)
     exploded = stays.select("user_id", "venue_id", start_us.alias("_s"), end_us.alias("_e"),
-                            F.explode(F.sequence(first, last, F.lit(size_us))).alias("_w"))
+                            F.explode(F.sequence(first, last, F.lit(slide_us))).alias("_w"))
     overlap = F.least("_e", F.col("_w") + F.lit(size_us)) - F.greatest("_s", "_w")
     return exploded.select(
         F.timestamp_micros("_w").alias("window_start"), "user_id", "venue_id",
         F.floor(overlap / F.lit(_MICROS)).cast("long").alias("seconds"))
 
 
-def crowded_venues(stays: DataFrame, size: str = "1 hour", n: int = 10) -> DataFrame:
+def crowded_venues(stays: DataFrame, size: str = "1 hour", n: int = 10, slide: str | None = None) -> DataFrame:
     """Per window: top ``n`` venues by distinct users staying, then by time spent."""
-    per_venue = stay_windows(stays, size).groupBy("window_start", "venue_id").agg(
+    per_venue = stay_windows(stays, size, slide).groupBy("window_start", "venue_id").agg(
         F.count_distinct("user_id").alias("users"), F.sum("seconds").cast("long").alias("seconds"))
     return top_n(per_venue, ["window_start"], [F.desc("users"), F.desc("seconds"), F.asc("venue_id")], n).select(
         "window_start", "rank", "venue_id", "users", "seconds")
