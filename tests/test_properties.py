@@ -230,3 +230,20 @@ def test_recommendations_never_include_rated_venues(spark, folder):
     rated = Tables(spark, base).ratings.select("user_id", "venue_id")
     assert recs.join(rated, ["user_id", "venue_id"], "left_semi").count() == 0
     assert recs.where((F.col("rank") < 1) | (F.col("rank") > 10) | (F.col("rating") < 3.5)).count() == 0
+
+
+def test_incremental_run_that_died_before_publishing_is_completed(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    t = Tables(spark, base)
+    store = jobs.IncrementalAverages.under(scratch_dir)
+    jobs.update_friend_averages(spark, t.friendships, t.ratings, store, until="2025-01-01 00:00:00")
+    # The second run commits its sums and stops before updating the serving table.
+    assert jobs.fold_new_ratings(spark, t.friendships, t.ratings, store)
+    resumed = jobs.update_friend_averages(spark, t.friendships, t.ratings, store)
+    full = social.friend_averages(t.friendships, t.ratings)
+
+    def rows(df):
+        return sorted((r["user_id"], r["venue_id"], None if r["rating"] is None else round(r["rating"], 9))
+                      for r in df.collect())
+
+    assert rows(resumed) == rows(full)

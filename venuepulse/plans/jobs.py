@@ -81,68 +81,116 @@ def user_friend_rating_map(located: DataFrame, user_id: int) -> DataFrame:
 
 # Incremental friend averages ----------------------------------------------------
 
+_SUMS_SCHEMA = "user_id bigint, venue_id bigint, s double, n bigint, changed_in int, until timestamp"
+
+
 @dataclass
 class IncrementalAverages:
-    """Stored state of incremental friend averages."""
+    """Stored state of incremental friend averages.
+
+    ``sums`` holds per-(user, venue) running sums and counts with the run that
+    last changed each row, plus one marker row (null ids) with the run number
+    and the rated_at bound already folded in, so a run commits its sums and
+    its bound together. ``published`` records the last run reflected in the
+    ``serving`` table.
+    """
 
     sums: str
-    applied: str
+    published: str
     serving: str
 
     @classmethod
     def under(cls, root: str) -> "IncrementalAverages":
-        return cls(f"{root}/friend_rating_sums", f"{root}/applied_until", f"{root}/friend_averages")
+        return cls(f"{root}/friend_rating_sums", f"{root}/published_run", f"{root}/friend_averages")
 
 
-def update_friend_averages(spark: SparkSession, friendships: DataFrame, ratings: DataFrame,
-                           store: IncrementalAverages, until: str | None = None) -> DataFrame:
-    """Fold ratings newer than the last run (and before ``until``) into the averages.
+def _sums_marker(spark: SparkSession, store: IncrementalAverages) -> tuple[DataFrame | None, int, object]:
+    sums = read_latest(spark, store.sums, schema=_SUMS_SCHEMA)
+    if sums is None:
+        return None, 0, None
+    marker = sums.where(F.col("user_id").isNull()).select("changed_in", "until").collect()[0]
+    return sums, marker["changed_in"], marker["until"]
+
+
+def publish_changed_averages(spark: SparkSession, store: IncrementalAverages) -> None:
+    """Bring the serving table up to the latest committed sums.
 
-    Per (user, venue) running sums and counts are stored; a run reads only
-    ratings with rated_at after the stored bound, adds their friend sums and
-    upserts the changed averages. Repeating a run reads nothing new and
-    changes nothing. Friendships are taken as fixed between runs.
+    Upserts the averages of every pair changed after the last published run;
+    does nothing when the serving table is current, so it is safe to repeat.
     """
-    applied = read_latest(spark, store.applied)
-    bound = applied.collect()[0]["until"] if applied is not None else None
+    sums, run, _ = _sums_marker(spark, store)
+    published = read_latest(spark, store.published)
+    done = published.collect()[0]["run"] if published is not None else 0
+    if sums is None or done >= run:
+        return
+    changed = sums.where(F.col("user_id").isNotNull() & (F.col("changed_in") > done)).select(
+        "user_id", "venue_id", F.when(F.col("n") > 0, F.col("s") / F.col("n")).cast("double").alias("rating"))
+    upsert(spark, changed, store.serving, ["user_id", "venue_id"])
+    write_version(spark.createDataFrame([(run,)], "run int"), store.published)
+
+
+def fold_new_ratings(spark: SparkSession, friendships: DataFrame, ratings: DataFrame,
+                     store: IncrementalAverages, until: str | None = None) -> bool:
+    """Add the friend sums of ratings newer than the stored bound (and before ``until``).
+
+    Commits one new sums version holding the merged sums and the new bound;
+    returns False when there was nothing new to fold.
+    """
+    old, run, bound = _sums_marker(spark, store)
     new = ratings
     if bound is not None:
         new = new.where(F.col("rated_at") >= F.lit(bound))
     if until is not None:
         new = new.where(F.col("rated_at") < F.to_timestamp(F.lit(until + "Z"), "yyyy-MM-dd HH:mm:ssX"))
     new = new.cache()
-    high = new.agg(F.max("rated_at")).collect()[0][0]
-    if high is None:
+    try:
+        high = new.agg(F.max("rated_at")).collect()[0][0]
+        if high is None:
+            return False
+        per_rater = new.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(
+            F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
+        delta = (
+            social.edge_multiplicity(friendships).join(per_rater, "friend_id")
+            .groupBy("user_id", "venue_id").agg(
+                F.sum(F.col("edges") * F.col("rating_sum")).alias("s"),
+                F.sum(F.col("edges") * F.col("rating_count")).alias("n"))
+        )
+        this_run = run + 1
+        if old is not None:
+            rows = old.where(F.col("user_id").isNotNull()).select("user_id", "venue_id", "s", "n", "changed_in")
+            touched = (rows.join(delta.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_semi")
+                       .select("user_id", "venue_id", "s", "n").unionByName(delta)
+                       .groupBy("user_id", "venue_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+            kept = rows.join(delta.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_anti")
+        else:
+            touched, kept = delta, None
+        merged = touched.withColumn("changed_in", F.lit(this_run))
+        if kept is not None:
+            merged = kept.unionByName(merged)
+        # The next run starts just after the newest rating folded in.
+        marker = spark.createDataFrame([(None, None, None, None, this_run, high)], _SUMS_SCHEMA).withColumn(
+            "until", F.timestamp_micros(F.unix_micros("until") + F.lit(1)))
+        write_version(merged.withColumn("until", F.lit(None).cast("timestamp")).unionByName(marker), store.sums)
+        return True
+    finally:
         new.unpersist()
-        return read_latest(spark, store.serving) or spark.createDataFrame([], schemas.FRIEND_AVERAGES)
-    per_rater = new.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(
-        F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
-    delta = (
-        social.edge_multiplicity(friendships).join(per_rater, "friend_id")
-        .groupBy("user_id", "venue_id").agg(
-            F.sum(F.col("edges") * F.col("rating_sum")).alias("s"),
-            F.sum(F.col("edges") * F.col("rating_count")).alias("n"))
-    )
-    old = read_latest(spark, store.sums)
-    if old is not None:
-        delta = (old.unionByName(delta).groupBy("user_id", "venue_id")
-                 .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-                 .join(delta.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_semi"))
-        merged = old.join(delta.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_anti").unionByName(delta)
-    else:
-        merged = delta
-    sums_path = write_version(merged, store.sums)
-    written = spark.read.parquet(sums_path)
-    changed = written.join(delta.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_semi")
-    averages = changed.select("user_id", "venue_id",
-                              F.when(F.col("n") > 0, F.col("s") / F.col("n")).cast("double").alias("rating"))
-    upsert(spark, averages, store.serving, ["user_id", "venue_id"])
-    # Ratings at exactly the newest time are included; the next run starts after it.
-    next_bound = spark.createDataFrame([(high,)], "until timestamp").select(
-        F.timestamp_micros(F.unix_micros("until") + F.lit(1)).alias("until"))
-    write_version(next_bound, store.applied)
-    new.unpersist()
-    return read_latest(spark, store.serving)
+
+
+def update_friend_averages(spark: SparkSession, friendships: DataFrame, ratings: DataFrame,
+                           store: IncrementalAverages, until: str | None = None) -> DataFrame:
+    """Fold ratings newer than the last run (and before ``until``) into the served averages.
+
+    Reads only ratings after the stored bound and never recomputes the friend
+    join over history. Each step commits atomically and the serving table is
+    first brought up to the committed sums, so a run that died half-way is
+    completed by the next one, and repeating a run changes nothing.
+    Friendships are taken as fixed between runs.
+    """
+    publish_changed_averages(spark, store)
+    if fold_new_ratings(spark, friendships, ratings, store, until):
+        publish_changed_averages(spark, store)
+    served = read_latest(spark, store.serving)
+    return served if served is not None else spark.createDataFrame([], schemas.FRIEND_AVERAGES)
 
 
 # Current ratings, quarantines and conformed dimensions ----------------------------
