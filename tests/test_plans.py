@@ -59,8 +59,20 @@ def test_friend_averages_aggregate_before_joining(spark):
     assert "partial_sum(rating" in text and "partial_count(1)" in text
 
 
-def test_fragment_filter_sits_on_the_edges(spark):
+def _node_ids(text: str, kinds: tuple[str, ...], needle: str = "") -> list[int]:
+    """Ids of formatted-plan nodes of the given kinds whose details mention ``needle``."""
+    ids = []
+    for block in text.split("\n\n"):
+        head = block.strip().split("\n", 1)[0]
+        if head.startswith("(") and any(kind in head for kind in kinds) and needle.lower() in block.lower():
+            ids.append(int(head[1:head.index(")")]))
+    return ids
+
+
+def test_fragment_filter_runs_on_the_edges_before_the_join(spark):
     text = plan_text(queries.friend_rating_rows_matching(spark, data_dir("sf0.001")))
-    scan_of_edges = text.index("struct<friend_id:bigint,user_id:bigint>")
-    assert "Contains(cast(user_id" in text or "contains(cast(user_id" in text
-    assert scan_of_edges >= 0
+    filters = _node_ids(text, ("Filter",), "contains(cast(user_id")
+    joins = _node_ids(text, ("HashJoin", "SortMergeJoin"))
+    assert filters and joins
+    # Formatted plans number nodes from the leaves up: a filter below the join has a smaller id.
+    assert max(filters) < min(joins)
