@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job or query."""
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
     spark.sparkContext.setLogLevel(args.log_level)

@@ -28,6 +28,7 @@ class FriendRatingOutputs:
 
     @classmethod
     def under(cls, root: str) -> "FriendRatingOutputs":
+        """The three tables in folders below ``root``."""
         return cls(f"{root}/friend_rating_rows", f"{root}/friend_averages", f"{root}/friend_averages_csv")
 
 
@@ -101,6 +102,7 @@ class IncrementalAverages:
 
     @classmethod
     def under(cls, root: str) -> "IncrementalAverages":
+        """The state tables in folders below ``root``."""
         return cls(f"{root}/friend_rating_sums", f"{root}/published_run", f"{root}/friend_averages")
 
 

@@ -30,6 +30,7 @@ class _Run:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def out(self, name: str) -> str:
+        """A table folder of this run."""
         return f"{self.root}/{name}"
 
 
@@ -54,28 +55,34 @@ def _stored_visits(spark: SparkSession, base_dir: str, located: bool = True) ->
 
 
 def venue_visits_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the messages through the per-batch visit-count job; final totals with coordinates."""
     return _stored_visits(spark, base_dir)
 
 
 def venue_visits_unlocated_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-batch visit-count job without coordinates; unknown venues kept."""
     return _stored_visits(spark, base_dir, located=False)
 
 
 def venue_visit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored per-batch counts summed per venue with the newest batch's coordinates."""
     return _stored_visits(spark, base_dir)
 
 
 def traffic_map_query(spark: SparkSession, base_dir: str, n: int = 500) -> DataFrame:
+    """The ``n`` busiest venues from the stored counts, with rank and crowd tier."""
     return traffic_map(_stored_visits(spark, base_dir), n)
 
 
 def traffic_intensity_map_query(spark: SparkSession, base_dir: str, n: int = 500) -> DataFrame:
+    """The ``n`` busiest venues with visits scaled to 0..1 among them."""
     return traffic_intensity_map(_stored_visits(spark, base_dir), n)
 
 
 # Ingestion and deduplication ---------------------------------------------------------
 
 def checkin_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the messages into the typed check-in table; return its final content."""
     run = _Run(spark, "checkin-ingest")
     checkins, quarantine = run.out("checkins"), run.out("quarantine")
     _finish(live.checkin_ingest_stream(_stream(spark, base_dir), checkins, quarantine, run.checkpoint,
@@ -87,6 +94,7 @@ def checkin_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checkin_message_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the first message of each check-in id across the stream."""
     run = _Run(spark, "message-dedup")
     target = run.out("first_messages")
     _finish(live.checkin_message_dedup_stream(_stream(spark, base_dir), target, run.checkpoint,
@@ -97,6 +105,7 @@ def checkin_message_dedup_stream(spark: SparkSession, base_dir: str) -> DataFram
 # Windowed and running counts -----------------------------------------------------------
 
 def windowed_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final visits per venue and one-minute event-time window."""
     run = _Run(spark, "windowed-visits")
     target = run.out("window_visits")
     _finish(live.windowed_venue_visits_stream(_stream(spark, base_dir), target, run.checkpoint,
@@ -105,6 +114,7 @@ def windowed_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final running visit totals per known venue with coordinates."""
     run = _Run(spark, "running-visits")
     target = run.out("running_visits")
     _finish(live.running_venue_visits_stream(_stream(spark, base_dir), Tables(spark, base_dir).venues, target,
@@ -114,6 +124,7 @@ def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def top_venues_by_group_stream(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` venues per ten-minute window and visitor group."""
     t = Tables(spark, base_dir)
     run = _Run(spark, "group-top-venues")
     target = run.out("group_window_visits")
@@ -126,6 +137,7 @@ def top_venues_by_group_stream(spark: SparkSession, base_dir: str, n: int = 10)
 
 
 def friends_favourites_stream(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Per ten-minute window and user, top ``n`` venues by followed people checked in."""
     t = Tables(spark, base_dir)
     run = _Run(spark, "friends-favourites")
     target = run.out("friend_window_visits")
@@ -147,16 +159,19 @@ def _stream_stays(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_stays_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stays of the stream check-ins, emitted live and settled at the end of the input."""
     return _stream_stays(spark, base_dir)
 
 
 def crowded_venues_stream(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` venues per fifteen-minute window by distinct users staying."""
     return stays.crowded_venues(_stream_stays(spark, base_dir), "15 minutes", n)
 
 
 # Pushes and monitors ---------------------------------------------------------------------
 
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins received more than a minute after they were created."""
     run = _Run(spark, "late-messages")
     target = run.out("late")
     stream = live.late_messages(msg.parse_checkin_messages(_stream(spark, base_dir)))
@@ -165,6 +180,7 @@ def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def live_recommendations_stream(spark: SparkSession, base_dir: str, threshold: float = 3.5, n: int = 10) -> DataFrame:
+    """For each stream check-in, its user's recommendations except the venue entered."""
     t = Tables(spark, base_dir)
     run = _Run(spark, "live-recommendations")
     recs_path = run.out("recommendations")
@@ -177,6 +193,7 @@ def live_recommendations_stream(spark: SparkSession, base_dir: str, threshold: f
 
 
 def heavy_hitter_venues_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venues holding at least 1% of stream check-ins, with estimated counts."""
     run = _Run(spark, "heavy-hitters")
     target = run.out("summary")
     _finish(live.heavy_hitter_stream(_stream(spark, base_dir), target, run.checkpoint, available_now=True))

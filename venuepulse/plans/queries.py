@@ -30,17 +30,20 @@ DEFAULT_FRAGMENT = "56627"
 # Friend ratings -------------------------------------------------------------------
 
 def friend_rating_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rating by every friend of every user, one row per edge and rating."""
     t = Tables(spark, base_dir)
     return social.friend_rating_rows(t.friendships, t.ratings)
 
 
 def friend_rating_rows_matching(spark: SparkSession, base_dir: str, fragment: str = DEFAULT_FRAGMENT) -> DataFrame:
+    """Friend rating rows of users whose decimal id contains ``fragment``."""
     t = Tables(spark, base_dir)
     edges = social.users_matching(t.friendships, fragment)
     return social.friend_rating_rows(edges, t.ratings)
 
 
 def friend_ratings_batch_job(spark: SparkSession, base_dir: str, fragment: str | None = None) -> DataFrame:
+    """Run the friend-rating job into a fresh folder and return the served averages."""
     t = Tables(spark, base_dir)
     out = jobs.FriendRatingOutputs.under(new_work_dir(spark, "friend-ratings"))
     served = jobs.friend_ratings_batch_job(spark, t.path("friendships"), t.path("ratings"), out, fragment)
@@ -56,10 +59,12 @@ def _located(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def located_friend_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run both friend-rating jobs and return the averages with venue coordinates."""
     return _located(spark, base_dir).select("user_id", "venue_id", "rating", "latitude", "longitude")
 
 
 def parse_friend_average_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export friend averages as comma text and parse the export back."""
     t = Tables(spark, base_dir)
     out = jobs.FriendRatingOutputs.under(new_work_dir(spark, "friend-average-export"))
     jobs.friend_ratings_batch_job(spark, t.path("friendships"), t.path("ratings"), out)
@@ -79,11 +84,13 @@ def user_friend_rating_map_query(spark: SparkSession, base_dir: str, user_id: in
 
 
 def friend_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and friend: ratings the friend contributed and their mean."""
     t = Tables(spark, base_dir)
     return social.friend_activity(t.friendships, t.ratings)
 
 
 def user_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and venue category: friend rating rows at known venues."""
     t = Tables(spark, base_dir)
     return social.user_category_counts(t.friendships, t.ratings, t.venues)
 
@@ -98,11 +105,13 @@ def friend_averages_incremental(spark: SparkSession, base_dir: str, split_at: st
 
 
 def venue_verdicts(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
+    """recommend / not_recommend / unknown for every friend average."""
     t = Tables(spark, base_dir)
     return rankings.venue_verdicts(t.friendships, t.ratings, threshold)
 
 
 def venue_recommendations(spark: SparkSession, base_dir: str, threshold: float = 3.5, n: int = 10) -> DataFrame:
+    """Each user's top unrated venues by friend average at or above ``threshold``."""
     t = Tables(spark, base_dir)
     return rankings.venue_recommendations(t.friendships, t.ratings, threshold, n)
 
@@ -110,18 +119,22 @@ def venue_recommendations(spark: SparkSession, base_dir: str, threshold: float =
 # Social graph ----------------------------------------------------------------------
 
 def friend_degree_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct followers, followed ids and mutual friendships per id."""
     return social.friend_degree_stats(Tables(spark, base_dir).friendships)
 
 
 def reciprocal_friendships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of users who follow each other."""
     return social.reciprocal_friendships(Tables(spark, base_dir).friendships)
 
 
 def friend_circles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components of the friendship graph, ignoring direction."""
     return social.friend_circles(Tables(spark, base_dir).friendships)
 
 
 def friendship_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct directed edges between two different known members."""
     t = Tables(spark, base_dir)
     return social.friendship_cleanup(t.friendships, t.members)
 
@@ -138,6 +151,7 @@ def ratings_latest(spark: SparkSession, base_dir: str, split_at: str = "2025-01-
 
 
 def rating_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag every rating with a quarantine reason and store usable and quarantined rows apart."""
     t = Tables(spark, base_dir)
     root = new_work_dir(spark, "rating-quarantine")
     tagged = quality.rating_quarantine(t.ratings, t.venues)
@@ -145,10 +159,12 @@ def rating_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venue_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raters, mean score and five-star count per venue over valid current ratings."""
     return quality.venue_rating_stats(Tables(spark, base_dir).ratings)
 
 
 def venue_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out current ratings with the friend-line model's predictions."""
     t = Tables(spark, base_dir)
     return model.venue_rating_model(t.ratings, t.friendships)
 
@@ -164,80 +180,98 @@ def venue_dimension_conform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venues_in_box(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venues inside the city box."""
     return traffic.venues_in_box(Tables(spark, base_dir).venues)
 
 
 def checkins_in_box(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins at venues inside the city box."""
     t = Tables(spark, base_dir)
     return traffic.checkins_in_box(t.checkins, t.venues)
 
 
 def checkin_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per check-in id."""
     return quality.checkin_dedup(Tables(spark, base_dir).checkins)
 
 
 def checkin_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per known defect of the check-in history."""
     t = Tables(spark, base_dir)
     return quality.checkin_quality_report(t.checkins, t.venues, t.members)
 
 
 def checkin_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` check-ins by time, numbered."""
     return quality.checkin_preview(Tables(spark, base_dir).checkins, n)
 
 
 def orphan_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins at venue ids missing from the venue table, per venue id."""
     t = Tables(spark, base_dir)
     return traffic.orphan_checkins(t.checkins, t.venues)
 
 
 def venue_visit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-in rows per venue id."""
     return traffic.visit_counts(Tables(spark, base_dir).checkins)
 
 
 def crowd_tier_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known venues per crowd tier by historical check-ins."""
     t = Tables(spark, base_dir)
     return traffic.crowd_tier_histogram(t.checkins, t.venues)
 
 
 def daily_venue_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins per venue and UTC day."""
     return traffic.daily_venue_visits(Tables(spark, base_dir).checkins)
 
 
 def venue_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins per venue and UTC hour of day."""
     return traffic.venue_hourly_profile(Tables(spark, base_dir).checkins)
 
 
 def category_daily_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins per normalised category and UTC day."""
     t = Tables(spark, base_dir)
     return traffic.category_daily_visits(t.checkins, t.venues)
 
 
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users and check-ins per UTC day."""
     return traffic.daily_active_users(Tables(spark, base_dir).checkins)
 
 
 def daily_active_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched distinct users per UTC day (within 2%)."""
     return sketches.daily_active_users_approx(Tables(spark, base_dir).checkins)
 
 
 def user_checkin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: check-ins, distinct venues, first and last time."""
     return traffic.user_checkin_summary(Tables(spark, base_dir).checkins)
 
 
 def venue_distinct_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct users per venue."""
     return traffic.venue_distinct_visitors(Tables(spark, base_dir).checkins)
 
 
 def venue_distinct_visitors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched distinct users per venue (within 5%, exact up to 100)."""
     return sketches.venue_distinct_visitors_approx(Tables(spark, base_dir).checkins)
 
 
 def venue_checkin_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean device position per venue and its distance from the listed position."""
     t = Tables(spark, base_dir)
     return traffic.venue_checkin_centroids(t.checkins, t.venues)
 
 
 def venue_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traffic, audience, rating and crowd tier for every venue."""
     t = Tables(spark, base_dir)
     return scorecard.venue_scorecard(t.venues, t.checkins, t.ratings)
 
@@ -252,45 +286,54 @@ def checkin_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Rankings ------------------------------------------------------------------------------
 
 def top_venues_by_category(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` venues per normalised category by check-ins."""
     t = Tables(spark, base_dir)
     return rankings.top_venues_by_category(t.checkins, t.venues, n)
 
 
 def friends_top_venues_by_category(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Per user, top ``n`` venues per category by check-ins of followed people."""
     t = Tables(spark, base_dir)
     return rankings.friends_top_venues_by_category(t.checkins, t.friendships, t.venues, n)
 
 
 def classify_visitors(spark: SparkSession, base_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """Check-ins labelled local, tourist or unknown by distance from home."""
     t = Tables(spark, base_dir)
     return visitors.classify_visitors(t.checkins, t.members, t.venues, radius_km)
 
 
 def venue_local_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Locals, tourists, unknowns and the local share per venue."""
     return visitors.venue_local_share(classify_visitors(spark, base_dir))
 
 
 def top_venues_by_visitor_group(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` venues for each visitor group."""
     return visitors.top_venues_by_visitor_group(classify_visitors(spark, base_dir), n)
 
 
 # Stays ---------------------------------------------------------------------------------
 
 def user_stays(spark: SparkSession, base_dir: str, max_stay: str = "2 hours") -> DataFrame:
+    """Stays: each check-in until the user's next one or ``max_stay``."""
     return stays.user_stays(Tables(spark, base_dir).checkins, max_stay)
 
 
 def crowded_venues(spark: SparkSession, base_dir: str, size: str = "1 hour", n: int = 10) -> DataFrame:
+    """Top ``n`` venues per window by distinct users staying, then time spent."""
     return stays.crowded_venues(user_stays(spark, base_dir), size, n)
 
 
 def stay_length_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per venue: stay count and approximate median and 90th percentile length."""
     return stays.stay_length_quantiles(user_stays(spark, base_dir))
 
 
 # Message feed, read as a table -----------------------------------------------------------
 
 def parse_checkin_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed check-ins of the valid messages, message identity kept."""
     return msg.parse_checkin_messages(Tables(spark, base_dir).messages)
 
 
@@ -303,10 +346,12 @@ def checkin_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_blank_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages holding a character other than white space, text unchanged."""
     return msg.drop_blank_messages(Tables(spark, base_dir).messages)
 
 
 def message_rate_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages received per UTC minute, split into valid and rejected."""
     tagged = msg.tag_messages(Tables(spark, base_dir).messages)
     return tagged.groupBy(epoch_bucket(F.col("received_at"), 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNull()).alias("valid")
@@ -320,9 +365,11 @@ def friend_ratings_located(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venue_visit_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins per venue and week with the previous week's count and the change."""
     return traffic.venue_visit_trends(Tables(spark, base_dir).checkins)
 
 
 def friend_rating_coverage(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Per user: friend-rated venues, those the user rated, those recommendable."""
     t = Tables(spark, base_dir)
     return rankings.friend_rating_coverage(social.friend_averages(t.friendships, t.ratings), t.ratings, threshold)

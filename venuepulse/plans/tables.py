@@ -17,28 +17,35 @@ class Tables:
         self.base_dir = base_dir
 
     def path(self, name: str) -> str:
+        """Location of table ``name``."""
         return table_path(self.base_dir, name)
 
     @cached_property
     def venues(self) -> DataFrame:
+        """The venue dimension."""
         return read_table(self.spark, self.base_dir, "venues")
 
     @cached_property
     def members(self) -> DataFrame:
+        """Member accounts."""
         return read_table(self.spark, self.base_dir, "members")
 
     @cached_property
     def friendships(self) -> DataFrame:
+        """Directed follow edges (user_id follows friend_id)."""
         return read_table(self.spark, self.base_dir, "friendships")
 
     @cached_property
     def ratings(self) -> DataFrame:
+        """Rating events."""
         return read_table(self.spark, self.base_dir, "ratings")
 
     @cached_property
     def checkins(self) -> DataFrame:
+        """Historical check-ins."""
         return read_table(self.spark, self.base_dir, "checkins")
 
     @cached_property
     def messages(self) -> DataFrame:
+        """Raw live check-in messages."""
         return read_table(self.spark, self.base_dir, "checkin_messages")
