@@ -153,3 +153,16 @@ def test_ingest_time_formats_a_fixed_clock(spark):
 
     df = spark.createDataFrame([(datetime(2026, 1, 5, 1, 2, 3, tzinfo=timezone.utc),)], "t timestamp")
     assert df.select(ingest_time(F.col("t"))).collect()[0][0] == "2026-01-05 01:02:03"
+
+
+def test_line_parsers_keep_or_fail_on_bad_lines(spark):
+    import pytest
+
+    lines = spark.createDataFrame([("2|1",), ("friend|user",)], "value string")
+    kept = sorted((r["friend_id"], r["bad_line"]) for r in parse_friendship_lines(lines, on_error="keep").collect()
+                  if r["bad_line"] is not None)
+    assert kept == [(None, "friend|user")]
+    with pytest.raises(ValueError, match="friend\\\\|user"):
+        parse_friendship_lines(lines, on_error="fail")
+    good = spark.createDataFrame([("2|1",)], "value string")
+    assert parse_friendship_lines(good, on_error="fail").count() == 1
