@@ -21,6 +21,7 @@ PURE = [
     "venue_checkin_centroids", "venue_scorecard", "top_venues_by_category", "friends_top_venues_by_category",
     "classify_visitors", "venue_local_share", "top_venues_by_visitor_group", "user_stays", "crowded_venues",
     "stay_length_quantiles_approx", "parse_checkin_messages", "drop_blank_messages", "message_rate_per_minute",
+    "venue_visit_trends", "friend_rating_coverage", "recommendations_by_category",
 ]
 
 

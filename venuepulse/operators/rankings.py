@@ -106,3 +106,21 @@ def friend_rating_coverage(averages: DataFrame, ratings: DataFrame, threshold: f
         F.count_if(own).alias("rated_by_user"),
         F.count_if(good & ~own).alias("recommendable"),
     )
+
+
+def recommend_by_category(averages: DataFrame, ratings: DataFrame, venues: DataFrame, threshold: float = 3.5,
+                          n: int = 10) -> DataFrame:
+    """Each user's top ``n`` unrated venues per normalised category, by friend average.
+
+    Same candidates as :func:`recommend` (friend average at or above
+    ``threshold``, not rated by the user), at venues of the dimension, ranked
+    within (user, category_key).
+    """
+    keyed = venues.select("venue_id", category_key("category").alias("category_key"))
+    candidates = (
+        averages.where(F.col("rating").isNotNull() & (F.col("rating") >= threshold))
+        .join(ratings.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_anti")
+        .join(keyed, "venue_id")
+    )
+    return top_n(candidates, ["user_id", "category_key"], [F.desc(F.round("rating", 9)), F.asc("venue_id")], n).select(
+        "user_id", "category_key", "rank", "venue_id", "rating")

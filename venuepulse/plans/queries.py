@@ -373,3 +373,10 @@ def friend_rating_coverage(spark: SparkSession, base_dir: str, threshold: float
     """Per user: friend-rated venues, those the user rated, those recommendable."""
     t = Tables(spark, base_dir)
     return rankings.friend_rating_coverage(social.friend_averages(t.friendships, t.ratings), t.ratings, threshold)
+
+
+def recommendations_by_category(spark: SparkSession, base_dir: str, threshold: float = 3.5, n: int = 10) -> DataFrame:
+    """Each user's top ``n`` unrated venues per category by friend average."""
+    t = Tables(spark, base_dir)
+    return rankings.recommend_by_category(social.friend_averages(t.friendships, t.ratings), t.ratings, t.venues,
+                                          threshold, n)
