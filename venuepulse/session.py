@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution (coalescing and
-# skew-join splitting at run time), Arrow for pandas steps, and a RocksDB state
+# skew-join splitting at run time), Arrow for conversions to pandas, and a RocksDB state
 # store so streaming state (seen check-in ids, running totals) lives off-heap.
 DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
