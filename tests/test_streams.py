@@ -183,3 +183,27 @@ def test_file_sink_pushes_each_message_once(spark, scratch_dir):
     base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.to_files(
         live.late_messages(msg.parse_checkin_messages(s)), target, c, available_now=True))
     assert_same_rows(spark.read.parquet(target), ORACLES["late_messages"], base)
+
+
+def test_compacted_logs_read_the_same(spark, scratch_dir):
+    from venuepulse.streaming import compaction
+
+    log = f"{scratch_dir}/log"
+    snap = f"{scratch_dir}/snapshot"
+    rows = [
+        (0, [(1, 5), (2, 7)]),
+        (1, [(2, 9), (3, 1)]),
+        (2, [(1, 6)]),
+    ]
+    for batch_id, values in rows[:2]:
+        write_batch_partition(spark.createDataFrame(values, "venue_id long, visits long"), log, batch_id)
+    assert compaction.compact_update_log(spark, log, ["venue_id"], snap) == 1
+    write_batch_partition(spark.createDataFrame(rows[2][1], "venue_id long, visits long"), log, 2)
+    plain = sorted(map(tuple, compaction.read_update_log(spark, log, ["venue_id"]).collect()))
+    compacted = sorted(map(tuple, compaction.read_update_log(spark, log, ["venue_id"], snap).collect()))
+    assert plain == compacted == [(1, 6), (2, 9), (3, 1)]
+    sums_snap = f"{scratch_dir}/sums"
+    assert compaction.compact_batch_sums(spark, log, ["venue_id"], ["visits"], sums_snap) == 2
+    assert compaction.compact_batch_sums(spark, log, ["venue_id"], ["visits"], sums_snap) == 2
+    summed = sorted(map(tuple, compaction.read_batch_sums(spark, log, ["venue_id"], ["visits"], sums_snap).collect()))
+    assert summed == [(1, 11), (2, 16), (3, 1)]
