@@ -247,3 +247,25 @@ def test_incremental_run_that_died_before_publishing_is_completed(spark, scratch
                       for r in df.collect())
 
     assert rows(resumed) == rows(full)
+
+
+def test_replay_round_trip_on_awkward_values(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from venuepulse.sources.sinks import publish_checkins
+
+    # Made-up check-ins with nulls, tiny and negative coordinates and a reset clock.
+    rows = [
+        (1, 7, 10, None, None, datetime(1970, 1, 1, tzinfo=timezone.utc)),
+        (2, 7, 10, 1e-05, -122.123456789, datetime(2025, 12, 31, 23, 59, 59, tzinfo=timezone.utc)),
+        (2, 7, 10, 1e-05, -122.123456789, datetime(2025, 12, 31, 23, 59, 59, tzinfo=timezone.utc)),
+        (9223372036854775807, 0, -5, -33.8688, 151.2093, datetime(2025, 6, 1, 12, 0, tzinfo=timezone.utc)),
+    ]
+    original = spark.createDataFrame(rows, "checkin_id long, user_id long, venue_id long, latitude double, "
+                                           "longitude double, created_at timestamp")
+    publish_checkins(original, f"{scratch_dir}/out")
+    lines = spark.read.text(f"{scratch_dir}/out")
+    wrapped = lines.select(F.lit(0).alias("topic_partition"), F.monotonically_increasing_id().alias("message_offset"),
+                           F.current_timestamp().alias("received_at"), F.encode("value", "UTF-8").alias("payload"))
+    back = msg.parse_checkin_messages(wrapped).select(*original.columns)
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
