@@ -77,3 +77,9 @@ def test_fragment_filter_runs_on_the_edges_before_the_join(spark):
     assert filters and joins
     # Formatted plans number nodes from the leaves up: a filter below the join has a smaller id.
     assert max(filters) < min(joins)
+
+
+def test_stays_scan_once_without_a_join(spark):
+    text = plan_text(queries.user_stays(spark, data_dir("sf0.001")))
+    assert text.count("Scan parquet") == 1
+    assert "Join" not in text

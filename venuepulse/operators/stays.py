@@ -5,8 +5,9 @@ A stay opens at a check-in and ends at the same user's next check-in (order
 
 Only a successor less than ``max_stay`` later can end a stay early, so the
 per-user ordering is cut into (user, day) chunks: each chunk is ordered on
-its own and its last row looks at the first check-in of the user's next day.
-One very active user is thus spread over many tasks instead of one.
+its own and also receives, as look-ahead rows, copies of the next chunk's
+check-ins from its first ``max_stay``. One very active user is thus spread
+over many tasks, with one scan and one shuffle.
 """
 
 from __future__ import annotations
@@ -26,19 +27,21 @@ def user_stays(checkins: DataFrame, max_stay: str = "2 hours", chunk: str = "1 d
     chunk_us = interval_micros(chunk)
     if chunk_us < max_us:
         raise ValueError("chunk must be at least max_stay")
+    t = F.unix_micros("created_at")
+    own_chunk = F.floor(t / F.lit(chunk_us))
+    early = (t - own_chunk * F.lit(chunk_us)) < F.lit(max_us)
+    own = F.struct(own_chunk.alias("chunk"), F.lit(True).alias("own"))
+    ahead = F.struct((own_chunk - 1).alias("chunk"), F.lit(False).alias("own"))
     rows = checkins.select(
         "checkin_id", "user_id", "venue_id", "created_at",
-        F.floor(F.unix_micros("created_at") / F.lit(chunk_us)).alias("_chunk"))
-    next_first = rows.groupBy("user_id", (F.col("_chunk") - 1).alias("_chunk")).agg(
-        F.min("created_at").alias("_next_chunk_first"))
-    w = Window.partitionBy("user_id", "_chunk").orderBy("created_at", "checkin_id")
-    nxt = F.coalesce(F.lead("created_at").over(w), F.col("_next_chunk_first"))
-    cap = F.timestamp_micros(F.unix_micros("created_at") + F.lit(max_us))
-    stays = rows.join(next_first, ["user_id", "_chunk"], "left").select(
-        "checkin_id", "user_id", "venue_id",
+        F.explode(F.when(early, F.array(own, ahead)).otherwise(F.array(own))).alias("_copy"))
+    w = Window.partitionBy("user_id", "_copy.chunk").orderBy("created_at", "checkin_id")
+    cap = F.timestamp_micros(t + F.lit(max_us))
+    stays = rows.select(
+        "checkin_id", "user_id", "venue_id", F.col("_copy.own").alias("_own"),
         F.col("created_at").alias("stay_start"),
-        F.least(F.coalesce(nxt, cap), cap).alias("stay_end"))
-    return stays.where(F.col("stay_end") > F.col("stay_start"))
+        F.least(F.coalesce(F.lead("created_at").over(w), cap), cap).alias("stay_end"))
+    return stays.where(F.col("_own") & (F.col("stay_end") > F.col("stay_start"))).drop("_own")
 
 
 def stay_windows(stays: DataFrame, size: str = "1 hour", slide: str | None = None) -> DataFrame:
