@@ -81,5 +81,5 @@ def test_fragment_filter_runs_on_the_edges_before_the_join(spark):
 
 def test_stays_scan_once_without_a_join(spark):
     text = plan_text(queries.user_stays(spark, data_dir("sf0.001")))
-    assert text.count("Scan parquet") == 1
-    assert "Join" not in text
+    assert len(set(_node_ids(text, ("Scan parquet",)))) == 1
+    assert not _node_ids(text, ("Join",))
