@@ -20,7 +20,9 @@ def checkin_quality_report(checkins: DataFrame, venues: DataFrame, members: Data
     """Five rows (issue, rows): replay, unknown_venue, unknown_user, missing_position, clock_reset.
 
     Each issue is a one-row aggregate; rows are reduced per venue and per user
-    before the anti-joins with the dimensions.
+    before the anti-joins with the dimensions. Each issue's scan reads only
+    its own columns (ids, venue ids, user ids, positions and times), so the
+    Parquet reads add up to about one pass over the columns involved.
     """
     reset_at = F.to_timestamp(F.lit(CLOCK_RESET_BEFORE + "Z"), "yyyy-MM-dd HH:mm:ssX")
     flat = checkins.agg(
