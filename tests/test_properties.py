@@ -269,3 +269,26 @@ def test_replay_round_trip_on_awkward_values(spark, scratch_dir):
                            F.current_timestamp().alias("received_at"), F.encode("value", "UTF-8").alias("payload"))
     back = msg.parse_checkin_messages(wrapped).select(*original.columns)
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_send_time_field_is_optional_and_ignored_by_the_parser(spark, scratch_dir):
+    from venuepulse.sources.sinks import checkin_payload
+
+    checkins = Tables(spark, data_dir("sf0.001")).checkins.orderBy("checkin_id", "created_at").limit(5)
+    plain = [r["payload"] for r in checkin_payload(checkins).collect()]
+    stamped = [r["payload"] for r in checkin_payload(checkins, send_time=True).collect()]
+    assert all(p.count("|") == 5 for p in plain)
+    assert all(s.count("|") == 6 and s.startswith(p + "|") for s, p in zip(stamped, plain))
+    wrapped = checkin_payload(checkins, send_time=True).select(
+        F.lit(0).alias("topic_partition"), F.monotonically_increasing_id().alias("message_offset"),
+        F.current_timestamp().alias("received_at"), F.encode("payload", "UTF-8").alias("payload"))
+    back = msg.parse_checkin_messages(wrapped).select(*checkins.columns)
+    assert back.exceptAll(checkins).count() == 0
+
+
+def test_read_stored_prunes_columns(spark):
+    from venuepulse.sources.tables import read_stored
+
+    venues = read_stored(spark, f"{data_dir('sf0.001')}/venues.parquet", columns=["venue_id", "latitude"])
+    assert venues.columns == ["venue_id", "latitude"]
+    assert venues.count() == Tables(spark, data_dir("sf0.001")).venues.count()
