@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from venuepulse.functions import as_id, as_number, category_key, clean_text, crowd_tier, event_time, intensity
@@ -166,3 +167,38 @@ def test_line_parsers_keep_or_fail_on_bad_lines(spark):
         parse_friendship_lines(lines, on_error="fail")
     good = spark.createDataFrame([("2|1",)], "value string")
     assert parse_friendship_lines(good, on_error="fail").count() == 1
+
+
+def test_local_session_without_a_checkpoint_folder_gets_one():
+    from venuepulse import session as sessions
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "local[2]"
+        applicationId = "made-up-app"
+
+        def __init__(self):
+            self.dir = None
+
+        def getCheckpointDir(self):
+            return self.dir
+
+        def setCheckpointDir(self, path):
+            self.dir = path
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    fake = Session()
+    first = sessions.checkpoint_root(fake)
+    assert first and fake.sparkContext.dir == first
+    fake.sparkContext.dir = None
+    assert sessions.checkpoint_root(fake) == first
+    fake.sparkContext.master = "spark://cluster:7077"
+    fake.sparkContext.applicationId = "another-made-up-app"
+    with pytest.raises(RuntimeError):
+        sessions.checkpoint_root(fake)

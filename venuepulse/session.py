@@ -25,6 +25,9 @@ DEFAULT_CONF = {
 }
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def build_session(master: str | None = None, app_name: str = "venuepulse", **conf: str) -> SparkSession:
     """Create or reuse a session with the package defaults plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
@@ -50,10 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="venuepulse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # A local session: one private folder per application, remembered here
+    # because core settings cannot be changed on a running session.
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="venuepulse-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
