@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -188,7 +188,8 @@ def friends_favourites_stream(messages: DataFrame, friendships: DataFrame, targe
     return _update_log(counts, target, checkpoint, every, available_now)
 
 
-def rank_windows(log: DataFrame, keys: Sequence[str], partition_by: Sequence[str], order_by, n: int = 10) -> DataFrame:
+def rank_windows(log: DataFrame, keys: Sequence[str], partition_by: Sequence[str], order_by: Sequence[Column],
+                 n: int = 10) -> DataFrame:
     """Rank the final rows of an update log within each window (and group)."""
     return top_n(latest_per_key(log, keys), partition_by, order_by, n)
 
