@@ -138,9 +138,14 @@ def windowed_venue_visits_stream(messages: DataFrame, target: str, checkpoint: s
 
 def running_venue_visits_stream(messages: DataFrame, venues: DataFrame, target: str, checkpoint: str,
                                 every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    """Running visit totals per known venue, emitted with coordinates as they change."""
+    """Running visit totals per known venue, emitted with coordinates as they change.
+
+    Check-ins at unknown venues are dropped before the aggregation, so the
+    state holds known venues only.
+    """
     spots = static_dimension(venues.select("venue_id", "latitude", "longitude"), "venue_id")
-    totals = parse_checkin_messages(messages).groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits"))
+    totals = (parse_checkin_messages(messages).join(spots.select("venue_id"), "venue_id", "left_semi")
+              .groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch.join(spots, "venue_id"), target, batch_id)
