@@ -76,3 +76,48 @@ def test_conforming_venues_twice_changes_nothing(spark):
     assert sorted(map(tuple, once.collect()), key=lambda r: r[0]) == [
         (1, "Café", "coffee shop", 1.0, 2.0), (2, None, None, None, None), (3, None, None, 3.0, 4.0)]
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_live_stays_from_out_of_order_batches_drop_only_too_late_rows(spark, scratch_dir):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from venuepulse.operators.stays import user_stays
+    from venuepulse.sources.messages import parse_checkin_messages
+    from venuepulse.streaming import stays as live
+    from venuepulse.streaming.sources import message_stream
+
+    base = datetime(2026, 1, 5, tzinfo=timezone.utc)
+
+    def at(minutes):
+        return (base + timedelta(minutes=minutes)).strftime("%Y-%m-%d %H:%M:%S")
+
+    # Made-up deliveries of (checkin_id, user, venue, minute): batch two brings an earlier
+    # check-in of user 1 within the lateness; batch three brings one far too late.
+    deliveries = [
+        [(1, 1, 10, 0), (2, 1, 11, 30), (3, 2, 10, 5)],
+        [(4, 1, 12, 20), (5, 2, 11, 400)],
+        [(6, 1, 13, 10), (7, 2, 12, 900)],
+    ]
+    offset = 0
+    for i, batch in enumerate(deliveries):
+        rows = []
+        for cid, user, venue, minute in batch:
+            rows.append((0, offset, base, 0, "checkins", None, f"{cid}|{user}|{venue}|||{at(minute)}\n".encode()))
+            offset += 1
+        spark.createDataFrame(rows, "topic_partition int, message_offset long, received_at timestamp, "
+                                    "timestamp_type int, topic string, message_key binary, payload binary"
+                              ).coalesce(1).write.parquet(f"{scratch_dir}/inbox/part-{i}")
+    target, checkpoint = f"{scratch_dir}/stays", f"{scratch_dir}/checkpoint"
+    stream = message_stream(spark, f"{scratch_dir}/inbox/*", max_files_per_trigger=1)
+    query = live.user_stays_stream(stream, target, checkpoint, lateness="1 hour", available_now=True)
+    query.awaitTermination()
+    settled = {r["checkin_id"]: r for r in live.settled_stays(spark, target, checkpoint).collect()}
+    # Check-in 6 (minute 10) arrives after the watermark passed minute 400 - 60, so it is dropped;
+    # the others equal the batch stays of the check-ins that count.
+    kept = parse_checkin_messages(spark.read.parquet(f"{scratch_dir}/inbox/*")).where(F.col("checkin_id") != 6)
+    expect = {r["checkin_id"]: r for r in user_stays(kept).collect()}
+    assert set(settled) == set(expect) == {1, 2, 3, 4, 5, 7}
+    for cid, row in expect.items():
+        assert (settled[cid]["stay_start"], settled[cid]["stay_end"]) == (row["stay_start"], row["stay_end"])
