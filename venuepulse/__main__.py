@@ -1,4 +1,4 @@
-"""Command line: run a job or a query with ``spark-submit -m venuepulse`` or ``python -m venuepulse``.
+"""Command line: run a job or a query with ``python -m venuepulse``, or submit this file with spark-submit.
 
 Examples::
 
