@@ -83,7 +83,8 @@ def duplicate_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     digests, seen_twice, blocks = _prepare(docs, id_col, text_col)
     marked = _maybe_repeated(digests, seen_twice, blocks)
     repeats = marked.where("maybe_repeated")
-    grouped = repeats.join(_groups(repeats), "digest").select("id", "digest", "keep_id", "group_size")
+    # A stored table of groups lets adaptive execution split the rows of a very large group.
+    grouped = repeats.join(stored(_groups(repeats), "text-groups"), "digest").select("id", "digest", "keep_id", "group_size")
     unique = marked.where("NOT maybe_repeated").select(
         "id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     return unique.unionByName(grouped).select(
@@ -95,7 +96,8 @@ def duplicate_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, all columns unchanged; only possible repeats are shuffled."""
     digests, seen_twice, blocks = _prepare(docs, id_col, text_col)
-    keep = _groups(_maybe_repeated(digests, seen_twice, blocks).where("maybe_repeated")).select("digest", "keep_id")
+    groups = _groups(_maybe_repeated(digests, seen_twice, blocks).where("maybe_repeated"))
+    keep = stored(groups, "text-groups").select("digest", "keep_id")
     text = F.coalesce(F.col(text_col), F.lit(""))
     packed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"),
