@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuepulse.llm import exact_dedup, secrets
+from venuepulse.llm import exact_dedup, language, neighbours, packing, quality, secrets, tokens, warc
+from venuepulse.llm.words import tokenizer_path
 from venuepulse.session import new_work_dir
 
 
@@ -17,6 +18,11 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold per document, by checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with the same text but for white space, and which of them stays."""
     return exact_dedup.duplicate_verdicts(_table(spark, base_dir, "documents"))
@@ -38,3 +44,52 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as pieces of at most 2048 tokens, placed in as few training sequences as possible."""
+    return packing.pack_documents(
+        _table(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"), with_ids=False)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives, index the archives, and list what the index holds."""
+    folder = new_work_dir(spark, "archives")
+    pages = _table(spark, base_dir, "pages")
+    warc.write_archives(pages, f"{folder}/warc")
+    warc.write_index(warc.read_archives(spark, f"{folder}/warc"), f"{folder}/index")
+    kind = pages.schema["page_id"].dataType
+    return warc.read_index(spark, f"{folder}/index").select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from two of three folds; ``held_out`` marks the third."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    model = language.train_language_model(docs.where(~held_out))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three of four folds; ``held_out`` marks the fourth."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = quality.train_quality_model(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    decoded = tokens.decode(tokens.encode(_table(spark, base_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
