@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuepulse.llm.storage import stored
 from venuepulse.llm.words import BYTE_LETTERS, ID, SpacedEncoder, load_tokenizer
 
 TABLE_WORDS = 200_000
@@ -53,9 +54,15 @@ def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer: str):
 
 def word_table(docs: DataFrame, tokenizer: str, text_col: str = "text") -> dict[str, bytes]:
     """The most frequent words of ``docs`` and the ids of each with the space before it."""
-    uses = docs.select(F.col(text_col).alias("text")).mapInArrow(_count, "word string, uses long")
-    top = (uses.where(F.char_length("word") <= WORD_LENGTH).groupBy("word").agg(F.sum("uses").alias("uses"))
-           .where("uses > 1").orderBy(F.desc("uses"), "word").limit(TABLE_WORDS).select("word"))
+    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(_count, "word string, uses long")
+    uses = stored(counted.where(F.char_length("word") <= WORD_LENGTH).groupBy("word").agg(F.sum("uses").alias("uses"))
+                  .where("uses > 1"), "word-counts").withColumn("class", F.floor(F.log2("uses") * 8))
+    room, least = TABLE_WORDS, None
+    for row in uses.groupBy("class").count().orderBy(F.desc("class")).collect():  # a few hundred rows at most
+        if row["count"] > room:
+            break
+        room, least = room - row["count"], row["class"]
+    top = uses.where(F.col("class") >= least if least is not None else F.lit(False)).select("word")
     table = top.mapInArrow(partial(_encode_words, tokenizer=tokenizer), "word string, ids binary").toArrow()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 

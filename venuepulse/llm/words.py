@@ -103,7 +103,7 @@ class SpacedEncoder:
         self.words = _WordIds(path, " ", self.known)
 
     def __call__(self, text: str) -> bytes:
-        if len(self.words) > MOST_WORDS + len(self.known):
+        if len(self.words) > MOST_WORDS // 2 + len(self.known):
             self.words.clear()
             self.words.update(self.known)
         if self._inner_space.search(text):
