@@ -1,0 +1,33 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuepulse.llm.storage import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (a, b); the root is the smallest node of its component.
+
+    Each round every node takes the smallest label among its neighbours and then that label's
+    own label, so the number of rounds grows with the logarithm of the longest path. Labels only
+    fall, so the loop ends. Every round is a written table; the driver only learns if a label changed.
+    """
+    both = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("next")), F.struct(F.col("b").alias("node"), F.col("a").alias("next")),
+    )).alias("e")).select("e.*").distinct()
+    links = stored(both, "component-links")
+    labels = stored(links.groupBy("node").agg(F.least(F.col("node"), F.min("next")).alias("root")), "component-labels")
+    while True:
+        near = (
+            links.join(labels.toDF("next", "seen"), "next").groupBy("node").agg(F.min("seen").alias("seen"))
+            .join(labels, "node").select("node", F.least("root", "seen").alias("root"), F.col("root").alias("old"))
+        )
+        jumped = near.join(labels.toDF("root", "above"), "root").select(
+            "node", F.least("root", "above").alias("root"), "old")
+        step = stored(jumped, "component-labels")
+        labels = step.select("node", "root")
+        if step.where("root <> old").isEmpty():
+            return labels

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuepulse.llm import exact_dedup, language, neighbours, packing, quality, secrets, tokens, warc
+from venuepulse.llm import exact_dedup, jaccard, language, neighbours, packing, quality, secrets, tokens, warc
 from venuepulse.llm.words import tokenizer_path
 from venuepulse.session import new_work_dir
 
@@ -93,3 +93,8 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard index of at least 0.8 over five-word shingles, with their components."""
+    return jaccard.link_documents(_table(spark, base_dir, "documents"))
