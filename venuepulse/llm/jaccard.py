@@ -4,9 +4,10 @@ Two documents link when their sets of five-word shingles share at least four fif
 their union. The join works in regions:
 
 1. Equal sets are joined first and count as one from then on.
-2. Linked sets must share one of their rarest shingles (as many as a fifth of the set), so
-   sets that share one are put in a region. Very common passages come last in that order
-   and do not tie unrelated documents together.
+2. In any fixed order of all shingles, linked sets must share one of their first (as many as
+   a fifth of the set), so sets that share one are put in a region. The order starts with
+   shingles that no other text has: a passage that unrelated documents quote comes late and
+   does not tie them together.
 3. A region that is too large for one task is divided around pivots: each set goes to its
    nearest pivot's cell, and the triangle inequality tells which sets near a border must be
    copied into other cells so that no link is lost. Cells are divided again until they fit;
@@ -33,9 +34,10 @@ from venuepulse.llm.components import connected_components
 from venuepulse.llm.storage import stored
 
 WORDS = 5
-COMMON_SHINGLES = 100_000  # shingles that are ranked by frequency; bounds what every task is sent
-COUNTED_AT_ONCE = 2_000_000
-REGION_SHINGLES = 1_000_000  # a region with more is divided
+COMMON_SHINGLES = 100_000  # shingles that are ranked by frequency
+REPEAT_BLOCKS = 8192  # blocks of 4 KB at most in the filter of repeated shingles; both bound what every task is sent
+BLOCK_BITS = 32768
+REGION_SHINGLES = 4_000_000  # a region with more is divided
 LEAST_DIVIDED = 16  # sets; fewer are joined in one task whatever their size
 PIVOTS = 8
 NEAR = 0.2  # the largest distance (1 - similarity) of a link
@@ -105,52 +107,59 @@ def _describe(batches: Iterator[pa.RecordBatch]):
             names=["id", "n_shingles", "node"])
 
 
-def _count_common(batches: Iterator[pa.RecordBatch]):
-    """Shingles that occur in several texts of a task, counted over many texts at once."""
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        values, uses = np.unique(np.concatenate([np.empty(0, np.uint64), *parts]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values[uses > 2].view(np.int64)), pa.array(uses[uses > 2])],
-                                          names=["shingle", "uses"])
-
-    parts, size = [], 0
+def _sample_keys(batches: Iterator[pa.RecordBatch]):
+    """The first two fifths of each different set in hash order: all that the search may look at."""
+    seen: set[int] = set()
     for batch in batches:
+        parts = [np.empty(0, np.uint64)]
         for text in batch.column(0):
-            parts.append(shingles(text.as_py()))
-            size += len(parts[-1])
-            if size > COUNTED_AT_ONCE:
-                yield counted(parts)
-                parts, size = [], 0
-    yield counted(parts)
-
-
-def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, and how often each occurs. They order the search and decide no link."""
-    uses = stored(
-        texts.mapInArrow(_count_common, "shingle long, uses long").groupBy("shingle").agg(F.sum("uses").alias("uses")),
-        "common-shingles").withColumn("class", F.floor(F.log2("uses") * 8))
-    room, least = COMMON_SHINGLES, None
-    for row in uses.groupBy("class").count().orderBy(F.desc("class")).collect():  # one row per power of two's eighth
-        if row["count"] > room:
-            break
-        room, least = room - row["count"], row["class"]
-    table = uses.where(F.col("class") >= least if least is not None else F.lit(False)).select("shingle", "uses").toArrow()
-    values, counts = table["shingle"].to_numpy().view(np.uint64), table["uses"].to_numpy()
-    order = np.argsort(values)
-    return values[order], counts[order]
-
-
-def _rarest(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The shingles of which a linked set must share one: rare ones first, then in hash order."""
-    length = len(found) - -(-len(found) * 4 // 5) + 1
-    values, counts = common
-    if len(values):
-        at = np.minimum(np.searchsorted(values, found), len(values) - 1)
-        uses = np.where(values[at] == found, counts[at], 0)
-        found = found[np.lexsort((found, uses))]
-    return found[:length]
-
-
-def _post(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray]):
+            found = shingles(text.as_py())
+            node = _node(found)
+            if node not in seen:
+                seen.add(node)
+                parts.append(found[:2 * len(found) // 5 + 2])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64))], names=["shingle"])
+
+
+class ShingleOrder:
+    """One order of all shingles for the whole corpus: unique ones, repeated ones, then the most common ones.
+
+    It decides which shingles the search compares and how fast it is, never which documents link.
+    """
+
+    def __init__(self, texts: DataFrame) -> None:
+        uses = stored(texts.mapInArrow(_sample_keys, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
+                      .where("uses > 1"), "repeated-shingles")
+        self.blocks = min(REPEAT_BLOCKS, uses.count() * 16 // BLOCK_BITS + 1)
+        bits = uses.select(F.pmod("shingle", F.lit(self.blocks)).alias("block"),
+                           F.shiftrightunsigned("shingle", 40).bitwiseAND(BLOCK_BITS - 1).alias("bit"))
+        self.filter = np.zeros((self.blocks, BLOCK_BITS // 8), np.uint8)
+        for row in bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap")).toLocalIterator():
+            self.filter[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
+        uses = uses.withColumn("class", F.floor(F.log2("uses") * 8))
+        room, least = COMMON_SHINGLES, None
+        for row in uses.groupBy("class").count().orderBy(F.desc("class")).collect():  # a few hundred rows at most
+            if row["count"] > room:
+                break
+            room, least = room - row["count"], row["class"]
+        table = uses.where(F.col("class") >= least if least is not None else F.lit(False)).select("shingle", "uses").toArrow()
+        values, counts = table["shingle"].to_numpy().view(np.uint64), table["uses"].to_numpy()
+        order = np.argsort(values)
+        self.common, self.uses = values[order], counts[order]
+
+    def first(self, found: np.ndarray) -> np.ndarray:
+        """The shingles of a set of which a linked set must share one."""
+        length = len(found) - -(-len(found) * 4 // 5) + 1
+        signed = found.view(np.int64)
+        bit = (found >> np.uint64(40)).astype(np.int64) & (BLOCK_BITS - 1)
+        rank = (self.filter[signed % self.blocks, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(np.int64)
+        if len(self.common):
+            at = np.minimum(np.searchsorted(self.common, found), len(self.common) - 1)
+            rank = np.where(self.common[at] == found, self.uses[at], rank)
+        return found[np.argsort(rank, kind="stable")[:length]]
+
+
+def _post(batches: Iterator[pa.RecordBatch], order: ShingleOrder):
     seen: set[int] = set()  # equal sets of one task are posted once
     for batch in batches:
         keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -159,7 +168,7 @@ def _post(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarra
             node = _node(found)
             if len(found) and node not in seen:
                 seen.add(node)
-                keys.append(_rarest(found, common))
+                keys.append(order.first(found))
                 nodes.append(np.full(len(keys[-1]), node))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], names=["key", "node"])
@@ -224,6 +233,8 @@ def join_region(sets: list[np.ndarray], nodes: np.ndarray, weights: np.ndarray,
 
 def _join(batches: Iterator[pa.RecordBatch]):
     for region in _grouped(batches, ["region"]):
+        # Rows that repeat an id and text arrive twice.
+        region = region.take(np.unique(region["node"].to_numpy(), return_index=True)[1])
         nodes, weights = region["node"].to_numpy(), region["weight"].to_numpy()
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in region["shingles"]]
         label, links = join_region(sets, nodes, weights, region["probe"].to_numpy(), region["build"].to_numpy())
@@ -319,14 +330,13 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = stored(source.mapInArrow(_describe, f"id {kind}, n_shingles long, node long"), "shingle-sets")
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
 
-    common = _common_shingles(texts)
-    posted = texts.mapInArrow(partial(_post, common=common), "key long, node long")
+    posted = texts.mapInArrow(partial(_post, order=ShingleOrder(texts)), "key long, node long")
     first = F.min("node").over(Window.partitionBy("key"))
     shared = posted.withColumn("first", first).where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b"))
     regions = connected_components(shared.distinct()).withColumnRenamed("root", "region")
 
     chosen = regions.join(nodes, "node").select("id", "node", "region", "weight")
-    sets = stored(source.join(chosen.hint("shuffle_hash"), "id").mapInArrow(_load, SET), "region-sets").dropDuplicates(["node"])
+    sets = stored(source.join(chosen.hint("shuffle_hash"), "id").mapInArrow(_load, SET), "region-sets")
     sets, divided = divide_regions(sets, most)
     joined = stored(sets.repartition("region").sortWithinPartitions("region").mapInArrow(
         _join, "node long, root long, links long"), "region-links")
