@@ -40,6 +40,7 @@ BLOCK_BITS = 32768
 REGION_SHINGLES = 4_000_000  # a region with more is divided
 LEAST_DIVIDED = 16  # sets; fewer are joined in one task whatever their size
 PIVOTS = 8
+ROWS_AT_ONCE = 64
 NEAR = 0.2  # the largest distance (1 - similarity) of a link
 FAR = 0.6  # sets farther than this from every pivot form a cell of their own
 
@@ -258,21 +259,25 @@ def cells(distance: np.ndarray) -> list[tuple[int, bool]]:
 
 
 def _divide(batches: Iterator[pa.RecordBatch]):
-    """Send the sets of a region to the cells of its pivots, which come first."""
-    for group in _grouped(batches, ["region", "slice"]):
-        pivots, out = [], []
-        for row in group.to_pylist():
-            own = np.frombuffer(row["shingles"], np.uint64)
-            if row["pivot"]:
-                pivots.append(own)
-                continue
-            shared = np.array([len(np.intersect1d(own, p, assume_unique=True)) for p in pivots])
-            distance = 1 - shared / (len(own) + np.array([len(p) for p in pivots]) - shared)
-            out += [row | {"cell": cell, "probe": row["probe"] and home} for cell, home in cells(distance)]
-        names = ["region", "cell", "node", "weight", "probe", "build", "shingles"]
-        yield pa.RecordBatch.from_pylist([{n: row[n] for n in names} for row in out], pa.schema([
-            ("region", pa.int64()), ("cell", pa.int64()), ("node", pa.int64()), ("weight", pa.int64()),
-            ("probe", pa.bool_()), ("build", pa.bool_()), ("shingles", pa.binary())]))
+    """Send the sets of a region to the cells of its pivots, which come first; only the pivots stay in memory."""
+    schema = pa.schema([("region", pa.int64()), ("cell", pa.int64()), ("node", pa.int64()), ("weight", pa.int64()),
+                        ("probe", pa.bool_()), ("build", pa.bool_()), ("shingles", pa.binary())])
+    last, pivots = None, []
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            out = []
+            for row in batch.slice(at, ROWS_AT_ONCE).to_pylist():
+                if (key := (row["region"], row["slice"])) != last:
+                    last, pivots = key, []
+                own = np.frombuffer(row["shingles"], np.uint64)
+                if row["pivot"]:
+                    pivots.append(own)
+                    continue
+                shared = np.array([len(np.intersect1d(own, p, assume_unique=True)) for p in pivots])
+                distance = 1 - shared / (len(own) + np.array([len(p) for p in pivots]) - shared)
+                out += [{n: row.get(n) for n in schema.names} | {"cell": cell, "probe": row["probe"] and home}
+                        for cell, home in cells(distance)]
+            yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def _by_pivots(large: DataFrame, level: int) -> DataFrame:
