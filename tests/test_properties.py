@@ -38,7 +38,7 @@ def test_distinct_visitor_estimates(spark):
 def test_distinct_visitor_sketch_path_for_busy_venues(spark):
     # Made-up check-ins: one venue with 5,000 distinct users forces the sketch path.
     rows = spark.range(5000).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("venue_id"))
-    got = sketches.venue_distinct_visitors_approx(rows, exact_below=200).collect()[0]["visitors_estimate"]
+    got = sketches.venue_distinct_visitors_approx(rows).collect()[0]["visitors_estimate"]
     assert abs(got - 5000) <= 250
 
 
@@ -87,21 +87,6 @@ def test_frequent_items_merge_is_bounded(spark):
         assert 0 <= (100 - k) - c <= total / 11
 
 
-def test_rating_model_beats_the_mean(spark):
-    base = data_dir("sf0.01")
-    scored = queries.venue_rating_model(spark, base).collect()
-    assert scored
-    predicted = [r for r in scored if r["prediction"] is not None]
-    assert len(predicted) >= 0.8 * len(scored)
-    assert all(1 <= r["prediction"] <= 5 for r in predicted)
-    train = (queries.ratings_latest(spark, base).where(F.col("rating").between(1, 5))
-             .where(F.pmod(F.col("user_id") + F.col("venue_id"), F.lit(10)) != 0))
-    mean = train.agg(F.avg("rating")).collect()[0][0]
-    rmse = (sum((r["prediction"] - r["rating"]) ** 2 for r in predicted) / len(predicted)) ** 0.5
-    rmse_mean = (sum((mean - r["rating"]) ** 2 for r in predicted) / len(predicted)) ** 0.5
-    assert rmse < rmse_mean
-
-
 def _components(edges):
     parent: dict[int, int] = {}
 

@@ -134,15 +134,15 @@ def test_heavy_hitters_across_batches(spark, scratch_dir, k):
         assert 0 <= counts[venue] - estimate <= total / (k + 1)
 
 
-def test_large_static_side_is_partitioned_not_broadcast(spark):
+def test_static_side_is_read_once(spark):
     base = data_dir(BASE)
     venues = Tables(spark, base).venues.select("venue_id", "latitude")
-    static = live.static_dimension(venues, "venue_id", max_rows=0)
+    static = live.static_dimension(venues)
     checkins = msg.parse_checkin_messages(Tables(spark, base).messages)
     joined = checkins.join(static, "venue_id")
     expect = checkins.join(venues, "venue_id")
     assert joined.count() == expect.count()
-    assert static.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert static.storageLevel.useMemory
 
 
 def test_running_totals_survive_restart(spark, scratch_dir):
@@ -207,3 +207,19 @@ def test_compacted_logs_read_the_same(spark, scratch_dir):
     assert compaction.compact_batch_sums(spark, log, ["venue_id"], ["visits"], sums_snap) == 2
     summed = sorted(map(tuple, compaction.read_batch_sums(spark, log, ["venue_id"], ["visits"], sums_snap).collect()))
     assert summed == [(1, 11), (2, 16), (3, 1)]
+
+
+def test_feed_without_checkins_gives_no_rows(spark, scratch_dir):
+    """Every live query keeps its columns when all messages are blank."""
+    from venuepulse.plans import live as live_plans
+
+    for name in ("members", "venues", "friendships", "ratings"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    blank = spark.read.parquet(f"{data_dir('sf0.001')}/checkin_messages.parquet").limit(20)
+    blank.withColumn("payload", F.lit(" \n").cast("binary")).write.parquet(f"{scratch_dir}/checkin_messages.parquet")
+    for query in (live_plans.checkin_message_dedup_stream, live_plans.windowed_venue_visits_stream,
+                  live_plans.running_venue_visits_stream, live_plans.top_venues_by_group_stream,
+                  live_plans.friends_favourites_stream):
+        result = query(spark, scratch_dir)
+        assert "venue_id" in result.columns
+        assert result.count() == 0

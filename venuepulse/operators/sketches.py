@@ -9,49 +9,19 @@ from venuepulse.functions import utc_date
 
 
 def _estimate(column: str, lg_k: int):
-    """Distinct count estimate from an HLL sketch (Apache DataSketches) built map-side."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+    """Distinct count from a theta sketch built map-side; exact while a group fits the sketch."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_k)).cast("long")
 
 
-def daily_active_users_approx(checkins: DataFrame, lg_k: int = 16, exact_below: int = 100) -> DataFrame:
-    """(day, users_estimate): an HLL sketch of users per UTC day.
-
-    With 2^16 slots the relative standard error is about 0.4%, so 2% is five
-    standard errors. Small sketches keep exact hash coupons, but on a day with
-    under ``exact_below`` users one hash collision already exceeds 2%, so those
-    days are recounted exactly. The per-day result is small and cached; the
-    check-ins are scanned a second time only when such a day exists.
-    """
+def daily_active_users_approx(checkins: DataFrame, lg_k: int = 16) -> DataFrame:
+    """(day, users_estimate): sketched users per UTC day, exact up to 2^16 users and within 2% beyond."""
     day = utc_date(F.col("created_at")).alias("day")
-    sketched = checkins.groupBy(day).agg(_estimate("user_id", lg_k).alias("estimate")).cache()
-    quiet = sketched.where(F.col("estimate") < exact_below).select("day")
-    if quiet.limit(1).count() == 0:
-        return sketched.select("day", F.col("estimate").cast("long").alias("users_estimate"))
-    exact = (
-        checkins.select(utc_date(F.col("created_at")).alias("day"), "user_id")
-        .join(quiet, "day", "left_semi")
-        .groupBy("day").agg(F.count_distinct("user_id").alias("exact"))
-    )
-    return sketched.join(exact, "day", "left").select(
-        "day", F.coalesce("exact", "estimate").cast("long").alias("users_estimate"))
+    return checkins.groupBy(day).agg(_estimate("user_id", lg_k).alias("users_estimate"))
 
 
-def venue_distinct_visitors_approx(checkins: DataFrame, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
-    """(venue_id, visitors_estimate): sketched for busy venues, exact for small ones.
-
-    An HLL sketch per venue (relative standard error about 0.8%) is merged
-    map-side, so the hottest venues cost no more than a count. Venues whose
-    estimate is under ``exact_below`` (well above the 100 that must be exact)
-    are recounted exactly from their (venue, user) pairs.
-    """
-    sketched = checkins.groupBy("venue_id").agg(_estimate("user_id", lg_k).alias("estimate"))
-    small = sketched.where(F.col("estimate") < exact_below).select("venue_id")
-    exact = (
-        checkins.join(small, "venue_id", "left_semi")
-        .groupBy("venue_id").agg(F.count_distinct("user_id").alias("exact"))
-    )
-    return sketched.join(exact, "venue_id", "left").select(
-        "venue_id", F.coalesce("exact", "estimate").cast("long").alias("visitors_estimate"))
+def venue_distinct_visitors_approx(checkins: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(venue_id, visitors_estimate): sketched visitors per venue, exact up to 2^14 and within 5% beyond."""
+    return checkins.groupBy("venue_id").agg(_estimate("user_id", lg_k).alias("visitors_estimate"))
 
 
 def merge_frequent_items(summary: DataFrame | None, batch_counts: DataFrame, k: int) -> DataFrame:

@@ -157,7 +157,7 @@ def friendship_cleanup(friendships: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def friend_circles(friendships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def friend_circles(friendships: DataFrame) -> DataFrame:
     """Connected components of the undirected graph: (user_id, circle_id, circle_size).
 
     Minimum-label propagation with pointer jumping: each round every id takes
@@ -175,7 +175,7 @@ def friend_circles(friendships: DataFrame, max_rounds: int = 100) -> DataFrame:
         .select("e.*").distinct().checkpoint()
     )
     labels = links.select(F.col("dst").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so the loop ends
         proposed = (
             links.join(labels.toDF("src", "label"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label"))
@@ -190,8 +190,6 @@ def friend_circles(friendships: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"friend circles did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("circle_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("circle_id"), "circle_size")

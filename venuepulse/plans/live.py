@@ -40,6 +40,13 @@ def _finish(query) -> None:
         raise query.exception()
 
 
+def _log(spark: SparkSession, target: str, columns: str) -> DataFrame:
+    """The rows a job has stored, with their batch; none if the feed held no valid check-in."""
+    schema = f"{columns}, batch_id long"
+    stored = read_batch_partitions(spark, target)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return message_stream(spark, Tables(spark, base_dir).path("checkin_messages"))
 
@@ -99,7 +106,9 @@ def checkin_message_dedup_stream(spark: SparkSession, base_dir: str) -> DataFram
     target = run.out("first_messages")
     _finish(live.checkin_message_dedup_stream(_stream(spark, base_dir), target, run.checkpoint,
                                               available_now=True))
-    return live.latest_per_key(read_batch_partitions(spark, target), ["checkin_id"]).select(*msg.PARSED_COLUMNS)
+    parsed = msg.parse_checkin_messages(Tables(spark, base_dir).messages).select(*msg.PARSED_COLUMNS)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in parsed.schema)
+    return live.latest_per_key(_log(spark, target, columns), ["checkin_id"]).select(*msg.PARSED_COLUMNS)
 
 
 # Windowed and running counts -----------------------------------------------------------
@@ -110,7 +119,8 @@ def windowed_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFram
     target = run.out("window_visits")
     _finish(live.windowed_venue_visits_stream(_stream(spark, base_dir), target, run.checkpoint,
                                               available_now=True))
-    return live.latest_per_key(read_batch_partitions(spark, target), ["window_start", "venue_id"])
+    return live.latest_per_key(
+        _log(spark, target, "window_start timestamp, venue_id long, visits long"), ["window_start", "venue_id"])
 
 
 def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +129,8 @@ def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame
     target = run.out("running_visits")
     _finish(live.running_venue_visits_stream(_stream(spark, base_dir), Tables(spark, base_dir).venues, target,
                                              run.checkpoint, available_now=True))
-    return live.latest_per_key(read_batch_partitions(spark, target), ["venue_id"]).select(
+    return live.latest_per_key(
+        _log(spark, target, "venue_id long, visits long, latitude double, longitude double"), ["venue_id"]).select(
         "venue_id", "visits", "latitude", "longitude")
 
 
@@ -130,7 +141,7 @@ def top_venues_by_group_stream(spark: SparkSession, base_dir: str, n: int = 10)
     target = run.out("group_window_visits")
     _finish(live.top_venues_by_group_stream(_stream(spark, base_dir), t.members, t.venues, target,
                                             run.checkpoint, available_now=True))
-    log = read_batch_partitions(spark, target)
+    log = _log(spark, target, "window_start timestamp, visitor_group string, venue_id long, visits long")
     return live.rank_windows(log, ["window_start", "visitor_group", "venue_id"],
                              ["window_start", "visitor_group"], [F.desc("visits"), F.asc("venue_id")], n).select(
         "window_start", "visitor_group", "rank", "venue_id", "visits")
@@ -143,7 +154,7 @@ def friends_favourites_stream(spark: SparkSession, base_dir: str, n: int = 10) -
     target = run.out("friend_window_visits")
     _finish(live.friends_favourites_stream(_stream(spark, base_dir), t.friendships, target, run.checkpoint,
                                            available_now=True))
-    log = read_batch_partitions(spark, target)
+    log = _log(spark, target, "window_start timestamp, user_id long, venue_id long, friends long, checkins long")
     return live.rank_windows(log, ["window_start", "user_id", "venue_id"], ["window_start", "user_id"],
                              [F.desc("friends"), F.desc("checkins"), F.asc("venue_id")], n).select(
         "window_start", "user_id", "rank", "venue_id", "friends", "checkins")
@@ -176,7 +187,7 @@ def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     target = run.out("late")
     stream = live.late_messages(msg.parse_checkin_messages(_stream(spark, base_dir)))
     _finish(live.to_files(stream, target, run.checkpoint, available_now=True))
-    return spark.read.parquet(target)
+    return spark.read.schema(stream.schema).parquet(target)
 
 
 def live_recommendations_stream(spark: SparkSession, base_dir: str, threshold: float = 3.5, n: int = 10) -> DataFrame:
@@ -185,11 +196,11 @@ def live_recommendations_stream(spark: SparkSession, base_dir: str, threshold: f
     run = _Run(spark, "live-recommendations")
     recs_path = run.out("recommendations")
     rankings.venue_recommendations(t.friendships, t.ratings, threshold, n).write.parquet(recs_path)
-    recs = live.static_dimension(spark.read.parquet(recs_path), "user_id")
+    recs = live.static_dimension(spark.read.parquet(recs_path))
     target = run.out("pushes")
     stream = live.live_recommendations(msg.parse_checkin_messages(_stream(spark, base_dir)), recs)
     _finish(live.to_files(stream, target, run.checkpoint, available_now=True))
-    return spark.read.parquet(target)
+    return spark.read.schema(stream.schema).parquet(target)
 
 
 def heavy_hitter_venues_approx(spark: SparkSession, base_dir: str) -> DataFrame:

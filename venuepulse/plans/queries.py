@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions import epoch_bucket
 from venuepulse.operators import (
-    model,
     quality,
     rankings,
     scorecard,
@@ -163,12 +162,6 @@ def venue_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.venue_rating_stats(Tables(spark, base_dir).ratings)
 
 
-def venue_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out current ratings with the friend-line model's predictions."""
-    t = Tables(spark, base_dir)
-    return model.venue_rating_model(t.ratings, t.friendships)
-
-
 # Venues and check-in history ----------------------------------------------------------
 
 def venue_dimension_conform(spark: SparkSession, base_dir: str) -> DataFrame:

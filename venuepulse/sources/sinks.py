@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions.time import utc_text
 
-_MAX_SKIPPED_VERSIONS = 1000
+
+def no_table_yet(exc: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written to the path."""
+    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 
 def latest_version(spark: SparkSession, target: str, fmt: str = "parquet") -> int | None:
@@ -28,7 +32,9 @@ def latest_version(spark: SparkSession, target: str, fmt: str = "parquet") -> in
     try:
         log = spark.read.schema("version int").parquet(f"{target}/_commits")
         return log.agg(F.max("version")).collect()[0][0]
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not no_table_yet(exc):
+            raise
         return None
 
 
@@ -59,7 +65,7 @@ def write_version(df: DataFrame, target: str, fmt: str = "parquet",
     version = (latest_version(spark, target, fmt) or 0) + 1
     if sort_keys:
         df = df.repartitionByRange(F.col(sort_keys[0])).sortWithinPartitions(*sort_keys)
-    for _ in range(_MAX_SKIPPED_VERSIONS):
+    while True:
         path = f"{target}/version={version}"
         try:
             df.write.format(fmt).options(**options).mode("errorifexists").save(path)
@@ -68,8 +74,6 @@ def write_version(df: DataFrame, target: str, fmt: str = "parquet",
             if not _is_existing_path(exc):
                 raise
             version += 1  # left behind by a write that did not commit
-    else:
-        raise RuntimeError(f"no free version folder under {target}")
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{target}/_commits")
     return path
 
@@ -105,7 +109,9 @@ def read_batch_partitions(spark: SparkSession, target: str, schema=None) -> Data
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(target)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not no_table_yet(exc):
+            raise
         return None
 
 

@@ -29,21 +29,14 @@ from venuepulse.streaming.sources import start
 # the feed arrive up to about three hours after they were created.
 DEFAULT_LATENESS = "4 hours"
 
-# A static dimension is broadcast to every micro-batch only below this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def static_dimension(df: DataFrame) -> DataFrame:
+    """Read a static table once for the joins of every micro-batch.
 
-def static_dimension(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Read a static table once for a stream-static join on ``key``.
-
-    Counted once at start: a table under ``max_rows`` is cached and broadcast
-    to every micro-batch. A larger one is hash-partitioned on ``key`` and
-    cached, so each micro-batch shuffles only its own rows to meet it.
+    Once cached its size is known, so Spark broadcasts it under its own byte
+    threshold and shuffles it otherwise.
     """
-    rows = df.count()
-    if rows <= max_rows:
-        return F.broadcast(df.cache())
-    cached = df.repartition(key).cache()
+    cached = df.cache()
     cached.count()
     return cached
 
@@ -67,7 +60,7 @@ def venue_visits_stream_job(messages: DataFrame, venues: DataFrame, target: str,
     start. Without it every venue id is kept. Counting runs before the join,
     so the join sees one row per venue and batch.
     """
-    spots = static_dimension(venues.select("venue_id", "latitude", "longitude"), "venue_id") if located else None
+    spots = static_dimension(venues.select("venue_id", "latitude", "longitude")) if located else None
 
     def store(batch: DataFrame, batch_id: int) -> None:
         counts = parse_checkin_messages(batch).groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits"))
@@ -143,7 +136,7 @@ def running_venue_visits_stream(messages: DataFrame, venues: DataFrame, target:
     Check-ins at unknown venues are dropped before the aggregation, so the
     state holds known venues only.
     """
-    spots = static_dimension(venues.select("venue_id", "latitude", "longitude"), "venue_id")
+    spots = static_dimension(venues.select("venue_id", "latitude", "longitude"))
     totals = (parse_checkin_messages(messages).join(spots.select("venue_id"), "venue_id", "left_semi")
               .groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits")))
 
@@ -160,7 +153,8 @@ def top_venues_by_group_stream(messages: DataFrame, members: DataFrame, venues:
                                available_now: bool = False) -> StreamingQuery:
     """Visits per (window, visitor group, venue), stored as an update log for ranking."""
     checkins = parse_checkin_messages(messages).where(F.col("created_at").isNotNull())
-    labelled = label_visitors(checkins, static_dimension(members, "user_id"), static_dimension(venues, "venue_id"),
+    labelled = label_visitors(checkins, static_dimension(members.select("user_id", "home_latitude", "home_longitude")),
+                              static_dimension(venues.select("venue_id", "latitude", "longitude")),
                               radius_km)
     counts = (
         labelled.withWatermark("created_at", lateness)
@@ -178,7 +172,7 @@ def friends_favourites_stream(messages: DataFrame, friendships: DataFrame, targe
     Each check-in is joined to the distinct edges of the people following its
     author; the state per group keeps the set of friend ids seen.
     """
-    edges = static_dimension(friendships.select("friend_id", "user_id").distinct(), "friend_id")
+    edges = static_dimension(friendships.select("friend_id", "user_id").distinct())
     checkins = (
         parse_checkin_messages(messages).where(F.col("created_at").isNotNull())
         .select(F.col("user_id").alias("friend_id"), "venue_id", "created_at")
