@@ -8,7 +8,7 @@ their union. The join works in regions:
    a fifth of the set), so sets that share one are put in a region. The order starts with
    shingles that no other text has: a passage that unrelated documents quote comes late and
    does not tie them together.
-3. A region that is too large for one task is divided around pivots: each set goes to its
+3. A region that is too large for one task is divided by size and then around pivots: each set goes to its
    nearest pivot's cell, and the triangle inequality tells which sets near a border must be
    copied into other cells so that no link is lost. Cells are divided again until they fit;
    where pivots cannot tell sets apart, all pairs of blocks are made instead.
@@ -163,7 +163,7 @@ class ShingleOrder:
 def _post(batches: Iterator[pa.RecordBatch], order: ShingleOrder):
     seen: set[int] = set()  # equal sets of one task are posted once
     for batch in batches:
-        keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        keys, nodes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for text in batch.column(0):
             found = shingles(text.as_py())
             node = _node(found)
@@ -171,8 +171,10 @@ def _post(batches: Iterator[pa.RecordBatch], order: ShingleOrder):
                 seen.add(node)
                 keys.append(order.first(found))
                 nodes.append(np.full(len(keys[-1]), node))
+                sizes.append(np.full(len(keys[-1]), len(found)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], names=["key", "node"])
+            [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes))],
+            names=["key", "node", "size"])
 
 
 def _load(batches: Iterator[pa.RecordBatch]):
@@ -292,6 +294,14 @@ def _by_pivots(large: DataFrame, level: int) -> DataFrame:
             .mapInArrow(_divide, SET.replace("node", "cell long, node", 1)))
 
 
+def _by_size(large: DataFrame) -> DataFrame:
+    """Cells of similar size; linked sets are at most one cell apart, since the cells' width exceeds a quarter."""
+    cell = F.floor(F.log(F.octet_length("shingles") / 8) / F.log(F.lit(1.26)))
+    near = F.explode(F.array(*[F.struct((cell + step).alias("cell"), F.lit(step == 0).alias("home")) for step in (-1, 0, 1)]))
+    return large.withColumn("to", near).select(
+        "region", "to.cell", "node", "weight", (F.col("probe") & F.col("to.home")).alias("probe"), "build", "shingles").where("probe OR build")
+
+
 def _by_blocks(large: DataFrame) -> DataFrame:
     """Every pair of blocks as a region: the first block's sets look for links among the second's."""
     block = F.pmod(F.xxhash64("node", F.lit(7)), 2 * F.col("slices"))
@@ -308,7 +318,7 @@ def _by_blocks(large: DataFrame) -> DataFrame:
 def divide_regions(sets: DataFrame, most: int) -> tuple[DataFrame, bool]:
     """``sets`` with every region of more than ``most`` shingles divided, and whether any was.
 
-    Pivots and blocks take turns, so regions shrink even where all distances are alike.
+    Sizes, pivots and blocks take turns, so regions shrink even where all distances are alike.
     """
     done, level = None, 0
     while True:
@@ -322,7 +332,7 @@ def divide_regions(sets: DataFrame, most: int) -> tuple[DataFrame, bool]:
         small = sets.join(size, "region", "left_anti")
         done = small if done is None else done.unionByName(small)
         large = sets.join(size, "region")
-        parts = _by_blocks(large) if level % 2 else _by_pivots(large, level)
+        parts = (_by_size(large), _by_pivots(large, level), _by_blocks(large))[level % 3]
         sets = stored(parts.withColumn("region", F.xxhash64("region", "cell", F.lit(level))).drop("cell"), "region-sets")
         level += 1
 
@@ -335,9 +345,12 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = stored(source.mapInArrow(_describe, f"id {kind}, n_shingles long, node long"), "shingle-sets")
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
 
-    posted = texts.mapInArrow(partial(_post, order=ShingleOrder(texts)), "key long, node long")
-    first = F.min("node").over(Window.partitionBy("key"))
-    shared = posted.withColumn("first", first).where("first <> node").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    posted = texts.mapInArrow(partial(_post, order=ShingleOrder(texts)), "key long, node long, size long")
+    # Linked sets differ in size by a quarter at most, so in order of size a larger step ends a region.
+    order = Window.partitionBy("key").orderBy("size", "node")
+    before, smaller = F.lag("node").over(order), F.lag("size").over(order)
+    shared = posted.select(before.alias("a"), F.col("node").alias("b"), "size", smaller.alias("smaller")).where(
+        "a <> b AND 4 * size <= 5 * smaller").select("a", "b")
     regions = connected_components(shared.distinct()).withColumnRenamed("root", "region")
 
     chosen = regions.join(nodes, "node").select("id", "node", "region", "weight")
