@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 256
@@ -100,22 +100,31 @@ class ByteNetwork:
 
 
 def train_language_model(labelled: DataFrame, examples: int = 400, text_col: str = "text", label_col: str = "lang") -> ByteNetwork | None:
-    """Fit a network on ``examples`` texts per language, chosen by a hash of the text; None without labels.
+    """Fit a network on ``examples`` different texts per language, chosen by a hash of the text; None without labels.
 
-    Each text contributes up to four windows, so the sample on the driver stays bounded.
+    Each text contributes up to four windows, so the sample on the driver stays bounded. Two passes over
+    the texts find it: one counts different texts per language, one keeps the lowest hashes.
     """
     known = labelled.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text")).where(
-        "label IS NOT NULL AND text IS NOT NULL")
-    labels = sorted(row["label"] for row in known.select("label").distinct().collect())
+        "label IS NOT NULL AND text IS NOT NULL").withColumn("order", F.xxhash64("text"))
+    texts = {row["label"]: row["texts"] for row in known.groupBy("label").agg(F.approx_count_distinct("order").alias("texts")).collect()}
+    if not texts:
+        return None
+    labels = sorted(texts)
+    # Hashes are spread evenly, so this share of them holds about twice as many texts as needed.
+    share = F.create_map(*[F.lit(v) for label in labels for v in (label, 2 * examples / texts[label])])[F.col("label")]
+    lowest = F.row_number().over(Window.partitionBy("label").orderBy("order"))
+    chosen = (
+        known.where(F.col("order") / 2.0**64 + 0.5 < share)
+        .groupBy("label", "order").agg(F.min(F.substring("text", 1, 4 * WINDOW)).alias("text"))
+        .withColumn("place", lowest).where(F.col("place") <= examples)
+    )
     rows, target = [], []
-    for position, label in enumerate(labels):  # one row-bounded query per language
-        chosen = known.where(F.col("label") == label).select(
-            F.xxhash64("text").alias("order"), F.substring("text", 1, 4 * WINDOW).alias("text"))
-        for row in chosen.orderBy("order").limit(examples).collect():
-            if _LETTER.search(row["text"]):
-                windows = _windows(row["text"].encode())[:4]
-                rows.append(windows)
-                target += [position] * len(windows)
+    for row in chosen.orderBy("label", "order").collect():
+        if _LETTER.search(row["text"]):
+            windows = _windows(row["text"].encode())[:4]
+            rows.append(windows)
+            target += [labels.index(row["label"])] * len(windows)
     if not rows:
         return None
     model = ByteNetwork(labels)
