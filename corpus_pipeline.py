@@ -27,9 +27,15 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    others = jaccard.link_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    An id that several texts share loses only those texts that are near duplicates.
+    """
+    version = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("body"))
+    linked = jaccard.link_documents(docs.select(version.alias("version"), "text"), "version")
+    # As a stored table its size is known, so a short list spares the texts a shuffle.
+    others = stored(linked.where("version <> component_id").select("version"), "near-duplicates")
+    return docs.join(others, version == others["version"], "left_anti")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
