@@ -123,7 +123,7 @@ def test_live_stays_from_out_of_order_batches_drop_only_too_late_rows(spark, scr
         assert (settled[cid]["stay_start"], settled[cid]["stay_end"]) == (row["stay_start"], row["stay_end"])
 
 
-def test_windowed_counts_keep_rows_within_the_lateness(spark, scratch_dir):
+def test_windowed_counts_keep_late_and_future_rows(spark, scratch_dir):
     from datetime import timedelta
 
     from venuepulse.sources.sinks import read_batch_partitions
@@ -135,9 +135,9 @@ def test_windowed_counts_keep_rows_within_the_lateness(spark, scratch_dir):
     def at(minutes):
         return (base + timedelta(minutes=minutes)).strftime("%Y-%m-%d %H:%M:%S")
 
-    # Made-up deliveries of (checkin_id, venue, minute): the second batch moves event time to
-    # minute 300; the third brings one check-in 30 minutes late and one 250 minutes late.
-    deliveries = [[(1, 10, 0), (2, 10, 0)], [(3, 10, 300)], [(4, 10, 270), (5, 10, 50)]]
+    # Made-up deliveries of (checkin_id, venue, minute): the second batch holds one dated
+    # next year; the third brings one of a new window and one ten hours late.
+    deliveries = [[(1, 10, 600), (2, 10, 600)], [(3, 10, 525_600)], [(4, 10, 630), (5, 10, 0), (6, 10, 600)]]
     offset = 0
     for i, batch in enumerate(deliveries):
         rows = []
@@ -149,12 +149,8 @@ def test_windowed_counts_keep_rows_within_the_lateness(spark, scratch_dir):
                               ).coalesce(1).write.parquet(f"{scratch_dir}/inbox/part-{i}")
     target = f"{scratch_dir}/windows"
     stream = message_stream(spark, f"{scratch_dir}/inbox/*", max_files_per_trigger=1)
-    query = live.windowed_venue_visits_stream(stream, target, f"{scratch_dir}/checkpoint", size="1 minute",
-                                              lateness="1 hour", available_now=True)
+    query = live.windowed_venue_visits_stream(stream, target, f"{scratch_dir}/checkpoint", available_now=True)
     query.awaitTermination()
     final = {(r["window_start"].replace(tzinfo=timezone.utc) - base).total_seconds() // 60: r["visits"]
-             for r in live.latest_per_key(read_batch_partitions(spark, target), ["window_start", "venue_id"]).collect()}
-    # Rows within the lateness always count. Spark filters late rows with the previous batch's
-    # watermark, so a row beyond the lateness may still count, but never more than once.
-    assert {k: final[k] for k in (0, 300, 270)} == {0: 2, 300: 1, 270: 1}
-    assert final.get(50, 1) == 1 and set(final) <= {0, 50, 270, 300}
+             for r in live.window_totals(read_batch_partitions(spark, target)).collect()}
+    assert final == {0: 1, 600: 3, 630: 1, 525_600: 1}

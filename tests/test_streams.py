@@ -86,7 +86,7 @@ def test_windowed_counts_do_not_depend_on_batches(spark, scratch_dir):
     target = f"{scratch_dir}/windows"
     base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.windowed_venue_visits_stream(
         s, target, c, available_now=True))
-    final = live.latest_per_key(read_batch_partitions(spark, target), ["window_start", "venue_id"])
+    final = live.window_totals(read_batch_partitions(spark, target))
     assert_same_rows(final, ORACLES["windowed_venue_visits_stream"], base)
 
 
@@ -160,9 +160,7 @@ def test_group_windows_survive_restart(spark, scratch_dir):
     t = Tables(spark, data_dir(BASE))
     base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.top_venues_by_group_stream(
         s, t.members, t.venues, target, c, available_now=True))
-    ranked = live.rank_windows(read_batch_partitions(spark, target), ["window_start", "visitor_group", "venue_id"],
-                               ["window_start", "visitor_group"], [F.desc("visits"), F.asc("venue_id")]).select(
-        "window_start", "visitor_group", "rank", "venue_id", "visits")
+    ranked = live.top_venues_by_group(read_batch_partitions(spark, target))
     assert_same_rows(ranked, ORACLES["top_venues_by_group_stream"], base)
 
 
@@ -170,11 +168,8 @@ def test_friends_favourites_survive_restart(spark, scratch_dir):
     target = f"{scratch_dir}/favourites"
     friendships = Tables(spark, data_dir(BASE)).friendships
     base, _ = _run_twice(spark, scratch_dir, lambda s, c: live.friends_favourites_stream(
-        s, friendships, target, c, available_now=True))
-    ranked = live.rank_windows(read_batch_partitions(spark, target), ["window_start", "user_id", "venue_id"],
-                               ["window_start", "user_id"],
-                               [F.desc("friends"), F.desc("checkins"), F.asc("venue_id")]).select(
-        "window_start", "user_id", "rank", "venue_id", "friends", "checkins")
+        s, target, c, available_now=True))
+    ranked = live.friends_favourites(read_batch_partitions(spark, target), friendships)
     assert_same_rows(ranked, ORACLES["friends_favourites_stream"], base)
 
 

@@ -119,8 +119,7 @@ def windowed_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFram
     target = run.out("window_visits")
     _finish(live.windowed_venue_visits_stream(_stream(spark, base_dir), target, run.checkpoint,
                                               available_now=True))
-    return live.latest_per_key(
-        _log(spark, target, "window_start timestamp, venue_id long, visits long"), ["window_start", "venue_id"])
+    return live.window_totals(_log(spark, target, "window_start timestamp, venue_id long, visits long"))
 
 
 def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,9 +141,7 @@ def top_venues_by_group_stream(spark: SparkSession, base_dir: str, n: int = 10)
     _finish(live.top_venues_by_group_stream(_stream(spark, base_dir), t.members, t.venues, target,
                                             run.checkpoint, available_now=True))
     log = _log(spark, target, "window_start timestamp, visitor_group string, venue_id long, visits long")
-    return live.rank_windows(log, ["window_start", "visitor_group", "venue_id"],
-                             ["window_start", "visitor_group"], [F.desc("visits"), F.asc("venue_id")], n).select(
-        "window_start", "visitor_group", "rank", "venue_id", "visits")
+    return live.top_venues_by_group(log, n)
 
 
 def friends_favourites_stream(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -152,12 +149,9 @@ def friends_favourites_stream(spark: SparkSession, base_dir: str, n: int = 10) -
     t = Tables(spark, base_dir)
     run = _Run(spark, "friends-favourites")
     target = run.out("friend_window_visits")
-    _finish(live.friends_favourites_stream(_stream(spark, base_dir), t.friendships, target, run.checkpoint,
-                                           available_now=True))
-    log = _log(spark, target, "window_start timestamp, user_id long, venue_id long, friends long, checkins long")
-    return live.rank_windows(log, ["window_start", "user_id", "venue_id"], ["window_start", "user_id"],
-                             [F.desc("friends"), F.desc("checkins"), F.asc("venue_id")], n).select(
-        "window_start", "user_id", "rank", "venue_id", "friends", "checkins")
+    _finish(live.friends_favourites_stream(_stream(spark, base_dir), target, run.checkpoint, available_now=True))
+    log = _log(spark, target, "window_start timestamp, friend_id long, venue_id long, checkins long")
+    return live.friends_favourites(log, t.friendships, n)
 
 
 # Stays and crowding ------------------------------------------------------------------------

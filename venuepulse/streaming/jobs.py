@@ -10,10 +10,10 @@ log and are exactly-once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,10 +25,6 @@ from venuepulse.sources.messages import PARSED_COLUMNS, parse_checkin_messages,
 from venuepulse.sources.sinks import read_batch_partitions, write_batch_partition
 from venuepulse.streaming.sources import start
 
-# How late, in event time, a check-in may arrive and still count. Messages in
-# the feed arrive up to about three hours after they were created.
-DEFAULT_LATENESS = "4 hours"
-
 
 def static_dimension(df: DataFrame) -> DataFrame:
     """Read a static table once for the joins of every micro-batch.
@@ -105,6 +101,80 @@ def checkin_ingest_stream(messages: DataFrame, checkins_target: str, quarantine_
     return start(messages.writeStream.foreachBatch(store), checkpoint, every, available_now)
 
 
+# Event-time windows, counted per micro-batch and summed when read ---------------
+
+def _window_counts(messages: DataFrame, count: Callable[[DataFrame], DataFrame], target: str, checkpoint: str,
+                   size: str, every: str, available_now: bool) -> StreamingQuery:
+    """Store ``count(check-ins with window_start)`` of each micro-batch under its batch id.
+
+    Counts add up, so no state or watermark is needed: a check-in counts in its own
+    window however late it arrives, and one dated in the future touches no other window.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        dated = parse_checkin_messages(batch).where(F.col("created_at").isNotNull())
+        write_batch_partition(count(dated.withColumn("window_start", F.window("created_at", size).start)), target, batch_id)
+
+    return start(messages.writeStream.foreachBatch(store), checkpoint, every, available_now)
+
+
+def windowed_venue_visits_stream(messages: DataFrame, target: str, checkpoint: str, size: str = "1 minute",
+                                 every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
+    """Visits per venue in tumbling event-time windows; read them with :func:`window_totals`."""
+    def count(checkins: DataFrame) -> DataFrame:
+        return checkins.groupBy("window_start", "venue_id").agg(F.count(F.lit(1)).alias("visits"))
+
+    return _window_counts(messages, count, target, checkpoint, size, every, available_now)
+
+
+def top_venues_by_group_stream(messages: DataFrame, members: DataFrame, venues: DataFrame, target: str,
+                               checkpoint: str, size: str = "10 minutes", radius_km: float = 50.0,
+                               every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
+    """Visits per (window, visitor group, venue); rank them with :func:`top_venues_by_group`."""
+    homes = static_dimension(members.select("user_id", "home_latitude", "home_longitude"))
+    spots = static_dimension(venues.select("venue_id", "latitude", "longitude"))
+
+    def count(checkins: DataFrame) -> DataFrame:
+        labelled = label_visitors(checkins, homes, spots, radius_km)
+        return labelled.groupBy("window_start", "visitor_group", "venue_id").agg(F.count(F.lit(1)).alias("visits"))
+
+    return _window_counts(messages, count, target, checkpoint, size, every, available_now)
+
+
+def friends_favourites_stream(messages: DataFrame, target: str, checkpoint: str, size: str = "10 minutes",
+                              every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
+    """Check-ins per (window, person, venue); :func:`friends_favourites` ranks them for the followers.
+
+    Followers are joined only when ranking, so a widely followed person's check-in is stored once.
+    """
+    def count(checkins: DataFrame) -> DataFrame:
+        return checkins.groupBy("window_start", F.col("user_id").alias("friend_id"), "venue_id").agg(
+            F.count(F.lit(1)).alias("checkins"))
+
+    return _window_counts(messages, count, target, checkpoint, size, every, available_now)
+
+
+def window_totals(stored: DataFrame, keys: Sequence[str] = ("window_start", "venue_id"), measure: str = "visits") -> DataFrame:
+    """Stored per-batch counts summed per key."""
+    return stored.groupBy(*keys).agg(F.sum(measure).cast("long").alias(measure))
+
+
+def top_venues_by_group(stored: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` venues per window and visitor group."""
+    totals = window_totals(stored, ["window_start", "visitor_group", "venue_id"])
+    return top_n(totals, ["window_start", "visitor_group"], [F.desc("visits"), F.asc("venue_id")], n).select(
+        "window_start", "visitor_group", "rank", "venue_id", "visits")
+
+
+def friends_favourites(stored: DataFrame, friendships: DataFrame, n: int = 10) -> DataFrame:
+    """Per window and user, top ``n`` venues by distinct followed people checked in there, then their check-ins."""
+    per_friend = window_totals(stored, ["window_start", "friend_id", "venue_id"], "checkins")
+    edges = friendships.select("friend_id", "user_id").distinct()
+    counts = per_friend.join(edges, "friend_id").groupBy("window_start", "user_id", "venue_id").agg(
+        F.count(F.lit(1)).alias("friends"), F.sum("checkins").cast("long").alias("checkins"))
+    return top_n(counts, ["window_start", "user_id"], [F.desc("friends"), F.desc("checkins"), F.asc("venue_id")], n).select(
+        "window_start", "user_id", "rank", "venue_id", "friends", "checkins")
+
+
 # Stateful aggregations written as update logs ---------------------------------
 
 def _update_log(aggregated: DataFrame, target: str, checkpoint: str, every: str | None,
@@ -116,19 +186,6 @@ def _update_log(aggregated: DataFrame, target: str, checkpoint: str, every: str
     return start(writer, checkpoint, every, available_now)
 
 
-def windowed_venue_visits_stream(messages: DataFrame, target: str, checkpoint: str, size: str = "1 minute",
-                                 lateness: str = DEFAULT_LATENESS, every: str = "5 seconds",
-                                 available_now: bool = False) -> StreamingQuery:
-    """Visits per venue in tumbling event-time windows, stored as an update log."""
-    counts = (
-        parse_checkin_messages(messages).where(F.col("created_at").isNotNull())
-        .withWatermark("created_at", lateness)
-        .groupBy(F.window("created_at", size).start.alias("window_start"), "venue_id")
-        .agg(F.count(F.lit(1)).alias("visits"))
-    )
-    return _update_log(counts, target, checkpoint, every, available_now)
-
-
 def running_venue_visits_stream(messages: DataFrame, venues: DataFrame, target: str, checkpoint: str,
                                 every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Running visit totals per known venue, emitted with coordinates as they change.
@@ -147,52 +204,6 @@ def running_venue_visits_stream(messages: DataFrame, venues: DataFrame, target:
     return start(writer, checkpoint, every, available_now)
 
 
-def top_venues_by_group_stream(messages: DataFrame, members: DataFrame, venues: DataFrame, target: str,
-                               checkpoint: str, size: str = "10 minutes", radius_km: float = 50.0,
-                               lateness: str = DEFAULT_LATENESS, every: str = "5 seconds",
-                               available_now: bool = False) -> StreamingQuery:
-    """Visits per (window, visitor group, venue), stored as an update log for ranking."""
-    checkins = parse_checkin_messages(messages).where(F.col("created_at").isNotNull())
-    labelled = label_visitors(checkins, static_dimension(members.select("user_id", "home_latitude", "home_longitude")),
-                              static_dimension(venues.select("venue_id", "latitude", "longitude")),
-                              radius_km)
-    counts = (
-        labelled.withWatermark("created_at", lateness)
-        .groupBy(F.window("created_at", size).start.alias("window_start"), "visitor_group", "venue_id")
-        .agg(F.count(F.lit(1)).alias("visits"))
-    )
-    return _update_log(counts, target, checkpoint, every, available_now)
-
-
-def friends_favourites_stream(messages: DataFrame, friendships: DataFrame, target: str, checkpoint: str,
-                              size: str = "10 minutes", lateness: str = DEFAULT_LATENESS,
-                              every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    """Per (window, user, venue): distinct followed people checked in there, and their check-ins.
-
-    Each check-in is joined to the distinct edges of the people following its
-    author; the state per group keeps the set of friend ids seen.
-    """
-    edges = static_dimension(friendships.select("friend_id", "user_id").distinct())
-    checkins = (
-        parse_checkin_messages(messages).where(F.col("created_at").isNotNull())
-        .select(F.col("user_id").alias("friend_id"), "venue_id", "created_at")
-    )
-    counts = (
-        checkins.withWatermark("created_at", lateness).join(edges, "friend_id")
-        .groupBy(F.window("created_at", size).start.alias("window_start"), "user_id", "venue_id")
-        .agg(F.collect_set("friend_id").alias("friend_ids"), F.count(F.lit(1)).alias("checkins"))
-        .select("window_start", "user_id", "venue_id", F.size("friend_ids").cast("long").alias("friends"),
-                "checkins")
-    )
-    return _update_log(counts, target, checkpoint, every, available_now)
-
-
-def rank_windows(log: DataFrame, keys: Sequence[str], partition_by: Sequence[str], order_by: Sequence[Column],
-                 n: int = 10) -> DataFrame:
-    """Rank the final rows of an update log within each window (and group)."""
-    return top_n(latest_per_key(log, keys), partition_by, order_by, n)
-
-
 def checkin_message_dedup_stream(messages: DataFrame, target: str, checkpoint: str, every: str = "5 seconds",
                                  available_now: bool = False) -> StreamingQuery:
     """Keep the first message of each check-in id by (received_at, partition, offset).

@@ -25,7 +25,6 @@ from venuepulse.functions.time import interval_micros
 from venuepulse.operators.stays import user_stays
 from venuepulse.sources.messages import parse_checkin_messages
 from venuepulse.sources.sinks import read_batch_partitions, write_batch_partition
-from venuepulse.streaming.jobs import DEFAULT_LATENESS
 from venuepulse.streaming.sources import start
 
 STAY_COLUMNS = ["checkin_id", "user_id", "venue_id", "stay_start", "stay_end"]
@@ -43,7 +42,7 @@ def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataF
 
 
 def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_stay: str = "2 hours",
-                      lateness: str = DEFAULT_LATENESS, every: str = "5 seconds",
+                      lateness: str = "4 hours", every: str = "5 seconds",
                       available_now: bool = False) -> StreamingQuery:
     """Append each final stay of the message stream to ``target`` under its batch id."""
     spark = messages.sparkSession
