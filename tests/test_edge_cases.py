@@ -78,11 +78,9 @@ def test_conforming_venues_twice_changes_nothing(spark):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
-def test_live_stays_from_out_of_order_batches_drop_only_too_late_rows(spark, scratch_dir):
+def test_late_and_future_checkins_correct_live_stays(spark, scratch_dir):
     from datetime import timedelta
 
-    from pyspark.sql import functions as F
-
     from venuepulse.operators.stays import user_stays
     from venuepulse.sources.messages import parse_checkin_messages
     from venuepulse.streaming import stays as live
@@ -93,12 +91,12 @@ def test_live_stays_from_out_of_order_batches_drop_only_too_late_rows(spark, scr
     def at(minutes):
         return (base + timedelta(minutes=minutes)).strftime("%Y-%m-%d %H:%M:%S")
 
-    # Made-up deliveries of (checkin_id, user, venue, minute): batch two brings an earlier
-    # check-in of user 1 within the lateness; batch three brings one far too late.
+    # Made-up deliveries of (checkin_id, user, venue, minute): batch two holds one dated next year and
+    # batch three some ten hours late: between two stored ones, at the time of a stored one, and across midnight.
     deliveries = [
-        [(1, 1, 10, 0), (2, 1, 11, 30), (3, 2, 10, 5)],
-        [(4, 1, 12, 20), (5, 2, 11, 400)],
-        [(6, 1, 13, 10), (7, 2, 12, 900)],
+        [(1, 1, 10, 600), (2, 1, 11, 630), (3, 2, 10, 605), (8, 3, 10, 1430)],
+        [(4, 1, 12, 1230), (5, 2, 11, 525_600)],
+        [(6, 1, 13, 610), (7, 2, 12, 605), (9, 3, 11, 1445), (10, 1, 14, 0)],
     ]
     offset = 0
     for i, batch in enumerate(deliveries):
@@ -111,16 +109,12 @@ def test_live_stays_from_out_of_order_batches_drop_only_too_late_rows(spark, scr
                               ).coalesce(1).write.parquet(f"{scratch_dir}/inbox/part-{i}")
     target, checkpoint = f"{scratch_dir}/stays", f"{scratch_dir}/checkpoint"
     stream = message_stream(spark, f"{scratch_dir}/inbox/*", max_files_per_trigger=1)
-    query = live.user_stays_stream(stream, target, checkpoint, lateness="1 hour", available_now=True)
+    query = live.user_stays_stream(stream, target, checkpoint, available_now=True)
     query.awaitTermination()
-    settled = {r["checkin_id"]: r for r in live.settled_stays(spark, target, checkpoint).collect()}
-    # Check-in 6 (minute 10) arrives after the watermark passed minute 400 - 60, so it is dropped;
-    # the others equal the batch stays of the check-ins that count.
-    kept = parse_checkin_messages(spark.read.parquet(f"{scratch_dir}/inbox/*")).where(F.col("checkin_id") != 6)
-    expect = {r["checkin_id"]: r for r in user_stays(kept).collect()}
-    assert set(settled) == set(expect) == {1, 2, 3, 4, 5, 7}
-    for cid, row in expect.items():
-        assert (settled[cid]["stay_start"], settled[cid]["stay_end"]) == (row["stay_start"], row["stay_end"])
+    columns = ["checkin_id", "user_id", "venue_id", "stay_start", "stay_end"]
+    expect = user_stays(parse_checkin_messages(spark.read.parquet(f"{scratch_dir}/inbox/*"))).select(columns)
+    got = sorted(map(tuple, live.current_stays(spark, target).select(columns).collect()))
+    assert got == sorted(map(tuple, expect.collect())) and len(got) == 9
 
 
 def test_windowed_counts_keep_late_and_future_rows(spark, scratch_dir):

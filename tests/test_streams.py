@@ -100,11 +100,9 @@ def test_first_message_state_survives_restart(spark, scratch_dir):
 
 def test_live_stays_equal_batch_stays(spark, scratch_dir):
     target = f"{scratch_dir}/stays"
-    base, queries = _run_twice(spark, scratch_dir, lambda s, c: live_stays.user_stays_stream(
+    base, _ = _run_twice(spark, scratch_dir, lambda s, c: live_stays.user_stays_stream(
         s, target, c, available_now=True))
-    checkpoint = f"{scratch_dir}/checkpoint"
-    assert live_stays.emitted_stays(spark, target).count() > 0
-    final = live_stays.settled_stays(spark, target, checkpoint)
+    final = live_stays.current_stays(spark, target)
     assert_same_rows(final, ORACLES["user_stays_stream"], base)
 
 

@@ -160,11 +160,11 @@ def _stream_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _Run(spark, "live-stays")
     target = run.out("stays")
     _finish(live_stays.user_stays_stream(_stream(spark, base_dir), target, run.checkpoint, available_now=True))
-    return live_stays.settled_stays(spark, target, run.checkpoint)
+    return live_stays.current_stays(spark, target)
 
 
 def user_stays_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stays of the stream check-ins, emitted live and settled at the end of the input."""
+    """Stays of the stream check-ins, corrected by late check-ins."""
     return _stream_stays(spark, base_dir)
 
 

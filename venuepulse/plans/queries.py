@@ -71,15 +71,17 @@ def parse_friend_average_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_friend_rating_map_query(spark: SparkSession, base_dir: str, user_id: int | None = None) -> DataFrame:
-    """One user's map rows; by default the user with the most located friend ratings."""
-    located = _located(spark, base_dir)
+    """One user's map rows; by default the user with the most located friend ratings.
+
+    Only that user's edges enter the friend join.
+    """
+    t = Tables(spark, base_dir)
     if user_id is None:
-        busiest = (located.groupBy("user_id").count()
+        busiest = (friend_ratings_located(spark, base_dir).groupBy("user_id").count()
                    .orderBy(F.desc("count"), F.asc("user_id")).limit(1).collect())
-        if not busiest:
-            return jobs.user_friend_rating_map(located, -1)
-        user_id = busiest[0]["user_id"]
-    return jobs.user_friend_rating_map(located, user_id)
+        user_id = busiest[0]["user_id"] if busiest else -1
+    averages = social.friend_averages(social.for_user(t.friendships, user_id), t.ratings)
+    return jobs.user_friend_rating_map(social.locate_ratings(averages, t.venues), user_id)
 
 
 def friend_activity(spark: SparkSession, base_dir: str) -> DataFrame:

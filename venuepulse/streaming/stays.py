@@ -1,23 +1,16 @@
-"""Live stays from out-of-order check-ins, with the pending state kept in a table.
-
-A check-in's stay can only be ended early by a check-in less than
-``max_stay`` later. Once the watermark (the latest event time seen, minus the
-allowed lateness) passes ``created_at + max_stay``, every check-in that could
-follow it has arrived, so its stay is final and is appended.
-
-Each micro-batch runs as plain DataFrame work in ``foreachBatch``: it unions
-the new check-ins with the previous batch's pending ones, computes stays with
-the chunked per-user window of :func:`venuepulse.operators.stays.user_stays`,
-appends the final ones under its batch id and stores the still-pending
-check-ins, with the watermark, as the state of its batch id in the checkpoint
-folder. A batch replayed after a failure reads the same previous state and
-overwrites its own rows; a restart continues from the last stored state.
+"""Live stays that late and out-of-order check-ins correct.
+
+Event time is cut into slots as long as ``max_stay``, so a check-in can only change stays
+of its user in its own slot and the one before. Each micro-batch stores its check-ins by
+slot, reads back the slots around them, and appends the stays of every (user, slot) it
+touched under its batch id. Readers take each (user, slot) from the newest batch that has
+it (:func:`current_stays`), so the result equals the stays of all check-ins so far,
+however late one arrives. A batch replayed after a failure overwrites its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,82 +21,48 @@ from venuepulse.sources.sinks import read_batch_partitions, write_batch_partitio
 from venuepulse.streaming.sources import start
 
 STAY_COLUMNS = ["checkin_id", "user_id", "venue_id", "stay_start", "stay_end"]
-_STATE_SCHEMA = "user_id bigint, checkin_id bigint, venue_id bigint, created_at timestamp, max_seen timestamp"
-
-
-def _previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    """The pending check-ins and marker stored by the previous micro-batch."""
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.schema(_STATE_SCHEMA).parquet(f"{state_dir}/batch_id={batch_id - 1}")
-    except AnalysisException as exc:
-        raise RuntimeError(f"state of micro-batch {batch_id - 1} is missing under {state_dir}") from exc
+_CHECKINS = "user_id bigint, checkin_id bigint, venue_id bigint, created_at timestamp"
 
 
 def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_stay: str = "2 hours",
-                      lateness: str = "4 hours", every: str = "5 seconds",
-                      available_now: bool = False) -> StreamingQuery:
-    """Append each final stay of the message stream to ``target`` under its batch id."""
+                      every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
+    """Store the stays that each micro-batch adds or changes in ``target``; read them with :func:`current_stays`."""
     spark = messages.sparkSession
-    state_dir = f"{checkpoint}/pending_checkins"
-    max_us, late_us = interval_micros(max_stay), interval_micros(lateness)
+    archive = f"{checkpoint}/checkins"
+    slot_us = interval_micros(max_stay)
+
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(slot_us)).cast("long")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = (parse_checkin_messages(batch).where(F.col("created_at").isNotNull())
-               .select("user_id", "checkin_id", "venue_id", "created_at")).cache()
+               .select("user_id", "checkin_id", "venue_id", "created_at", slot("created_at").alias("slot"))).cache()
         try:
-            previous = _previous_state(spark, state_dir, batch_id)
-            seen_before = None
-            pending = None
-            if previous is not None:
-                marker = previous.where(F.col("user_id").isNull()).agg(F.max("max_seen")).collect()[0][0]
-                seen_before = marker
-                pending = previous.where(F.col("user_id").isNotNull()).drop("max_seen")
-            newest = new.agg(F.max("created_at")).collect()[0][0]
-            seen = max([t for t in (seen_before, newest) if t is not None], default=None)
-            if seen_before is not None:
-                # Check-ins older than the previous watermark are too late to count.
-                old_mark = F.timestamp_micros(F.unix_micros(F.lit(seen_before)) - F.lit(late_us))
-                new = new.where(F.col("created_at") >= old_mark)
-            rows = new if pending is None else pending.unionByName(new)
-            mark = None if seen is None else F.timestamp_micros(F.unix_micros(F.lit(seen)) - F.lit(late_us))
-            is_final = F.lit(False) if mark is None else (
-                F.unix_micros("created_at") + F.lit(max_us) <= F.unix_micros(mark))
-            final_stays = user_stays(rows, max_stay).where(
-                F.unix_micros("stay_start") + F.lit(max_us) <= (
-                    F.unix_micros(mark) if mark is not None else F.lit(-1)))
-            write_batch_partition(final_stays.select(*STAY_COLUMNS), target, batch_id)
-            still_pending = rows.where(~is_final).withColumn("max_seen", F.lit(None).cast("timestamp"))
-            marker_row = spark.createDataFrame([(None, None, None, None, seen)], _STATE_SCHEMA)
-            write_batch_partition(still_pending.unionByName(marker_row), state_dir, batch_id)
+            around = sorted({row["slot"] + step for row in new.select("slot").distinct().collect() for step in (-1, 0, 1)})
+            if not around:
+                return
+            (new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "slot")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("slot", "batch_id").parquet(archive))
+            touched = new.select("user_id", F.explode(F.array(F.col("slot") - 1, F.col("slot"))).alias("slot")).distinct()
+            # Only the folders of these slots are listed and read.
+            stored = (spark.read.schema(f"{_CHECKINS}, slot bigint, batch_id bigint").option("basePath", archive)
+                      .parquet(f"{archive}/slot={{{','.join(map(str, around))}}}"))
+            theirs = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
+            stays = user_stays(theirs, max_stay).withColumn("slot", slot("stay_start")).join(
+                touched, ["user_id", "slot"], "left_semi")
+            write_batch_partition(stays.select(*STAY_COLUMNS, "slot"), target, batch_id)
         finally:
             new.unpersist()
 
     return start(messages.writeStream.foreachBatch(process), checkpoint, every, available_now)
 
 
-def emitted_stays(spark: SparkSession, target: str) -> DataFrame:
-    """Stays appended so far."""
+def current_stays(spark: SparkSession, target: str) -> DataFrame:
+    """The stays of all check-ins received so far."""
     stored = read_batch_partitions(spark, target)
     if stored is None:
         return spark.createDataFrame([], "checkin_id bigint, user_id bigint, venue_id bigint, "
                                          "stay_start timestamp, stay_end timestamp")
-    return stored.select(*STAY_COLUMNS)
-
-
-def settled_stays(spark: SparkSession, target: str, checkpoint: str, max_stay: str = "2 hours") -> DataFrame:
-    """Emitted stays plus the stays of the check-ins still pending when a finite input ended.
-
-    At the end of the input no later check-in can arrive, so every pending
-    check-in's stay is final too.
-    """
-    state = read_batch_partitions(spark, f"{checkpoint}/pending_checkins")
-    emitted = emitted_stays(spark, target)
-    if state is None:
-        return emitted
-    last = max(int(f.split("batch_id=")[1].split("/")[0]) for f in state.inputFiles())
-    pending = state.where((F.col("batch_id") == last) & F.col("user_id").isNotNull()).select(
-        "checkin_id", "user_id", "venue_id", "created_at")
-    tail = user_stays(pending, max_stay)
-    return emitted.unionByName(tail.select(*STAY_COLUMNS))
+    newest = F.rank().over(Window.partitionBy("user_id", "slot").orderBy(F.desc("batch_id")))
+    return stored.withColumn("_age", newest).where("_age = 1").select(*STAY_COLUMNS)
