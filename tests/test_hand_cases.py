@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from venuepulse.operators import rankings, social, stays, traffic
 
@@ -50,6 +51,26 @@ def test_friend_averages_weight_repeats(graph):
     assert _rows(located, "user_id", "venue_id") == [(1, 10), (1, 20), (2, 10), (2, 30), (11, 10), (11, 20)]
 
 
+def test_a_widely_followed_friend_is_split_over_tasks(spark):
+    # Made-up graph: 2,000 users follow friend 1, one of them twice; few follow friend 2.
+    edges = spark.range(2000).selectExpr("1L AS friend_id", "id AS user_id").union(
+        spark.createDataFrame([(1, 7), (2, 7), (2, 8), (3, 9)], "friend_id long, user_id long"))
+    rows = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (4, 10)], "friend_id long, venue_id long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        shared = social.share_with_followers(edges, rows, followers_per_chunk=100)
+        tasks = {r[0] for r in shared.where("friend_id = 1").select(F.spark_partition_id()).distinct().collect()}
+        assert len(tasks) > 4
+        columns = ["friend_id", "user_id", "venue_id"]
+        assert _rows(shared, *columns) == _rows(edges.join(rows, "friend_id"), *columns)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_verdicts_and_recommendations(graph):
     friendships, ratings, _ = graph
     averages = social.friend_averages(friendships, ratings)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.functions import category_key
-from venuepulse.operators.social import friend_averages
+from venuepulse.operators.social import friend_averages, share_with_followers
 from venuepulse.operators.traffic import visit_counts
 
 
@@ -42,12 +42,12 @@ def friends_top_venues_by_category(checkins: DataFrame, friendships: DataFrame,
     """
     keyed = venues.select("venue_id", category_key("category").alias("category_key"))
     per_visitor = (
-        checkins.join(keyed.select("venue_id"), "venue_id", "left_semi")
-        .groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(F.count(F.lit(1)).alias("n"))
+        checkins.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(keyed.select("venue_id"), "venue_id", "left_semi")
     )
     edges = friendships.select("friend_id", "user_id").distinct()
     friend_visits = (
-        edges.join(per_visitor, "friend_id")
+        share_with_followers(edges, per_visitor)
         .groupBy("user_id", "venue_id").agg(F.sum("n").cast("long").alias("friend_visits"))
         .join(keyed, "venue_id")
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from venuepulse.functions import category_key
 from venuepulse.session import checkpoint_root
 
+FOLLOWERS_PER_CHUNK = 10_000
+
 
 def users_matching(df: DataFrame, fragment: str, column: str = "user_id") -> DataFrame:
     """Rows whose id, written in plain decimal, contains ``fragment`` anywhere."""
@@ -34,11 +36,25 @@ def friend_rating_rows(friendships: DataFrame, ratings: DataFrame) -> DataFrame:
     edges and repeated ratings multiply rows; friends who rated nothing give none.
     """
     rated = ratings.select(F.col("user_id").alias("friend_id"), "venue_id", "rating")
-    return (
-        friendships.select("friend_id", "user_id")
-        .join(rated, "friend_id")
-        .select("friend_id", "user_id", "venue_id", "rating")
-    )
+    return share_with_followers(friendships.select("friend_id", "user_id"), rated).select(
+        "friend_id", "user_id", "venue_id", "rating")
+
+
+def share_with_followers(edges: DataFrame, per_friend: DataFrame,
+                         followers_per_chunk: int = FOLLOWERS_PER_CHUNK) -> DataFrame:
+    """Every row of ``per_friend`` once for each edge of its friend (an inner join on friend_id).
+
+    A widely followed friend is split: their edges are dealt over chunks by a hash
+    of the follower, and their rows are repeated once per chunk, so many tasks
+    share the rows that this friend fans out to.
+    """
+    chunks = edges.groupBy("friend_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(followers_per_chunk)).alias("chunks")).where("chunks > 1")
+    count = F.coalesce("chunks", F.lit(1).cast("long"))
+    dealt = edges.join(chunks, "friend_id", "left").withColumn("chunk", F.pmod(F.xxhash64("user_id"), count))
+    repeated = per_friend.join(chunks, "friend_id", "left").withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return dealt.drop("chunks").join(repeated.drop("chunks"), ["friend_id", "chunk"]).drop("chunk")
 
 
 def edge_multiplicity(friendships: DataFrame) -> DataFrame:
@@ -54,13 +70,24 @@ def friend_averages(friendships: DataFrame, ratings: DataFrame, fragment: str |
     gets a null mean. ``fragment`` keeps only users whose id contains it.
     """
     edges = friendships if fragment is None else users_matching(friendships, fragment)
+    return mean_ratings(friend_sums(edges, ratings))
+
+
+def friend_sums(friendships: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per (user_id, venue_id): sum ``s`` and number ``n`` of the non-null friend ratings.
+
+    Sums of separate sets of ratings add up to the sums of all of them.
+    """
     per_rater = ratings.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(
         F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
-    joined = edge_multiplicity(edges).join(per_rater, "friend_id")
-    totals = joined.groupBy("user_id", "venue_id").agg(
+    return share_with_followers(edge_multiplicity(friendships), per_rater).groupBy("user_id", "venue_id").agg(
         F.sum(F.col("edges") * F.col("rating_sum")).alias("s"),
         F.sum(F.col("edges") * F.col("rating_count")).alias("n"))
-    return totals.select(
+
+
+def mean_ratings(sums: DataFrame) -> DataFrame:
+    """Friend averages from :func:`friend_sums`; null where no rating is known."""
+    return sums.select(
         "user_id", "venue_id",
         F.when(F.col("n") > 0, F.col("s") / F.col("n")).cast("double").alias("rating"))
 
@@ -97,7 +124,7 @@ def user_category_counts(friendships: DataFrame, ratings: DataFrame, venues: Dat
         .groupBy("friend_id", "category_key").agg(F.count(F.lit(1)).alias("n"))
     )
     return (
-        edge_multiplicity(friendships).join(per_rater, "friend_id")
+        share_with_followers(edge_multiplicity(friendships), per_rater)
         .groupBy("user_id", "category_key")
         .agg(F.sum(F.col("edges") * F.col("n")).alias("rows"))
     )

@@ -21,7 +21,7 @@ from venuepulse.streaming.jobs import latest_per_key
 
 
 def _last_batch(stored: DataFrame) -> int:
-    return max(int(f.split("batch_id=")[1].split("/")[0]) for f in stored.inputFiles())
+    return stored.agg(F.max("batch_id")).collect()[0][0]
 
 
 def _snapshot(spark: SparkSession, snapshot_dir: str) -> tuple[DataFrame | None, int]:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuepulse.operators import sketches
 from venuepulse.operators.rankings import top_n
+from venuepulse.operators.social import share_with_followers
 from venuepulse.operators.traffic import total_visits
 from venuepulse.operators.visitors import label_visitors
 from venuepulse.sources.messages import PARSED_COLUMNS, parse_checkin_messages, tag_messages
@@ -169,7 +170,7 @@ def friends_favourites(stored: DataFrame, friendships: DataFrame, n: int = 10) -
     """Per window and user, top ``n`` venues by distinct followed people checked in there, then their check-ins."""
     per_friend = window_totals(stored, ["window_start", "friend_id", "venue_id"], "checkins")
     edges = friendships.select("friend_id", "user_id").distinct()
-    counts = per_friend.join(edges, "friend_id").groupBy("window_start", "user_id", "venue_id").agg(
+    counts = share_with_followers(edges, per_friend).groupBy("window_start", "user_id", "venue_id").agg(
         F.count(F.lit(1)).alias("friends"), F.sum("checkins").cast("long").alias("checkins"))
     return top_n(counts, ["window_start", "user_id"], [F.desc("friends"), F.desc("checkins"), F.asc("venue_id")], n).select(
         "window_start", "user_id", "rank", "venue_id", "friends", "checkins")
@@ -297,7 +298,7 @@ def read_heavy_hitters(spark: SparkSession, target: str, k: int = 2000, share: f
     stored = read_batch_partitions(spark, target)
     if stored is None:
         return spark.createDataFrame([], "venue_id bigint, visits_estimate bigint")
-    last = max(int(f.split("batch_id=")[1].split("/")[0]) for f in stored.inputFiles())
+    last = stored.agg(F.max("batch_id")).collect()[0][0]
     summary = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{target}/batch_id={last}")
     total = summary.where(F.col("key").isNull()).agg(F.max("total")).collect()[0][0] or 0
     items = summary.where(F.col("key").isNotNull()).select("key", "count")
