@@ -23,3 +23,20 @@ def test_friend_ratings_command_runs_from_paths(spark, scratch_dir):
     served = read_latest(spark, f"{scratch_dir}/friend/friend_averages").select("user_id", "venue_id", "rating")
     expect = queries.friend_ratings_batch_job(spark, base)
     assert served.exceptAll(expect).count() == 0 and expect.exceptAll(served).count() == 0
+
+
+def test_friend_ratings_command_reads_text_and_serves_the_result(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    for name, columns in (("friendships", ["friend_id", "user_id"]), ("ratings", ["user_id", "venue_id", "rating"])):
+        spark.read.parquet(f"{base}/{name}.parquet").select(columns).write.option("sep", "|").csv(f"{scratch_dir}/{name}")
+    main(["friend-ratings", "--friendships", f"{scratch_dir}/friendships", "--ratings", f"{scratch_dir}/ratings", "--sep", "|",
+          "--out", f"{scratch_dir}/friend", "--serve-format", "json", "--serve-option", f"path={scratch_dir}/served"])
+    served = spark.read.schema("user_id long, venue_id long, rating double").json(f"{scratch_dir}/served")
+    expect = queries.friend_ratings_batch_job(spark, base)
+    assert served.exceptAll(expect).count() == 0 and expect.exceptAll(served).count() == 0
+
+
+def test_replay_command_publishes_every_checkin(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    main(["replay", "--checkins", f"{base}/checkins.parquet", "--to", f"{scratch_dir}/messages"])
+    assert spark.read.text(f"{scratch_dir}/messages").count() == spark.read.parquet(f"{base}/checkins.parquet").count()

@@ -8,7 +8,8 @@ import io
 import pytest
 
 from tests.conftest import data_dir
-from venuepulse.plans import queries
+from venuepulse.plans import jobs, queries
+from venuepulse.plans.tables import Tables
 
 # Queries that only build a plan (no job runs while the DataFrame is built).
 PURE = [
@@ -76,7 +77,17 @@ def test_fragment_filter_runs_on_the_edges_before_the_join(spark):
     joins = _node_ids(text, ("HashJoin", "SortMergeJoin"))
     assert filters and joins
     # Formatted plans number nodes from the leaves up: a filter below the join has a smaller id.
-    assert max(filters) < min(joins)
+    assert min(filters) < min(joins)
+    # Every scan of the edges has the filter as its next step.
+    scans = _node_ids(text, ("Scan parquet",), "friendships.parquet")
+    assert [scan + 1 for scan in scans] == filters
+
+
+def test_a_delivery_enters_the_friend_join_once(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    old = spark.createDataFrame([(1, 2, 3.0, 1, 1)], "user_id long, venue_id long, s double, n long, changed_in int")
+    text = plan_text(jobs.merged_sums(old, t.friendships, t.ratings, 2))
+    assert len(_node_ids(text, ("Scan parquet",), "ratings.parquet")) == 1
 
 
 def test_stays_scan_once_without_a_join(spark):

@@ -154,9 +154,11 @@ def test_incremental_averages_rerun_and_match_full(spark, scratch_dir):
     base = data_dir("sf0.001")
     t = Tables(spark, base)
     store = jobs.IncrementalAverages.under(scratch_dir)
-    jobs.update_friend_averages(spark, t.friendships, t.ratings, store, until="2025-01-01 00:00:00")
-    once = jobs.update_friend_averages(spark, t.friendships, t.ratings, store)
-    twice = jobs.update_friend_averages(spark, t.friendships, t.ratings, store)
+    # The second delivery also holds ratings given long before the first one's newest.
+    first, second = (t.ratings.where(F.abs(F.xxhash64("user_id", "venue_id")) % 2 == part) for part in (0, 1))
+    jobs.update_friend_averages(spark, t.friendships, first, store, delivery=1)
+    once = jobs.update_friend_averages(spark, t.friendships, second, store, delivery=2)
+    twice = jobs.update_friend_averages(spark, t.friendships, second, store, delivery=2)
     full = social.friend_averages(t.friendships, t.ratings)
 
     def rows(df):
@@ -221,10 +223,11 @@ def test_incremental_run_that_died_before_publishing_is_completed(spark, scratch
     base = data_dir("sf0.001")
     t = Tables(spark, base)
     store = jobs.IncrementalAverages.under(scratch_dir)
-    jobs.update_friend_averages(spark, t.friendships, t.ratings, store, until="2025-01-01 00:00:00")
+    early, late = t.ratings.where("rated_at < '2025-01-01'"), t.ratings.where("rated_at >= '2025-01-01'")
+    jobs.update_friend_averages(spark, t.friendships, early, store, delivery=1)
     # The second run commits its sums and stops before updating the serving table.
-    assert jobs.fold_new_ratings(spark, t.friendships, t.ratings, store)
-    resumed = jobs.update_friend_averages(spark, t.friendships, t.ratings, store)
+    assert jobs.fold_ratings(spark, t.friendships, late, store, delivery=2)
+    resumed = jobs.update_friend_averages(spark, t.friendships, late, store, delivery=2)
     full = social.friend_averages(t.friendships, t.ratings)
 
     def rows(df):

@@ -14,13 +14,28 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from venuepulse import schemas
 from venuepulse.plans import jobs, live, queries
 from venuepulse.session import build_session
+from venuepulse.sources.sinks import publish_checkins
 from venuepulse.streaming import jobs as stream_jobs
 from venuepulse.streaming.sources import message_stream
 
 
+def _serving_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--serve-format", default=None, help="also append the result to a store of this data source format")
+    parser.add_argument("--serve-option", action="append", default=[], metavar="NAME=VALUE", help="option of that store; repeatable")
+
+
+def _serve(result: DataFrame, args: argparse.Namespace) -> None:
+    """Append a job's result to the serving store named on the command line, if any."""
+    if args.serve_format:
+        options = dict(option.split("=", 1) for option in args.serve_option)
+        result.write.format(args.serve_format).options(**options).mode("append").save()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="venuepulse", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master; taken from spark-submit when omitted")
@@ -33,10 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     friend.add_argument("--out", required=True)
     friend.add_argument("--fragment", default=None, help="keep users whose id contains these digits")
 
+    friend.add_argument("--sep", default=None, help="the inputs are text with this separator, not Parquet")
+    _serving_options(friend)
+
     located = sub.add_parser("located-ratings", help="friend averages with venue coordinates")
     located.add_argument("--export", required=True, help="folder of the comma export of friend averages")
     located.add_argument("--venues", required=True)
     located.add_argument("--out", required=True)
+    located.add_argument("--sep", default=None, help="the venues are text with this separator, not Parquet")
+    _serving_options(located)
 
     visits = sub.add_parser("visits-stream", help="per-batch visit counts from the message feed")
     visits.add_argument("--messages", required=True, help="folder of message files, or a Kafka topic")
@@ -47,6 +67,11 @@ def _parser() -> argparse.ArgumentParser:
     visits.add_argument("--every", default="5 seconds")
     visits.add_argument("--unlocated", action="store_true", help="keep venues missing from the venue table")
 
+    replay = sub.add_parser("replay", help="publish a table of check-ins as messages, one text line each")
+    replay.add_argument("--checkins", required=True)
+    replay.add_argument("--to", required=True, help="new folder of text files, or a Kafka topic")
+    replay.add_argument("--kafka-servers", default=None, help="publish to the topic --to at these brokers")
+
     query = sub.add_parser("query", help="run one named query over a folder of tables and store it")
     query.add_argument("name")
     query.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -60,10 +85,16 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     spark.sparkContext.setLogLevel(args.log_level)
     if args.command == "friend-ratings":
-        jobs.friend_ratings_batch_job(spark, args.friendships, args.ratings,
-                                      jobs.FriendRatingOutputs.under(args.out), args.fragment)
+        out = jobs.FriendRatingOutputs.under(args.out)
+        _serve(jobs.friend_ratings_batch_job(spark, args.friendships, args.ratings, out, args.fragment, args.sep), args)
     elif args.command == "located-ratings":
-        jobs.located_friend_ratings_job(spark, args.export, args.venues, args.out)
+        _serve(jobs.located_friend_ratings_job(spark, args.export, args.venues, args.out, args.sep), args)
+    elif args.command == "replay":
+        checkins = spark.read.schema(schemas.CHECKINS).parquet(args.checkins)
+        if args.kafka_servers:
+            publish_checkins(checkins, args.to, "kafka", topic=args.to, **{"kafka.bootstrap.servers": args.kafka_servers})
+        else:
+            publish_checkins(checkins, args.to)
     elif args.command == "visits-stream":
         if args.kafka_servers:
             messages = message_stream(spark, fmt="kafka", subscribe=args.messages,

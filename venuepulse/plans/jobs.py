@@ -6,6 +6,7 @@ on the same input without changing what readers see.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,12 @@ from pyspark.sql import functions as F
 
 from venuepulse import schemas
 from venuepulse.operators import quality, social
-from venuepulse.sources.lines import parse_friend_average_lines
+from venuepulse.sources.lines import (
+    parse_friend_average_lines,
+    parse_friendship_lines,
+    parse_rating_lines,
+    parse_venue_lines,
+)
 from venuepulse.sources.sinks import export_csv, latest_version, read_latest, upsert, write_version
 from venuepulse.sources.tables import read_lines
 
@@ -32,16 +38,24 @@ class FriendRatingOutputs:
         return cls(f"{root}/friend_rating_rows", f"{root}/friend_averages", f"{root}/friend_averages_csv")
 
 
-def friend_ratings_batch_job(spark: SparkSession, friendships_path: str, ratings_path: str,
-                             out: FriendRatingOutputs, fragment: str | None = None) -> DataFrame:
+def _read_input(spark: SparkSession, path: str, schema, parse: Callable[[DataFrame, str], DataFrame],
+                sep: str | None) -> DataFrame:
+    """A Parquet table, or with ``sep`` a text export with that separator."""
+    return spark.read.schema(schema).parquet(path) if sep is None else parse(read_lines(spark, path), sep)
+
+
+def friend_ratings_batch_job(spark: SparkSession, friendships_path: str, ratings_path: str, out: FriendRatingOutputs,
+                             fragment: str | None = None, sep: str | None = None) -> DataFrame:
     """Job one: store every friend rating row and each user's friend averages.
 
+    Inputs are Parquet tables, or with ``sep`` text exports with that separator.
+
     Replaces the detail table, upserts averages into the serving table keyed
     by (user_id, venue_id) and exports them as headerless comma text. The
     averages come from pre-aggregated sums, not from the stored detail rows.
     """
-    friendships = spark.read.schema(schemas.FRIENDSHIPS).parquet(friendships_path)
-    ratings = spark.read.schema(schemas.RATINGS).parquet(ratings_path)
+    friendships = _read_input(spark, friendships_path, schemas.FRIENDSHIPS, parse_friendship_lines, sep)
+    ratings = _read_input(spark, ratings_path, schemas.RATINGS, parse_rating_lines, sep)
     edges = friendships if fragment is None else social.users_matching(friendships, fragment)
     write_version(social.friend_rating_rows(edges, ratings), out.detail)
     averages = social.friend_averages(friendships, ratings, fragment)
@@ -59,13 +73,15 @@ def read_friend_average_export(spark: SparkSession, export_dir: str) -> DataFram
     return parse_friend_average_lines(read_lines(spark, f"{export_dir}/version={version}"))
 
 
-def located_friend_ratings_job(spark: SparkSession, export_dir: str, venues_path: str, target: str) -> DataFrame:
+def located_friend_ratings_job(spark: SparkSession, export_dir: str, venues_path: str, target: str,
+                               sep: str | None = None) -> DataFrame:
     """Job two: friend averages from the comma export, with venue coordinates.
 
     Upserted into a serving table keyed by user_id, then venue_id, and sorted
-    by user so a lookup of one user reads few files.
+    by user so a lookup of one user reads few files. Venues are a Parquet table,
+    or with ``sep`` a text export with that separator.
     """
-    venues = spark.read.schema(schemas.VENUES).parquet(venues_path)
+    venues = _read_input(spark, venues_path, schemas.VENUES, parse_venue_lines, sep)
     located = social.locate_ratings(read_friend_average_export(spark, export_dir), venues)
     upsert(spark, located, target, ["user_id", "venue_id"])
     return read_latest(spark, target)
@@ -82,18 +98,17 @@ def user_friend_rating_map(located: DataFrame, user_id: int) -> DataFrame:
 
 # Incremental friend averages ----------------------------------------------------
 
-_SUMS_SCHEMA = "user_id bigint, venue_id bigint, s double, n bigint, changed_in int, until timestamp"
+_SUMS_SCHEMA = "user_id bigint, venue_id bigint, s double, n bigint, changed_in int"
 
 
 @dataclass
 class IncrementalAverages:
     """Stored state of incremental friend averages.
 
-    ``sums`` holds per-(user, venue) running sums and counts with the run that
-    last changed each row, plus one marker row (null ids) with the run number
-    and the rated_at bound already folded in, so a run commits its sums and
-    its bound together. ``published`` records the last run reflected in the
-    ``serving`` table.
+    ``sums`` holds per-(user, venue) running sums and counts with the delivery
+    that last changed each row, plus one marker row (null ``n``) with the newest
+    delivery folded in, so both are committed together. ``published`` records
+    the last delivery reflected in the ``serving`` table.
     """
 
     sums: str
@@ -103,96 +118,67 @@ class IncrementalAverages:
     @classmethod
     def under(cls, root: str) -> "IncrementalAverages":
         """The state tables in folders below ``root``."""
-        return cls(f"{root}/friend_rating_sums", f"{root}/published_run", f"{root}/friend_averages")
+        return cls(f"{root}/friend_rating_sums", f"{root}/published_delivery", f"{root}/friend_averages")
 
 
-def _sums_marker(spark: SparkSession, store: IncrementalAverages) -> tuple[DataFrame | None, int, object]:
-    sums = read_latest(spark, store.sums, schema=_SUMS_SCHEMA)
-    if sums is None:
-        return None, 0, None
-    marker = sums.where(F.col("user_id").isNull()).select("changed_in", "until").collect()[0]
-    return sums, marker["changed_in"], marker["until"]
+def _folded_sums(spark: SparkSession, store: IncrementalAverages) -> tuple[DataFrame | None, int]:
+    """The stored sums and the newest delivery in them (0 before the first)."""
+    stored = read_latest(spark, store.sums, schema=_SUMS_SCHEMA)
+    if stored is None:
+        return None, 0
+    return stored.where("n IS NOT NULL"), stored.where("n IS NULL").collect()[0]["changed_in"]
 
 
 def publish_changed_averages(spark: SparkSession, store: IncrementalAverages) -> None:
     """Bring the serving table up to the latest committed sums.
 
-    Upserts the averages of every pair changed after the last published run;
-    does nothing when the serving table is current, so it is safe to repeat.
+    Upserts the averages of every pair changed after the last published
+    delivery; does nothing when the serving table is current, so it is safe to repeat.
     """
-    sums, run, _ = _sums_marker(spark, store)
+    sums, newest = _folded_sums(spark, store)
     published = read_latest(spark, store.published)
-    done = published.collect()[0]["run"] if published is not None else 0
-    if sums is None or done >= run:
+    done = published.collect()[0]["delivery"] if published is not None else 0
+    if sums is None or done >= newest:
         return
-    changed = sums.where(F.col("user_id").isNotNull() & (F.col("changed_in") > done)).select(
-        "user_id", "venue_id", F.when(F.col("n") > 0, F.col("s") / F.col("n")).cast("double").alias("rating"))
+    changed = social.mean_ratings(sums.where(F.col("changed_in") > done))
     upsert(spark, changed, store.serving, ["user_id", "venue_id"])
-    write_version(spark.createDataFrame([(run,)], "run int"), store.published)
-
-
-def fold_new_ratings(spark: SparkSession, friendships: DataFrame, ratings: DataFrame,
-                     store: IncrementalAverages, until: str | None = None) -> bool:
-    """Add the friend sums of ratings newer than the stored bound (and before ``until``).
-
-    Commits one new sums version holding the merged sums and the new bound;
-    returns False when there was nothing new to fold.
-    """
-    old, run, bound = _sums_marker(spark, store)
-    new = ratings
-    if bound is not None:
-        new = new.where(F.col("rated_at") >= F.lit(bound))
-    if until is not None:
-        new = new.where(F.col("rated_at") < F.to_timestamp(F.lit(until + "Z"), "yyyy-MM-dd HH:mm:ssX"))
-    new = new.cache()
-    try:
-        high = new.agg(F.max("rated_at")).collect()[0][0]
-        if high is None:
-            return False
-        per_rater = new.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(
-            F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"))
-        delta = (
-            social.edge_multiplicity(friendships).join(per_rater, "friend_id")
-            .groupBy("user_id", "venue_id").agg(
-                F.sum(F.col("edges") * F.col("rating_sum")).alias("s"),
-                F.sum(F.col("edges") * F.col("rating_count")).alias("n"))
-        )
-        this_run = run + 1
-        if old is not None:
-            rows = old.where(F.col("user_id").isNotNull()).select("user_id", "venue_id", "s", "n", "changed_in")
-            touched = (rows.join(delta.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_semi")
-                       .select("user_id", "venue_id", "s", "n").unionByName(delta)
-                       .groupBy("user_id", "venue_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
-            kept = rows.join(delta.select("user_id", "venue_id"), ["user_id", "venue_id"], "left_anti")
-        else:
-            touched, kept = delta, None
-        merged = touched.withColumn("changed_in", F.lit(this_run))
-        if kept is not None:
-            merged = kept.unionByName(merged)
-        # The next run starts just after the newest rating folded in.
-        marker = spark.createDataFrame([(None, None, None, None, this_run, high)], _SUMS_SCHEMA).withColumn(
-            "until", F.timestamp_micros(F.unix_micros("until") + F.lit(1)))
-        write_version(merged.withColumn("until", F.lit(None).cast("timestamp")).unionByName(marker), store.sums)
-        return True
-    finally:
-        new.unpersist()
-
-
-def update_friend_averages(spark: SparkSession, friendships: DataFrame, ratings: DataFrame,
-                           store: IncrementalAverages, until: str | None = None) -> DataFrame:
-    """Fold ratings newer than the last run (and before ``until``) into the served averages.
-
-    Reads only ratings after the stored bound and never recomputes the friend
-    join over history. Each step commits atomically and the serving table is
-    first brought up to the committed sums, so a run that died half-way is
-    completed by the next one, and repeating a run changes nothing.
-    Friendships are taken as fixed between runs.
+    write_version(spark.createDataFrame([(newest,)], "delivery int"), store.published)
+
+
+def merged_sums(old: DataFrame | None, friendships: DataFrame, delivered: DataFrame, delivery: int) -> DataFrame:
+    """Running sums with the delivered ratings added: one friend join and one aggregation."""
+    added = social.friend_sums(friendships, delivered).withColumn("changed_in", F.lit(delivery))
+    if old is None:
+        return added
+    return old.unionByName(added).groupBy("user_id", "venue_id").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.max("changed_in").alias("changed_in"))
+
+
+def fold_ratings(spark: SparkSession, friendships: DataFrame, delivered: DataFrame, store: IncrementalAverages,
+                 delivery: int) -> bool:
+    """Add the friend sums of one delivery; returns False when it was folded in before."""
+    old, newest = _folded_sums(spark, store)
+    if delivery <= newest:
+        return False
+    marker = spark.createDataFrame([(None, None, None, None, delivery)], _SUMS_SCHEMA)
+    write_version(merged_sums(old, friendships, delivered, delivery).unionByName(marker), store.sums)
+    return True
+
+
+def update_friend_averages(spark: SparkSession, friendships: DataFrame, delivered: DataFrame,
+                           store: IncrementalAverages, delivery: int) -> DataFrame:
+    """Fold newly delivered ratings into the served averages, whenever they were given.
+
+    ``delivery`` numbers the deliveries from 1 upwards, in the order they are
+    folded in; one that was folded in before changes nothing. History is never
+    joined again. Each step commits atomically and the serving table is first
+    brought up to the committed sums, so a run that died half-way is completed
+    by the next one. Friendships are taken as fixed between runs.
     """
     publish_changed_averages(spark, store)
-    if fold_new_ratings(spark, friendships, ratings, store, until):
+    if fold_ratings(spark, friendships, delivered, store, delivery):
         publish_changed_averages(spark, store)
-    served = read_latest(spark, store.serving)
-    return served if served is not None else spark.createDataFrame([], schemas.FRIEND_AVERAGES)
+    return read_latest(spark, store.serving)
 
 
 # Current ratings, quarantines and conformed dimensions ----------------------------

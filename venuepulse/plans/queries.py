@@ -100,8 +100,9 @@ def friend_averages_incremental(spark: SparkSession, base_dir: str, split_at: st
     """Run one folds ratings before ``split_at``; run two folds the rest."""
     t = Tables(spark, base_dir)
     store = jobs.IncrementalAverages.under(new_work_dir(spark, "incremental-averages"))
-    jobs.update_friend_averages(spark, t.friendships, t.ratings, store, until=split_at)
-    return jobs.update_friend_averages(spark, t.friendships, t.ratings, store).select(
+    early, late = _split_ratings_at(t.ratings, split_at)
+    jobs.update_friend_averages(spark, t.friendships, early, store, delivery=1)
+    return jobs.update_friend_averages(spark, t.friendships, late, store, delivery=2).select(
         "user_id", "venue_id", "rating")
 
 
@@ -146,9 +147,16 @@ def ratings_latest(spark: SparkSession, base_dir: str, split_at: str = "2025-01-
     """Merge the events in two loads (before and after ``split_at``) into the current table."""
     t = Tables(spark, base_dir)
     target = f"{new_work_dir(spark, 'current-ratings')}/current_ratings"
+    early, late = _split_ratings_at(t.ratings, split_at)
+    jobs.merge_current_ratings(spark, early, target)
+    return jobs.merge_current_ratings(spark, late, target)
+
+
+def _split_ratings_at(ratings: DataFrame, split_at: str) -> tuple[DataFrame, DataFrame]:
+    """Ratings before a UTC time, and all others."""
     cut = F.to_timestamp(F.lit(split_at + "Z"), "yyyy-MM-dd HH:mm:ssX")
-    jobs.merge_current_ratings(spark, t.ratings.where(F.col("rated_at") < cut), target)
-    return jobs.merge_current_ratings(spark, t.ratings.where(F.col("rated_at") >= cut), target)
+    time = F.col("rated_at")
+    return ratings.where(time < cut), ratings.where((time >= cut) | time.isNull())
 
 
 def rating_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -81,12 +81,15 @@ def write_version(df: DataFrame, target: str, fmt: str = "parquet",
 def upsert(spark: SparkSession, new_rows: DataFrame, target: str, keys: Sequence[str]) -> str:
     """Keyed upsert: new rows replace old rows with equal keys; others stay.
 
-    ``new_rows`` must hold each key once. The merged table is the next version.
+    ``new_rows`` must hold each key once and is computed once. The merged table is the next version.
     """
     old = read_latest(spark, target)
-    merged = new_rows if old is None else (
-        old.join(new_rows.select(*keys), list(keys), "left_anti").unionByName(new_rows)
-    )
+    if old is None:
+        return write_version(new_rows, target, sort_keys=keys)
+    values = [c for c in new_rows.columns if c not in keys]
+    both = old.withColumn("_new", F.lit(False)).unionByName(new_rows.withColumn("_new", F.lit(True)))
+    newest = F.max_by(F.struct("_new", *values), "_new").alias("_row")
+    merged = both.groupBy(*keys).agg(newest).select(*keys, *[F.col("_row")[c].alias(c) for c in values])
     return write_version(merged, target, sort_keys=keys)
 
 
