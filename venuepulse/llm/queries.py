@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuepulse.llm import exact_dedup, jaccard, language, neighbours, packing, quality, secrets, tokens, warc
+from venuepulse.llm import exact_dedup, jaccard, language, licences, neighbours, packing, quality, secrets, tokens, warc
 from venuepulse.llm.words import tokenizer_path
 from venuepulse.session import new_work_dir
 
@@ -46,6 +46,16 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence texts and notices per document: their number, the licences, and all spans with the Dice coefficient."""
+    found = licences.scan_licences(_table(spark, base_dir, "documents"))
+    spans = F.transform("found", lambda s: F.concat_ws(":", s["licence"], s["start"], s["end"], F.round(s["dice"], 4)))
+    return found.select(
+        "doc_id", F.size("found").cast("long").alias("n_found"),
+        F.array_join(F.array_sort(F.array_distinct("found.licence")), ",").alias("licences"),
+        F.array_join(spans, ",").alias("spans"))
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as pieces of at most 2048 tokens, placed in as few training sequences as possible."""
     return packing.pack_documents(
