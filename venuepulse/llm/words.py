@@ -46,6 +46,8 @@ class _WordIds(dict):
     def __init__(self, path: str, prefix: str, known: dict[str, bytes] | None = None) -> None:
         super().__init__(known or {})
         self.tokenizer = load_tokenizer(path)
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.prefix = prefix  # the space that belongs to a word, if the tokenizer keeps spaces
         self.marks: dict[str, bytes] = {}
 
@@ -54,7 +56,7 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
-        if not plain:
+        if not plain or self.lowers and word != word.lower():  # the model alone does not lower-case
             ids = self.encode(self.prefix + word)
         elif plain[2]:  # a word and a mark never share a token
             ids = self[plain[1]] + self.mark(plain[2])
