@@ -11,7 +11,8 @@ vectors of a block to equal length.
 
 Defined results: vectors that are null, empty, all zero, or hold a null or non-finite
 component take no part. Ties go to the smaller id. Rows that repeat an id are separate
-candidates, but never neighbours of their own id. Without queries or candidates there are
+candidates, but never neighbours of their own id. Equal query rows are searched once; query
+rows that share an id but not a vector each get all their neighbours. Without queries or candidates there are
 no rows. Vectors must have one length.
 """
 
@@ -64,11 +65,11 @@ def _candidates(ranks: np.ndarray, at: np.ndarray, reach: int, wanted: int) -> t
 
 def _search_group(vectors: pa.Table, queries: pa.Table, k: int, checked: float) -> pa.Table:
     """The ``k`` best rows of one block for each query."""
-    out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
+    out: dict[str, list] = {"query_id": [], "query_key": [], "vec_id": [], "score": []}
     if vectors.num_rows and queries.num_rows:
-        vectors, queries = vectors.sort_by("id"), queries.sort_by("id")  # the same result in any arrival order
+        vectors, queries = vectors.sort_by("id"), queries.sort_by([("id", "ascending"), ("key", "ascending")])  # the same result in any arrival order
         ids, x = vectors["id"].to_numpy(), _matrix(vectors["vector"])
-        query_ids, q = queries["id"].to_numpy(), _matrix(queries["vector"])
+        query_ids, query_keys, q = queries["id"].to_numpy(), queries["key"].to_numpy(), _matrix(queries["vector"])
         norms = np.einsum("ij,ij->i", x, x)
         level = np.concatenate([x, np.sqrt(np.maximum(norms.max() - norms, 0))[:, None]], axis=1)
         axes = np.random.default_rng(0).normal(size=(LINES, level.shape[1]))
@@ -84,17 +85,17 @@ def _search_group(vectors: pa.Table, queries: pa.Table, k: int, checked: float)
         # The first queries show how wide windows get here; the others start a little below that.
         reached = [_candidates(ranks, at, max(8, wanted // 2), wanted)[1] for at in places[:TRIED_FIRST]]
         start = max(8, int(np.median(reached) / STEP))
-        for query_id, vector, at in zip(query_ids, q, places):
+        for query_id, query_key, vector, at in zip(query_ids, query_keys, q, places):
             near, _ = _candidates(ranks, at, start, wanted)
             near = near[ids[near] != query_id]
             score = np.einsum("ij,j->i", x[near], vector)
             best = np.lexsort((ids[near], -score))[:k]
             out["query_id"].append(np.full(len(best), query_id))
+            out["query_key"].append(np.full(len(best), query_key))
             out["vec_id"].append(ids[near][best])
             out["score"].append(score[best])
     columns = [np.concatenate(c) if c else np.array([]) for c in out.values()]
-    return pa.table([pa.array(columns[0].astype(np.int64)), pa.array(columns[1].astype(np.int64)), pa.array(columns[2].astype(float))],
-                    names=list(out))
+    return pa.table([*(pa.array(c.astype(np.int64)) for c in columns[:3]), pa.array(columns[3].astype(float))], names=list(out))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, checked: float = 0.2,
@@ -108,7 +109,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, checked: float
         rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
         return rows.where(F.col("id").isNotNull() & _usable(F.col("vector")))
 
-    base, asked = usable(vectors), usable(queries)
+    base = usable(vectors)
+    asked = usable(queries).withColumn("key", F.xxhash64("vector")).dropDuplicates(["id", "key"])
     blocks = vectors.count() // BLOCK_ROWS + 1
     groups = queries.count() // QUERIES_AT_ONCE + 1
     dealt = base.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
@@ -116,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, checked: float
     sent = asked.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(groups)).cast("int")).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     found = dealt.groupBy("block", "part").cogroup(sent.groupBy("block", "part")).applyInArrow(
-        partial(_search_group, k=k, checked=checked), "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        partial(_search_group, k=k, checked=checked), "query_id long, query_key long, vec_id long, score double")
+    best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
