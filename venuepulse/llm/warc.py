@@ -50,6 +50,11 @@ def url_key(url: str | None) -> str:
     return f"{host}{port}){parts.path or '/'}{query}" if host else (url or "")
 
 
+def _encoded(url: str) -> str:
+    """The address as archives hold it, with spaces and letters outside ASCII percent-encoded."""
+    return quote(url, safe="%/:=&?~#+!$,;@()*[]'")
+
+
 def _sha1(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -64,7 +69,7 @@ def _record(page_id, url, payload: bytes, refers_to, date: str) -> bytes:
         f"WARC-Payload-Digest: sha1:{_sha1(payload)}", "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}"]
     if url is not None:
-        fields.append(f"WARC-Target-URI: {quote(url, safe='%/:=&?~#+!$,;@()*[]' + chr(39))}")
+        fields.append(f"WARC-Target-URI: {_encoded(url)}")
     if refers_to is not None:
         fields += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                    f"WARC-Refers-To: <{URN}{refers_to}>"]
@@ -214,7 +219,7 @@ class CaptureIndex:
 
     def find(self, url: str) -> list[dict]:
         """The records of ``url``, whatever their scheme or fragment."""
-        key = url_key(url)
+        key = url_key(_encoded(url))
         low = max(0, bisect.bisect_left(self.first_keys, key) - 1)  # the block before may end with the key
         high = bisect.bisect_right(self.first_keys, key)
         if high <= low:
