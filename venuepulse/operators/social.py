@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuepulse.functions import category_key
-from venuepulse.session import checkpoint_root
+from venuepulse.operators.components import connected_components
 
 FOLLOWERS_PER_CHUNK = 10_000
 
@@ -185,38 +185,7 @@ def friendship_cleanup(friendships: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def friend_circles(friendships: DataFrame) -> DataFrame:
-    """Connected components of the undirected graph: (user_id, circle_id, circle_size).
-
-    Minimum-label propagation with pointer jumping: each round every id takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Each round is a join and an aggregation on the cluster; the loop
-    only asks Spark whether any label changed, and each round's labels are
-    checkpointed to the shared checkpoint folder to cut lineage.
-    """
-    checkpoint_root(friendships.sparkSession)
-    ends = _incidence(friendships).select(F.col("id").alias("dst"), F.col("other").alias("src"))
-    # Each id is its own neighbour, so the minimum includes its current label.
-    links = (
-        ends.select(F.explode(F.array(
-            F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("dst").alias("dst")))).alias("e"))
-        .select("e.*").distinct().checkpoint()
-    )
-    labels = links.select(F.col("dst").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    while True:  # labels only fall, so the loop ends
-        proposed = (
-            links.join(labels.toDF("src", "label"), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label"))
-        )
-        parents = proposed.toDF("label", "parent_label")
-        jumped = proposed.join(parents, "label", "left").select(
-            "id", F.least("label", F.coalesce("parent_label", "label")).alias("label")).checkpoint()
-        changed = (
-            jumped.join(labels.toDF("id", "old_label"), "id")
-            .where(F.col("label") != F.col("old_label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("circle_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("user_id"), F.col("label").alias("circle_id"), "circle_size")
+    """Connected components of the undirected graph: (user_id, circle_id, circle_size), named by their smallest id."""
+    members = connected_components(friendships.select(F.col("friend_id").alias("a"), F.col("user_id").alias("b")))
+    circles = members.groupBy("root").agg(F.min("node").alias("circle_id"), F.count(F.lit(1)).alias("circle_size"))
+    return members.join(circles, "root").select(F.col("node").alias("user_id"), "circle_id", "circle_size")
