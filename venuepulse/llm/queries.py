@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuepulse.llm import exact_dedup, jaccard, language, licences, neighbours, packing, quality, secrets, tokens, warc
+from venuepulse.llm import exact_dedup, jaccard, language, licences, neighbours, packing, quality, secrets, simhash, tokens, warc
 from venuepulse.llm.words import tokenizer_path
 from venuepulse.session import new_work_dir
 
@@ -108,3 +108,8 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents linked by a Jaccard index of at least 0.8 over five-word shingles, with their components."""
     return jaccard.link_documents(_table(spark, base_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents whose SimHash fingerprints differ in at most three bits, with their groups."""
+    return simhash.near_duplicates(_table(spark, base_dir, "documents"))
