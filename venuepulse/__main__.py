@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from venuepulse import schemas
 from venuepulse.plans import jobs, live, queries
+from venuepulse.plans.tables import Tables
 from venuepulse.session import build_session
 from venuepulse.sources.sinks import publish_checkins
 from venuepulse.streaming import jobs as stream_jobs
@@ -72,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--to", required=True, help="new folder of text files, or a Kafka topic")
     replay.add_argument("--kafka-servers", default=None, help="publish to the topic --to at these brokers")
 
+    refresh = sub.add_parser("refresh", help="rebuild all serving tables in one run, for a nightly schedule")
+    refresh.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    refresh.add_argument("--out", required=True, help="folder of the serving tables, the same for every run")
+
     query = sub.add_parser("query", help="run one named query over a folder of tables and store it")
     query.add_argument("name")
     query.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -95,6 +100,9 @@ def main(argv: list[str] | None = None) -> None:
             publish_checkins(checkins, args.to, "kafka", topic=args.to, **{"kafka.bootstrap.servers": args.kafka_servers})
         else:
             publish_checkins(checkins, args.to)
+    elif args.command == "refresh":
+        t = Tables(spark, args.tables)
+        jobs.refresh_serving_tables(spark, t.checkins, t.friendships, t.ratings, t.venues, args.out).show(truncate=False)
     elif args.command == "visits-stream":
         if args.kafka_servers:
             messages = message_stream(spark, fmt="kafka", subscribe=args.messages,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from venuepulse.functions import category_key
 from venuepulse.operators.social import friend_averages, share_with_followers
 from venuepulse.operators.traffic import visit_counts
+from venuepulse.sources.scratch import stored
 
 
 def top_n(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], n: int,
@@ -25,6 +26,19 @@ def top_n(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
+def number_rows(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
+    """``rows`` with their place in one order of them all, from 1, without sorting them in one task.
+
+    Each task sorts its own range of the order; only the row counts of the ranges are summed up.
+    """
+    ranges = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_range", F.spark_partition_id()).withColumn("_line", F.monotonically_increasing_id()), "sorted-rows")
+    counts = ranges.groupBy("_range").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    shift = counts.select("_range", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return ranges.join(shift, "_range").withColumn(name, F.col("_line") + F.col("_shift")).drop("_range", "_line", "_shift")
+
+
 def top_venues_by_category(checkins: DataFrame, venues: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` venues per normalised category by check-ins (replays counted)."""
     keyed = venues.select("venue_id", category_key("category").alias("category_key"))

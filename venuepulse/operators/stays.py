@@ -1,7 +1,7 @@
 """Stays: how long each check-in lasts, and how crowded venues are over time.
 
 A stay opens at a check-in and ends at the same user's next check-in (order
-``created_at, checkin_id``) or after ``max_stay``, whichever comes first.
+``created_at, checkin_id, venue_id``) or after ``max_stay``, whichever comes first.
 
 Only a successor less than ``max_stay`` later can end a stay early, so the
 per-user ordering is cut into (user, day) chunks: each chunk is ordered on
@@ -12,7 +12,7 @@ over many tasks, with one scan and one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.functions.time import interval_micros
@@ -35,7 +35,7 @@ def user_stays(checkins: DataFrame, max_stay: str = "2 hours", chunk: str = "1 d
     rows = checkins.select(
         "checkin_id", "user_id", "venue_id", "created_at",
         F.explode(F.when(early, F.array(own, ahead)).otherwise(F.array(own))).alias("_copy"))
-    w = Window.partitionBy("user_id", "_copy.chunk").orderBy("created_at", "checkin_id")
+    w = Window.partitionBy("user_id", "_copy.chunk").orderBy("created_at", "checkin_id", "venue_id")
     cap = F.timestamp_micros(t + F.lit(max_us))
     stays = rows.select(
         "checkin_id", "user_id", "venue_id", F.col("_copy.own").alias("_own"),
@@ -45,7 +45,7 @@ def user_stays(checkins: DataFrame, max_stay: str = "2 hours", chunk: str = "1 d
 
 
 def stay_windows(stays: DataFrame, size: str = "1 hour", slide: str | None = None) -> DataFrame:
-    """Each stay once per window it overlaps, with the overlap in whole seconds.
+    """Each stay once per window it overlaps, with the overlap in microseconds.
 
     Windows last ``size`` and start every ``slide`` (tumbling when ``slide``
     is None), aligned to 1970-01-01 UTC. A stay of at most ``max_stay``
@@ -62,17 +62,23 @@ def stay_windows(stays: DataFrame, size: str = "1 hour", slide: str | None = Non
     overlap = F.least("_e", F.col("_w") + F.lit(size_us)) - F.greatest("_s", "_w")
     return exploded.select(
         F.timestamp_micros("_w").alias("window_start"), "user_id", "venue_id",
-        F.floor(overlap / F.lit(_MICROS)).cast("long").alias("seconds"))
+        overlap.alias("micros"))
 
 
 def crowded_venues(stays: DataFrame, size: str = "1 hour", n: int = 10, slide: str | None = None) -> DataFrame:
     """Per window: top ``n`` venues by distinct users staying, then by time spent."""
     per_venue = stay_windows(stays, size, slide).groupBy("window_start", "venue_id").agg(
-        F.count_distinct("user_id").alias("users"), F.sum("seconds").cast("long").alias("seconds"))
+        F.count_distinct("user_id").alias("users"), F.floor(F.sum("micros") / F.lit(_MICROS)).cast("long").alias("seconds"))
     return top_n(per_venue, ["window_start"], [F.desc("users"), F.desc("seconds"), F.asc("venue_id")], n).select(
         "window_start", "rank", "venue_id", "users", "seconds")
 
 
+def crowd_at(stays: DataFrame, moment: Column) -> DataFrame:
+    """Per venue the distinct users whose stay covers ``moment``: (venue_id, users, as_of)."""
+    return stays.where((F.col("stay_start") <= moment) & (F.col("stay_end") > moment)).groupBy("venue_id").agg(
+        F.count_distinct("user_id").alias("users")).withColumn("as_of", moment)
+
+
 def stay_length_quantiles(stays: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per venue: exact stay count and approximate median and 90th percentile length.
 

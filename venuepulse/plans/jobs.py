@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuepulse import schemas
-from venuepulse.operators import quality, social
+from venuepulse.operators import quality, rankings, social
 from venuepulse.sources.lines import (
     parse_friend_average_lines,
     parse_friendship_lines,
     parse_rating_lines,
     parse_venue_lines,
 )
-from venuepulse.sources.sinks import export_csv, latest_version, read_latest, upsert, write_version
+from venuepulse.sources.scratch import stored
+from venuepulse.sources.sinks import export_csv, latest_version, read_latest, upsert, write_together, write_version
 from venuepulse.sources.tables import read_lines
 
 
@@ -96,6 +98,36 @@ def user_friend_rating_map(located: DataFrame, user_id: int) -> DataFrame:
         "venue_id", "rating", "latitude", "longitude", scaled.cast("double").alias("scaled"))
 
 
+# All serving tables at once --------------------------------------------------------
+
+def refresh_serving_tables(spark: SparkSession, checkins: DataFrame, friendships: DataFrame, ratings: DataFrame,
+                           venues: DataFrame, target: str) -> DataFrame:
+    """Rebuild the tables behind rankings, friend ratings and recommendations, and switch readers to all of them at once.
+
+    The friend averages are computed once for the three tables that need them. Returns table_name, rows
+    and venues (distinct) per table. Read a table with :func:`read_serving_table`.
+    """
+    averages = stored(social.friend_averages(friendships, ratings), "friend-averages")
+    tables = {
+        "top_venues_by_category": rankings.top_venues_by_category(checkins, venues),
+        "friends_top_venues_by_category": rankings.friends_top_venues_by_category(checkins, friendships, venues),
+        "located_friend_ratings_job": social.locate_ratings(averages, venues).select(
+            "user_id", "venue_id", "rating", "latitude", "longitude"),
+        "venue_verdicts": rankings.verdicts(averages),
+        "venue_recommendations": rankings.recommend(averages, ratings),
+    }
+    version = write_together(tables, target)
+    sizes = [spark.read.schema(table.schema).parquet(f"{version}/{name}").agg(
+        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.count_distinct("venue_id").alias("venues"))
+        for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def read_serving_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A serving table as the last complete refresh left it."""
+    return spark.read.parquet(f"{target}/version={latest_version(spark, target)}/{name}")
+
+
 # Incremental friend averages ----------------------------------------------------
 
 _SUMS_SCHEMA = "user_id bigint, venue_id bigint, s double, n bigint, changed_in int"

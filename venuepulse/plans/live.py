@@ -8,6 +8,8 @@ production the same jobs run with processing-time triggers over a topic.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,6 +165,14 @@ def _stream_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_stays.current_stays(spark, target)
 
 
+def live_crowd_now(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per venue, the users who are there at ``as_of`` or at the latest check-in, for a "busy right now" badge."""
+    run = _Run(spark, "live-crowd")
+    target, clock = run.out("stays"), run.out("clock")
+    _finish(live_stays.user_stays_stream(_stream(spark, base_dir), target, run.checkpoint, available_now=True, clock=clock))
+    return live_stays.live_crowd(spark, target, clock, as_of=as_of)
+
+
 def user_stays_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stays of the stream check-ins, corrected by late check-ins."""
     return _stream_stays(spark, base_dir)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from venuepulse.functions import epoch_bucket
 from venuepulse.operators import (
+    backtest,
     quality,
     rankings,
+    rating_model,
     scorecard,
+    similarity,
     sketches,
     social,
     stays,
@@ -20,6 +23,7 @@ from venuepulse.plans import jobs
 from venuepulse.plans.tables import Tables
 from venuepulse.session import new_work_dir
 from venuepulse.sources import messages as msg
+from venuepulse.sources.scratch import stored
 from venuepulse.sources.sinks import publish_checkins, read_latest, write_version
 
 # The digit string of the project's one-user-slice batch run.
@@ -316,6 +320,31 @@ def top_venues_by_visitor_group(spark: SparkSession, base_dir: str, n: int = 10)
     return visitors.top_venues_by_visitor_group(classify_visitors(spark, base_dir), n)
 
 
+def similar_venues(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For each venue the ``n`` venues that share most of its visitors."""
+    return similarity.similar_venues(Tables(spark, base_dir).checkins, n)
+
+
+def recommendation_backtest(spark: SparkSession, base_dir: str, cutoff: str = "2025-07-01 00:00:00+00:00") -> DataFrame:
+    """How often friends' recommendations from before ``cutoff`` were followed by a visit, next to the busiest venues."""
+    t = Tables(spark, base_dir)
+    return backtest.recommendation_backtest(t.checkins, t.friendships, t.ratings, F.lit(cutoff).cast("timestamp"))
+
+
+def venue_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted and true current ratings of a tenth of all user and venue pairs, learned from the others."""
+    current = stored(quality.valid_current_ratings(Tables(spark, base_dir).ratings).select("user_id", "venue_id", "rating"), "current-ratings")
+    held_out = (F.col("user_id") + F.col("venue_id")) % 10 == 0
+    model = rating_model.fit_rating_model(current.where(~held_out))
+    return rating_model.predict_ratings(current.where(held_out), model).select("user_id", "venue_id", "rating", "prediction")
+
+
+def nightly_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild all serving tables in one run; per table its name, rows and distinct venues."""
+    t = Tables(spark, base_dir)
+    return jobs.refresh_serving_tables(spark, t.checkins, t.friendships, t.ratings, t.venues, new_work_dir(spark, "serving"))
+
+
 # Stays ---------------------------------------------------------------------------------
 
 def user_stays(spark: SparkSession, base_dir: str, max_stay: str = "2 hours") -> DataFrame:

@@ -1,7 +1,7 @@
 -- Top 10 venues per hour window by distinct users staying, then seconds overlapping.
 WITH o AS (
   SELECT checkin_id, user_id, venue_id, created_at,
-         lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, checkin_id) AS nxt
+         lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, checkin_id, venue_id) AS nxt
   FROM checkins
 ), s AS (
   SELECT user_id, venue_id, epoch_us(created_at) AS s_us,
@@ -13,7 +13,7 @@ WITH o AS (
   FROM s WHERE e_us > s_us
 ), a AS (
   SELECT wi, venue_id, COUNT(DISTINCT user_id) AS users,
-         SUM(CAST(floor((least(e_us, (wi + 1) * 3600000000) - greatest(s_us, wi * 3600000000)) / 1000000) AS BIGINT)) AS seconds
+         CAST(floor(SUM(least(e_us, (wi + 1) * 3600000000) - greatest(s_us, wi * 3600000000)) / 1000000) AS BIGINT) AS seconds
   FROM w GROUP BY 1, 2
 ), k AS (
   SELECT *, row_number() OVER (PARTITION BY wi ORDER BY users DESC, seconds DESC, venue_id) AS rk FROM a

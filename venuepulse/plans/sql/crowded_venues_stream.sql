@@ -35,7 +35,7 @@ WITH m AS (
 )
 , o AS (
   SELECT checkin_id, user_id, venue_id, created_at,
-         lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, checkin_id) AS nxt
+         lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, checkin_id, venue_id) AS nxt
   FROM p WHERE created_at IS NOT NULL
 ), st AS (
   SELECT checkin_id, user_id, venue_id, created_at AS stay_start,
@@ -49,7 +49,7 @@ WITH m AS (
   FROM s2
 ), a AS (
   SELECT wi, venue_id, COUNT(DISTINCT user_id) AS users,
-         SUM(CAST(floor((least(e_us, (wi + 1) * 900000000) - greatest(s_us, wi * 900000000)) / 1000000) AS BIGINT)) AS seconds
+         CAST(floor(SUM(least(e_us, (wi + 1) * 900000000) - greatest(s_us, wi * 900000000)) / 1000000) AS BIGINT) AS seconds
   FROM w GROUP BY 1, 2
 ), k AS (SELECT *, row_number() OVER (PARTITION BY wi ORDER BY users DESC, seconds DESC, venue_id) AS rk FROM a)
 SELECT to_timestamp(wi * 900) AS window_start, CAST(rk AS INTEGER) AS rank, venue_id, users, CAST(seconds AS BIGINT) AS seconds

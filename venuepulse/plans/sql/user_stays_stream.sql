@@ -35,7 +35,7 @@ WITH m AS (
 )
 , o AS (
   SELECT checkin_id, user_id, venue_id, created_at,
-         lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, checkin_id) AS nxt
+         lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, checkin_id, venue_id) AS nxt
   FROM p WHERE created_at IS NOT NULL
 ), st AS (
   SELECT checkin_id, user_id, venue_id, created_at AS stay_start,

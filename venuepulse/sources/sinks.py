@@ -78,6 +78,26 @@ def write_version(df: DataFrame, target: str, fmt: str = "parquet",
     return path
 
 
+def write_together(tables: dict[str, DataFrame], target: str) -> str:
+    """Write several tables as the next version of ``target`` and commit them at once.
+
+    Readers see all tables of one version or of another, never a mixture.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = (latest_version(spark, target) or 0) + 1
+    for place, (name, table) in enumerate(tables.items()):
+        while True:
+            try:
+                table.write.mode("errorifexists").parquet(f"{target}/version={version}/{name}")
+                break
+            except AnalysisException as exc:
+                if place or not _is_existing_path(exc):
+                    raise
+                version += 1  # left behind by a run that did not commit; its first table came first
+    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(f"{target}/_commits")
+    return f"{target}/version={version}"
+
+
 def upsert(spark: SparkSession, new_rows: DataFrame, target: str, keys: Sequence[str]) -> str:
     """Keyed upsert: new rows replace old rows with equal keys; others stay.
 
@@ -122,14 +142,17 @@ def checkin_payload(checkins: DataFrame, send_time: bool = False) -> DataFrame:
     """One pipe-separated text line per check-in: the six fields, nulls empty.
 
     Ids are plain decimals and coordinates use the shortest text that reads
-    back as the same double. With ``send_time`` the UTC time of sending is
+    back as the same double; NaN and infinite ones are empty too. With ``send_time`` the UTC time of sending is
     appended as a seventh field.
     """
     def text(c: str) -> Column:
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
-    parts = [text("checkin_id"), text("user_id"), text("venue_id"), text("latitude"),
-             text("longitude"), F.coalesce(utc_text(F.col("created_at")), F.lit(""))]
+    def number(c: str) -> Column:
+        return F.when(F.abs(c) < float("inf"), F.col(c).cast("string")).otherwise("")  # NaN is greater than any number
+
+    parts = [text("checkin_id"), text("user_id"), text("venue_id"), number("latitude"),
+             number("longitude"), F.coalesce(utc_text(F.col("created_at")), F.lit(""))]
     if send_time:
         parts.append(utc_text(F.current_timestamp()))
     return checkins.select(F.concat_ws("|", *parts).alias("payload"))

@@ -10,12 +10,14 @@ however late one arrives. A batch replayed after a failure overwrites its own ro
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuepulse.functions.time import interval_micros
-from venuepulse.operators.stays import user_stays
+from venuepulse.operators.stays import crowd_at, user_stays
 from venuepulse.sources.messages import parse_checkin_messages
 from venuepulse.sources.sinks import read_batch_partitions, write_batch_partition
 from venuepulse.streaming.sources import start
@@ -25,8 +27,11 @@ _CHECKINS = "user_id bigint, checkin_id bigint, venue_id bigint, created_at time
 
 
 def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_stay: str = "2 hours",
-                      every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
-    """Store the stays that each micro-batch adds or changes in ``target``; read them with :func:`current_stays`."""
+                      every: str = "5 seconds", available_now: bool = False, clock: str | None = None) -> StreamingQuery:
+    """Store the stays that each micro-batch adds or changes in ``target``; read them with :func:`current_stays`.
+
+    With ``clock`` each batch also stores the latest check-in time there that was not in the future when received.
+    """
     spark = messages.sparkSession
     archive = f"{checkpoint}/checkins"
     slot_us = interval_micros(max_stay)
@@ -36,12 +41,15 @@ def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_sta
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = (parse_checkin_messages(batch).where(F.col("created_at").isNotNull())
-               .select("user_id", "checkin_id", "venue_id", "created_at", slot("created_at").alias("slot"))).cache()
+               .select("user_id", "checkin_id", "venue_id", "created_at", "received_at", slot("created_at").alias("slot"))).cache()
         try:
             around = sorted({row["slot"] + step for row in new.select("slot").distinct().collect() for step in (-1, 0, 1)})
             if not around:
                 return
-            (new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "slot")
+            if clock:
+                past = new.where("created_at <= received_at").select(F.unix_micros(F.max("created_at")).alias("moment"))
+                write_batch_partition(past.where("moment IS NOT NULL"), clock, batch_id)
+            (new.drop("received_at").withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "slot")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("slot", "batch_id").parquet(archive))
             touched = new.select("user_id", F.explode(F.array(F.col("slot") - 1, F.col("slot"))).alias("slot")).distinct()
@@ -58,9 +66,27 @@ def user_stays_stream(messages: DataFrame, target: str, checkpoint: str, max_sta
     return start(messages.writeStream.foreachBatch(process), checkpoint, every, available_now)
 
 
-def current_stays(spark: SparkSession, target: str) -> DataFrame:
-    """The stays of all check-ins received so far."""
+def live_crowd(spark: SparkSession, target: str, clock: str, max_stay: str = "2 hours", as_of: datetime | None = None) -> DataFrame:
+    """Per venue the users who are there at one moment: (venue_id, users, as_of).
+
+    The moment is ``as_of`` or the newest time in ``clock``. Stays are looked up when asked, so one that has
+    ended no longer counts although its user sent nothing new. Only the stays of two slots are read.
+    """
+    if as_of is None:
+        times = read_batch_partitions(spark, clock, "moment long, batch_id long")
+        newest = times.agg(F.max("moment")).collect()[0][0] if times is not None else None
+        moment = F.timestamp_micros(F.lit(newest).cast("long"))
+    else:
+        moment = F.lit(as_of)
+    slot = F.floor(F.unix_micros(moment) / F.lit(interval_micros(max_stay)))
+    return crowd_at(current_stays(spark, target, (slot - 1, slot)), moment)
+
+
+def current_stays(spark: SparkSession, target: str, slots: tuple[Column, Column] | None = None) -> DataFrame:
+    """The stays of all check-ins received so far, or only those that start between two time slots."""
     stored = read_batch_partitions(spark, target)
+    if stored is not None and slots is not None:
+        stored = stored.where(F.col("slot").between(*slots))
     if stored is None:
         return spark.createDataFrame([], "checkin_id bigint, user_id bigint, venue_id bigint, "
                                          "stay_start timestamp, stay_end timestamp")
