@@ -98,7 +98,7 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     path = tokenizer_path("byte_bpe_50k.json")
-    decoded = tokens.decode(tokens.encode(_table(spark, base_dir, "documents"), path), path)
+    decoded = tokens.transcode(_table(spark, base_dir, "documents"), path)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -88,6 +88,22 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         "id", id_col)
 
 
+def _transcode(batches: Iterator[pa.RecordBatch], tokenizer: str, table: dict[str, bytes]):
+    yield from _decode(_encode(batches, tokenizer, table), tokenizer)
+
+
+def transcode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: ``id_col``, the ids of its whole text and the text that they stand for.
+
+    As :func:`decode` after :func:`encode`, but in one Python process per task instead of two.
+    """
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
+    table = word_table(docs, tokenizer, text_col)
+    return source.mapInArrow(partial(_transcode, tokenizer=tokenizer, table=table), f"id {kind}, ids array<int>, text string").withColumnRenamed(
+        "id", id_col)
+
+
 def _pieces(tokenizer: str) -> list[bytes]:
     """The bytes of every id, special tokens included."""
     loaded = load_tokenizer(tokenizer)

@@ -10,7 +10,7 @@ import numpy as np
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 ID = np.dtype("<u4")
-MOST_WORDS = 1_000_000  # words a Python worker remembers before it starts anew
+MOST_WORDS = 250_000  # words a Python worker remembers, some 50 MB, before it forgets them
 # Words of composed Latin-1 letters pass normalisers and split patterns unchanged.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -101,13 +101,13 @@ class SpacedEncoder:
     _inner_space = re.compile(r"\s \s")
 
     def __init__(self, path: str, known: dict[str, bytes] | None = None) -> None:
-        self.known = known or {}
-        self.words = _WordIds(path, " ", self.known)
+        self.words = _WordIds(path, " ", known)
+        self.known = len(self.words)
 
     def __call__(self, text: str) -> bytes:
-        if len(self.words) > MOST_WORDS // 2 + len(self.known):
-            self.words.clear()
-            self.words.update(self.known)
+        if len(self.words) > MOST_WORDS // 2 + self.known:
+            while len(self.words) > self.known:
+                self.words.popitem()  # the newest one, so the known words stay
         if self._inner_space.search(text):
             # A cut inside a run of white space would change its tokens: cut only before a word.
             return b"".join(map(self.words.encode, re.split(r"(?= \S)", text)))
