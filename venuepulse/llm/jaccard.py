@@ -41,6 +41,7 @@ REGION_SHINGLES = 4_000_000  # a region with more is divided
 LEAST_DIVIDED = 16  # sets; fewer are joined in one task whatever their size
 PIVOTS = 8
 ROWS_AT_ONCE = 64
+KEPT_POWERS = 1 << 19  # bytes of text that a worker stays prepared for
 NEAR = 0.2  # the largest distance (1 - similarity) of a link
 FAR = 0.6  # sets farther than this from every pivot form a cell of their own
 
@@ -55,17 +56,20 @@ SET = "region long, node long, weight long, probe boolean, build boolean, shingl
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, for texts of any length."""
+    """Powers of the hash base and of its inverse, for texts of any length; long tables are not kept."""
 
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
     def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < size:
-            self.up, self.down = np.full((2, max(size, 2 * len(self.up))), 1, np.uint64)
-            self.up[1:], self.down[1:] = _BASE, _BACK
-            self.up, self.down = np.cumprod(self.up), np.cumprod(self.down)
-        return self.up, self.down
+        if len(self.up) >= size:
+            return self.up, self.down
+        up, down = np.full((2, max(size, 2 * len(self.up))), 1, np.uint64)
+        up[1:], down[1:] = _BASE, _BACK
+        up, down = np.cumprod(up), np.cumprod(down)
+        if size <= KEPT_POWERS:
+            self.up, self.down = up, down
+        return up, down
 
 
 _powers = _Powers()
