@@ -41,6 +41,8 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace credentials and keys in the texts by a marker; no document is dropped."""
     cleaned = secrets.redact_secrets(docs, f"{new_work_dir(spark, 'secret-ledger')}/ledger")
+    if "n_chars" not in docs.columns:
+        return cleaned
     size = F.coalesce(F.char_length("text"), F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumn("n_chars", size)
 

@@ -14,12 +14,13 @@ every text is then ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNKNOWN = "und"
 BATCH = 512  # windows scored at once
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _windows(text: bytes) -> np.ndarray:
@@ -113,10 +114,12 @@ def train_language_model(labelled: DataFrame, examples: int = 400, text_col: str
     labels = sorted(texts)
     # Hashes are spread evenly, so this share of them holds about twice as many texts as needed.
     share = F.create_map(*[F.lit(v) for label in labels for v in (label, 2 * examples / texts[label])])[F.col("label")]
+    # A window from each quarter of the text, so that openings count no more than the rest.
+    pieces = [F.substring("text", F.floor(F.char_length("text") * quarter / 4).cast("int") + 1, WINDOW) for quarter in range(4)]
     lowest = F.row_number().over(Window.partitionBy("label").orderBy("order"))
     chosen = (
         known.where(F.col("order") / 2.0**64 + 0.5 < share)
-        .groupBy("label", "order").agg(F.min(F.substring("text", 1, 4 * WINDOW)).alias("text"))
+        .groupBy("label", "order").agg(F.min(F.concat(*pieces)).alias("text"))
         .withColumn("place", lowest).where(F.col("place") <= examples)
     )
     rows, target = [], []
@@ -182,6 +185,12 @@ def identify_languages(docs: DataFrame, model: ByteNetwork | None, id_col: str =
 
 def keep_identified(docs: DataFrame, model: ByteNetwork | None, least_score: float = 0.3, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has a recognisable language, all columns unchanged, without a shuffle."""
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text_col).alias("body"))
-    found = identify_languages(packed, model, "doc", "body")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("doc.*")
+    def keep(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            text = batch.column(place)
+            found = next(_predict(iter([pa.RecordBatch.from_arrays([text, text], names=["row", "text"])]), model))
+            known = pc.and_(pc.not_equal(found["lang_pred"], UNKNOWN), pc.greater_equal(found["score"], least_score))
+            yield batch.filter(known)
+
+    place = docs.columns.index(text_col)
+    return docs.mapInArrow(keep, docs.schema)
