@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from tests.conftest import data_dir
+from venuepulse import schemas
 from venuepulse.__main__ import main
 from venuepulse.plans import queries
-from venuepulse.sources.sinks import read_latest
+from venuepulse.sources.keyed import read_keyed
 
 
 def test_query_command_stores_the_query(spark, scratch_dir):
@@ -20,7 +21,7 @@ def test_friend_ratings_command_runs_from_paths(spark, scratch_dir):
     base = data_dir("sf0.001")
     main(["--log-level", "ERROR", "friend-ratings", "--friendships", f"{base}/friendships.parquet",
           "--ratings", f"{base}/ratings.parquet", "--out", f"{scratch_dir}/friend"])
-    served = read_latest(spark, f"{scratch_dir}/friend/friend_averages").select("user_id", "venue_id", "rating")
+    served = read_keyed(spark, f"{scratch_dir}/friend/friend_averages", schemas.FRIEND_AVERAGES).select("user_id", "venue_id", "rating")
     expect = queries.friend_ratings_batch_job(spark, base)
     assert served.exceptAll(expect).count() == 0 and expect.exceptAll(served).count() == 0
 
@@ -40,3 +41,17 @@ def test_replay_command_publishes_every_checkin(spark, scratch_dir):
     base = data_dir("sf0.001")
     main(["replay", "--checkins", f"{base}/checkins.parquet", "--to", f"{scratch_dir}/messages"])
     assert spark.read.text(f"{scratch_dir}/messages").count() == spark.read.parquet(f"{base}/checkins.parquet").count()
+
+
+def test_friend_map_command_twice_leaves_all_tables_as_they_are(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    for name, columns in (("friendships", ["friend_id", "user_id"]), ("ratings", ["user_id", "venue_id", "rating"]),
+                          ("venues", ["venue_id", "latitude", "longitude"])):
+        spark.read.parquet(f"{base}/{name}.parquet").select(columns).write.option("sep", "|").csv(f"{scratch_dir}/{name}")
+    expect = queries.located_friend_ratings_job(spark, base)
+    for _ in range(2):
+        main(["friend-map", "--sep", "|", "--out", f"{scratch_dir}/map", "--serve-format", "orc", "--serve-option", f"path={scratch_dir}/served",
+              *[part for name in ("friendships", "ratings", "venues") for part in (f"--{name}", f"{scratch_dir}/{name}")]])
+        for found in (spark.read.orc(f"{scratch_dir}/served"), read_keyed(spark, f"{scratch_dir}/map/friend_rating_locations", expect.schema)):
+            found = found.select(expect.columns)
+            assert found.exceptAll(expect).isEmpty() and expect.exceptAll(found).isEmpty()

@@ -9,8 +9,9 @@ from tests.conftest import data_dir
 from venuepulse.operators import sketches, social, stays
 from venuepulse.plans import jobs, live, queries
 from venuepulse.plans.tables import Tables
+from venuepulse.sources import keyed
 from venuepulse.sources import messages as msg
-from venuepulse.sources.sinks import read_latest, upsert
+from venuepulse.sources.sinks import read_latest
 
 BASE = "odd"
 
@@ -143,11 +144,28 @@ def test_batch_job_rerun_changes_nothing(spark, scratch_dir):
     assert exported.exceptAll(second).count() == 0 and second.exceptAll(exported).count() == 0
 
 
-def test_upsert_replaces_keys_and_keeps_the_rest(spark, scratch_dir):
-    target = f"{scratch_dir}/t"
-    upsert(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), target, ["k"])
-    upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), target, ["k"])
-    assert sorted(map(tuple, read_latest(spark, target).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+def test_upsert_replaces_keys_and_rewrites_only_their_buckets(spark, scratch_dir):
+    target = f"{scratch_dir}/keyed"
+
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "k long, v string")
+
+    def files():
+        return set(keyed.read_keyed(spark, target, "k long, v string").inputFiles())
+
+    keyed.upsert(rows([(i, "old") for i in range(200)]), target, ["k"], buckets=8)
+    before = files()
+    keyed.upsert(rows([(3, "new"), (None, "none")]), target, ["k"])
+    wanted = {i: "old" for i in range(200)} | {3: "new", None: "none"}
+    assert dict(map(tuple, keyed.read_keyed(spark, target, "k long, v string").collect())) == wanted
+    assert len(before & files()) >= len(before) - 2 and before != files()
+    # A write that died before its commit is never read.
+    rows([(5, "lost")]).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{target}/version=3")
+    keyed.upsert(rows([]), target, ["k"])
+    keyed.upsert(rows([(4, "new"), (None, "other")]), target, ["k"])
+    wanted |= {4: "new", None: "other"}
+    assert dict(map(tuple, keyed.read_keyed(spark, target, "k long, v string").collect())) == wanted
+    assert keyed.read_keyed(spark, f"{scratch_dir}/nothing", "k long, v string").isEmpty()
 
 
 def test_incremental_averages_rerun_and_match_full(spark, scratch_dir):

@@ -20,21 +20,21 @@ from venuepulse import schemas
 from venuepulse.plans import jobs, live, queries
 from venuepulse.plans.tables import Tables
 from venuepulse.session import build_session
-from venuepulse.sources.sinks import publish_checkins
+from venuepulse.sources.sinks import append_new, publish_checkins
 from venuepulse.streaming import jobs as stream_jobs
 from venuepulse.streaming.sources import message_stream
 
 
 def _serving_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--serve-format", default=None, help="also append the result to a store of this data source format")
+    parser.add_argument("--serve-format", default=None, help="also append rows that are new to a store of this data source format")
     parser.add_argument("--serve-option", action="append", default=[], metavar="NAME=VALUE", help="option of that store; repeatable")
 
 
 def _serve(result: DataFrame, args: argparse.Namespace) -> None:
-    """Append a job's result to the serving store named on the command line, if any."""
+    """Append what is new in a job's result to the serving store named on the command line, if any."""
     if args.serve_format:
         options = dict(option.split("=", 1) for option in args.serve_option)
-        result.write.format(args.serve_format).options(**options).mode("append").save()
+        append_new(result, args.serve_format, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -59,6 +59,12 @@ def _parser() -> argparse.ArgumentParser:
     located.add_argument("--sep", default=None, help="the venues are text with this separator, not Parquet")
     _serving_options(located)
 
+    both = sub.add_parser("friend-map", help="friend ratings with venue coordinates from three inputs, in one run")
+    for name in ("--friendships", "--ratings", "--venues", "--out"):
+        both.add_argument(name, required=True)
+    both.add_argument("--sep", default=None, help="the inputs are text with this separator, not Parquet")
+    _serving_options(both)
+
     visits = sub.add_parser("visits-stream", help="per-batch visit counts from the message feed")
     visits.add_argument("--messages", required=True, help="folder of message files, or a Kafka topic")
     visits.add_argument("--kafka-servers", default=None, help="read the topic --messages from these brokers")
@@ -94,6 +100,8 @@ def main(argv: list[str] | None = None) -> None:
         _serve(jobs.friend_ratings_batch_job(spark, args.friendships, args.ratings, out, args.fragment, args.sep), args)
     elif args.command == "located-ratings":
         _serve(jobs.located_friend_ratings_job(spark, args.export, args.venues, args.out, args.sep), args)
+    elif args.command == "friend-map":
+        _serve(jobs.friend_map_job(spark, args.friendships, args.ratings, args.venues, args.out, args.sep), args)
     elif args.command == "replay":
         checkins = spark.read.schema(schemas.CHECKINS).parquet(args.checkins)
         if args.kafka_servers:

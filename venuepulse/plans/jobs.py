@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from venuepulse import schemas
 from venuepulse.operators import quality, rankings, social
+from venuepulse.sources.keyed import read_keyed, upsert
 from venuepulse.sources.lines import (
     parse_friend_average_lines,
     parse_friendship_lines,
@@ -22,7 +23,7 @@ from venuepulse.sources.lines import (
     parse_venue_lines,
 )
 from venuepulse.sources.scratch import stored
-from venuepulse.sources.sinks import export_csv, latest_version, read_latest, upsert, write_together, write_version
+from venuepulse.sources.sinks import export_csv, latest_version, read_latest, write_together, write_version
 from venuepulse.sources.tables import read_lines
 
 
@@ -61,8 +62,8 @@ def friend_ratings_batch_job(spark: SparkSession, friendships_path: str, ratings
     edges = friendships if fragment is None else social.users_matching(friendships, fragment)
     write_version(social.friend_rating_rows(edges, ratings), out.detail)
     averages = social.friend_averages(friendships, ratings, fragment)
-    upsert(spark, averages, out.averages, ["user_id", "venue_id"])
-    served = read_latest(spark, out.averages)
+    upsert(averages, out.averages, ["user_id", "venue_id"])
+    served = read_keyed(spark, out.averages, averages.schema)
     export_csv(served.select("user_id", "venue_id", "rating"), out.export)
     return served
 
@@ -85,8 +86,19 @@ def located_friend_ratings_job(spark: SparkSession, export_dir: str, venues_path
     """
     venues = _read_input(spark, venues_path, schemas.VENUES, parse_venue_lines, sep)
     located = social.locate_ratings(read_friend_average_export(spark, export_dir), venues)
-    upsert(spark, located, target, ["user_id", "venue_id"])
-    return read_latest(spark, target)
+    upsert(located, target, ["user_id", "venue_id"])
+    return read_keyed(spark, target, located.schema)
+
+
+def friend_map_job(spark: SparkSession, friendships_path: str, ratings_path: str, venues_path: str, root: str,
+                   sep: str | None = None) -> DataFrame:
+    """Both friend-rating jobs in one run: from three inputs to the located averages behind the per-user map.
+
+    All tables are stored below ``root``; running again on the same inputs leaves their rows as they are.
+    """
+    out = FriendRatingOutputs.under(root)
+    friend_ratings_batch_job(spark, friendships_path, ratings_path, out, sep=sep)
+    return located_friend_ratings_job(spark, out.export, venues_path, f"{root}/friend_rating_locations", sep)
 
 
 def user_friend_rating_map(located: DataFrame, user_id: int) -> DataFrame:
@@ -173,7 +185,7 @@ def publish_changed_averages(spark: SparkSession, store: IncrementalAverages) ->
     if sums is None or done >= newest:
         return
     changed = social.mean_ratings(sums.where(F.col("changed_in") > done))
-    upsert(spark, changed, store.serving, ["user_id", "venue_id"])
+    upsert(changed, store.serving, ["user_id", "venue_id"])
     write_version(spark.createDataFrame([(newest,)], "delivery int"), store.published)
 
 
@@ -210,7 +222,7 @@ def update_friend_averages(spark: SparkSession, friendships: DataFrame, delivere
     publish_changed_averages(spark, store)
     if fold_ratings(spark, friendships, delivered, store, delivery):
         publish_changed_averages(spark, store)
-    return read_latest(spark, store.serving)
+    return read_keyed(spark, store.serving, schemas.FRIEND_AVERAGES)
 
 
 # Current ratings, quarantines and conformed dimensions ----------------------------

@@ -7,7 +7,8 @@ committed, appends the version number to the hidden ``<target>/_commits``
 log; readers take the newest committed version. A write that died half-way
 is never read, and its folder number is skipped by the next write. Nothing
 is deleted, so a rerun on the same input only adds an equal version. One
-writer per table is assumed.
+writer per table is assumed. Tables that take small updates by key are in
+:mod:`venuepulse.sources.keyed`.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def read_latest(spark: SparkSession, target: str, fmt: str = "parquet", schema=N
     return reader.load(f"{target}/version={version}")
 
 
-def _is_existing_path(exc: AnalysisException) -> bool:
+def is_existing_path(exc: AnalysisException) -> bool:
     return "PATH_ALREADY_EXISTS" in str(exc) or "already exists" in str(exc)
 
 
@@ -71,7 +72,7 @@ def write_version(df: DataFrame, target: str, fmt: str = "parquet",
             df.write.format(fmt).options(**options).mode("errorifexists").save(path)
             break
         except AnalysisException as exc:
-            if not _is_existing_path(exc):
+            if not is_existing_path(exc):
                 raise
             version += 1  # left behind by a write that did not commit
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{target}/_commits")
@@ -91,26 +92,22 @@ def write_together(tables: dict[str, DataFrame], target: str) -> str:
                 table.write.mode("errorifexists").parquet(f"{target}/version={version}/{name}")
                 break
             except AnalysisException as exc:
-                if place or not _is_existing_path(exc):
+                if place or not is_existing_path(exc):
                     raise
                 version += 1  # left behind by a run that did not commit; its first table came first
     spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(f"{target}/_commits")
     return f"{target}/version={version}"
 
 
-def upsert(spark: SparkSession, new_rows: DataFrame, target: str, keys: Sequence[str]) -> str:
-    """Keyed upsert: new rows replace old rows with equal keys; others stay.
-
-    ``new_rows`` must hold each key once and is computed once. The merged table is the next version.
-    """
-    old = read_latest(spark, target)
-    if old is None:
-        return write_version(new_rows, target, sort_keys=keys)
-    values = [c for c in new_rows.columns if c not in keys]
-    both = old.withColumn("_new", F.lit(False)).unionByName(new_rows.withColumn("_new", F.lit(True)))
-    newest = F.max_by(F.struct("_new", *values), "_new").alias("_row")
-    merged = both.groupBy(*keys).agg(newest).select(*keys, *[F.col("_row")[c].alias(c) for c in values])
-    return write_version(merged, target, sort_keys=keys)
+def append_new(rows: DataFrame, fmt: str, **options: str) -> None:
+    """Append the rows that a store of any data source format does not hold yet, so that a rerun appends nothing."""
+    try:
+        held = rows.sparkSession.read.schema(rows.schema).format(fmt).options(**options).load()
+        rows = rows.exceptAll(held.select(rows.columns))
+    except AnalysisException as exc:
+        if not no_table_yet(exc):
+            raise
+    rows.write.format(fmt).options(**options).mode("append").save()
 
 
 def write_batch_partition(batch: DataFrame, target: str, batch_id: int) -> None:
