@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from venuepulse import schemas
 from venuepulse.__main__ import main
-from venuepulse.plans import queries
+from venuepulse.plans import live, queries
 from venuepulse.sources.keyed import read_keyed
+from venuepulse.streaming.service import FEATURES, LiveService
 
 
 def test_query_command_stores_the_query(spark, scratch_dir):
@@ -55,3 +58,16 @@ def test_friend_map_command_twice_leaves_all_tables_as_they_are(spark, scratch_d
         for found in (spark.read.orc(f"{scratch_dir}/served"), read_keyed(spark, f"{scratch_dir}/map/friend_rating_locations", expect.schema)):
             found = found.select(expect.columns)
             assert found.exceptAll(expect).isEmpty() and expect.exceptAll(found).isEmpty()
+
+
+def test_live_command_resumes_and_equals_the_single_features(spark, scratch_dir):
+    base, feed = data_dir("odd"), f"{scratch_dir}/feed"
+    messages = spark.read.schema(schemas.CHECKIN_MESSAGES).parquet(f"{base}/checkin_messages.parquet")
+    for late in (True, False):  # half of the partitions, a stop, then the others
+        messages.where(F.col("topic_partition") % 2 == int(late)).coalesce(1).write.mode("append").parquet(feed)
+        main(["live", "--messages", feed, "--tables", base, "--out", f"{scratch_dir}/live", "--once"])
+    service = LiveService(spark, base, f"{scratch_dir}/live")
+    for name in FEATURES:
+        found, expect = service.read(name), getattr(live, name)(spark, base)
+        assert found.columns == expect.columns
+        assert found.exceptAll(expect).isEmpty() and expect.exceptAll(found).isEmpty() and not found.isEmpty(), name

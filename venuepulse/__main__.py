@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from venuepulse import schemas
 from venuepulse.plans import jobs, live, queries
@@ -22,6 +22,7 @@ from venuepulse.plans.tables import Tables
 from venuepulse.session import build_session
 from venuepulse.sources.sinks import append_new, publish_checkins
 from venuepulse.streaming import jobs as stream_jobs
+from venuepulse.streaming.service import FEATURES, LiveService
 from venuepulse.streaming.sources import message_stream
 
 
@@ -37,6 +38,12 @@ def _serve(result: DataFrame, args: argparse.Namespace) -> None:
         append_new(result, args.serve_format, **options)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.kafka_servers:
+        return message_stream(spark, fmt="kafka", subscribe=args.messages, **{"kafka.bootstrap.servers": args.kafka_servers})
+    return message_stream(spark, args.messages)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="venuepulse", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master; taken from spark-submit when omitted")
@@ -74,6 +81,15 @@ def _parser() -> argparse.ArgumentParser:
     visits.add_argument("--every", default="5 seconds")
     visits.add_argument("--unlocated", action="store_true", help="keep venues missing from the venue table")
 
+    features = sub.add_parser("live", help="run the live features side by side on the message feed")
+    features.add_argument("--messages", required=True, help="folder of message files, or a Kafka topic")
+    features.add_argument("--kafka-servers", default=None, help="read the topic --messages from these brokers")
+    features.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    features.add_argument("--out", required=True, help="folder of the live tables and checkpoints, the same after a stop")
+    features.add_argument("--feature", action="append", choices=FEATURES, help="only this one; repeatable")
+    features.add_argument("--every", default="5 seconds")
+    features.add_argument("--once", action="store_true", help="stop after the messages that are there now")
+
     replay = sub.add_parser("replay", help="publish a table of check-ins as messages, one text line each")
     replay.add_argument("--checkins", required=True)
     replay.add_argument("--to", required=True, help="new folder of text files, or a Kafka topic")
@@ -111,12 +127,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         t = Tables(spark, args.tables)
         jobs.refresh_serving_tables(spark, t.checkins, t.friendships, t.ratings, t.venues, args.out).show(truncate=False)
+    elif args.command == "live":
+        service = LiveService(spark, args.tables, args.out)
+        running = service.start(_messages(spark, args), args.feature or FEATURES, args.every, available_now=args.once)
+        for query in running:
+            query.awaitTermination()
     elif args.command == "visits-stream":
-        if args.kafka_servers:
-            messages = message_stream(spark, fmt="kafka", subscribe=args.messages,
-                                      **{"kafka.bootstrap.servers": args.kafka_servers})
-        else:
-            messages = message_stream(spark, args.messages)
+        messages = _messages(spark, args)
         venues = spark.read.schema(schemas.VENUES).parquet(args.venues)
         stream_jobs.venue_visits_stream_job(messages, venues, args.out, args.checkpoint, every=args.every,
                                             located=not args.unlocated).awaitTermination()

@@ -20,6 +20,7 @@ from venuepulse.session import new_work_dir
 from venuepulse.sources import messages as msg
 from venuepulse.sources.sinks import read_batch_partitions
 from venuepulse.streaming import jobs as live
+from venuepulse.streaming import service
 from venuepulse.streaming import stays as live_stays
 from venuepulse.streaming.sources import message_stream
 
@@ -42,17 +43,20 @@ def _finish(query) -> None:
         raise query.exception()
 
 
-def _log(spark: SparkSession, target: str, columns: str) -> DataFrame:
-    """The rows a job has stored, with their batch; none if the feed held no valid check-in."""
-    schema = f"{columns}, batch_id long"
-    stored = read_batch_partitions(spark, target)
-    return spark.createDataFrame([], schema) if stored is None else stored
-
-
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return message_stream(spark, Tables(spark, base_dir).path("checkin_messages"))
 
 
+# All features at once ----------------------------------------------------------------
+
+def live_service_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run every live feature on the whole feed; per live table its name, rows and distinct venues."""
+    live_service = service.LiveService(spark, base_dir, new_work_dir(spark, "live-service"))
+    for query in live_service.start(_stream(spark, base_dir), available_now=True):
+        _finish(query)
+    return live_service.summary()
+
+
 # Per-batch visit counts and the dashboard queries over them --------------------------
 
 def _stored_visits(spark: SparkSession, base_dir: str, located: bool = True) -> DataFrame:
@@ -110,7 +114,7 @@ def checkin_message_dedup_stream(spark: SparkSession, base_dir: str) -> DataFram
                                               available_now=True))
     parsed = msg.parse_checkin_messages(Tables(spark, base_dir).messages).select(*msg.PARSED_COLUMNS)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in parsed.schema)
-    return live.latest_per_key(_log(spark, target, columns), ["checkin_id"]).select(*msg.PARSED_COLUMNS)
+    return live.latest_per_key(live.stored_log(spark, target, columns), ["checkin_id"]).select(*msg.PARSED_COLUMNS)
 
 
 # Windowed and running counts -----------------------------------------------------------
@@ -121,7 +125,7 @@ def windowed_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFram
     target = run.out("window_visits")
     _finish(live.windowed_venue_visits_stream(_stream(spark, base_dir), target, run.checkpoint,
                                               available_now=True))
-    return live.window_totals(_log(spark, target, "window_start timestamp, venue_id long, visits long"))
+    return live.window_totals(live.stored_log(spark, target, "window_start timestamp, venue_id long, visits long"))
 
 
 def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +135,7 @@ def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame
     _finish(live.running_venue_visits_stream(_stream(spark, base_dir), Tables(spark, base_dir).venues, target,
                                              run.checkpoint, available_now=True))
     return live.latest_per_key(
-        _log(spark, target, "venue_id long, visits long, latitude double, longitude double"), ["venue_id"]).select(
+        live.stored_log(spark, target, "venue_id long, visits long, latitude double, longitude double"), ["venue_id"]).select(
         "venue_id", "visits", "latitude", "longitude")
 
 
@@ -142,7 +146,7 @@ def top_venues_by_group_stream(spark: SparkSession, base_dir: str, n: int = 10)
     target = run.out("group_window_visits")
     _finish(live.top_venues_by_group_stream(_stream(spark, base_dir), t.members, t.venues, target,
                                             run.checkpoint, available_now=True))
-    log = _log(spark, target, "window_start timestamp, visitor_group string, venue_id long, visits long")
+    log = live.stored_log(spark, target, "window_start timestamp, visitor_group string, venue_id long, visits long")
     return live.top_venues_by_group(log, n)
 
 
@@ -152,7 +156,7 @@ def friends_favourites_stream(spark: SparkSession, base_dir: str, n: int = 10) -
     run = _Run(spark, "friends-favourites")
     target = run.out("friend_window_visits")
     _finish(live.friends_favourites_stream(_stream(spark, base_dir), target, run.checkpoint, available_now=True))
-    log = _log(spark, target, "window_start timestamp, friend_id long, venue_id long, checkins long")
+    log = live.stored_log(spark, target, "window_start timestamp, friend_id long, venue_id long, checkins long")
     return live.friends_favourites(log, t.friendships, n)
 
 

@@ -38,6 +38,13 @@ def static_dimension(df: DataFrame) -> DataFrame:
     return cached
 
 
+def stored_log(spark: SparkSession, target: str, columns: str) -> DataFrame:
+    """The rows a job has stored, with their batch; none if the feed held no valid check-in."""
+    schema = f"{columns}, batch_id long"
+    stored = read_batch_partitions(spark, target)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
     """From an update log, the newest row of each key (by ``order``)."""
     value_cols = [c for c in log.columns if c not in keys and c != order]
