@@ -28,7 +28,8 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNKNOWN = "und"
-BATCH = 512  # windows scored at once
+BATCH = 128  # windows scored at once; their responses take some 2 MB per width
+ROWS_AT_ONCE = 1024
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -187,10 +188,12 @@ def keep_identified(docs: DataFrame, model: ByteNetwork | None, least_score: flo
     """The rows of ``docs`` whose text has a recognisable language, all columns unchanged, without a shuffle."""
     def keep(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            text = batch.column(place)
-            found = next(_predict(iter([pa.RecordBatch.from_arrays([text, text], names=["row", "text"])]), model))
-            known = pc.and_(pc.not_equal(found["lang_pred"], UNKNOWN), pc.greater_equal(found["score"], least_score))
-            yield batch.filter(known)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):  # what is kept is copied, so few texts at once
+                part = batch.slice(at, ROWS_AT_ONCE)
+                text = part.column(place)
+                found = next(_predict(iter([pa.RecordBatch.from_arrays([text, text], names=["row", "text"])]), model))
+                known = pc.and_(pc.not_equal(found["lang_pred"], UNKNOWN), pc.greater_equal(found["score"], least_score))
+                yield part.filter(known)
 
     place = docs.columns.index(text_col)
     return docs.mapInArrow(keep, docs.schema)
