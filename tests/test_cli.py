@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from venuepulse import schemas
 from venuepulse.__main__ import main
 from venuepulse.plans import live, queries
+from venuepulse.plans.tables import Tables
 from venuepulse.sources.keyed import read_keyed
+from venuepulse.streaming.jobs import stored_visit_totals
 from venuepulse.streaming.service import FEATURES, LiveService
 
 
@@ -46,6 +51,23 @@ def test_replay_command_publishes_every_checkin(spark, scratch_dir):
     assert spark.read.text(f"{scratch_dir}/messages").count() == spark.read.parquet(f"{base}/checkins.parquet").count()
 
 
+def test_paced_replay_is_counted_while_it_is_sent(spark, scratch_dir):
+    base, feed = data_dir("odd"), f"{scratch_dir}/feed"
+    checkins = f"{base}/checkins.parquet"
+    replay = ["replay", "--checkins", checkins, "--to", feed, "--progress", f"{scratch_dir}/replay", "--pieces", "3", "--every", "1 second"]
+    count = ["visits-stream", "--messages", feed, "--venues", f"{base}/venues.parquet", "--out", f"{scratch_dir}/visits",
+             "--checkpoint", f"{scratch_dir}/checkpoint", "--once"]
+    sender = subprocess.Popen([sys.executable, "-m", "venuepulse", "--master", "local[2]", *replay])
+    while sender.poll() is None:  # each run goes on where the last one stopped
+        main(count)
+    assert sender.returncode == 0
+    main(replay)  # everything has been sent, so this sends nothing
+    main(count)
+    found = stored_visit_totals(spark, f"{scratch_dir}/visits").select("venue_id", "visits")
+    expect = queries.venue_visit_counts(spark, base).join(Tables(spark, base).venues.select("venue_id"), "venue_id", "left_semi")
+    assert found.exceptAll(expect).isEmpty() and expect.where("visits > 0").exceptAll(found).isEmpty() and not found.isEmpty()
+
+
 def test_friend_map_command_twice_leaves_all_tables_as_they_are(spark, scratch_dir):
     base = data_dir("sf0.001")
     for name, columns in (("friendships", ["friend_id", "user_id"]), ("ratings", ["user_id", "venue_id", "rating"]),

@@ -202,6 +202,28 @@ def test_compacted_logs_read_the_same(spark, scratch_dir):
     assert summed == [(1, 11), (2, 16), (3, 1)]
 
 
+def test_jobs_fold_their_stores_and_log_first_rows(spark, scratch_dir, caplog):
+    caplog.set_level("INFO", logger=live.log.name)
+    venues = Tables(spark, data_dir(BASE)).venues
+    located, unlocated, running = (f"{scratch_dir}/{name}" for name in ("located", "unlocated", "running"))
+    columns = "venue_id long, visits long, latitude double, longitude double"
+    base, _ = _run_twice(spark, f"{scratch_dir}/a", lambda s, c: live.venue_visits_stream_job(
+        s, venues, located, c, available_now=True, show=2, fold_every=2))
+    assert "batch 0:\n  {'venue_id': " in caplog.text
+    _run_twice(spark, f"{scratch_dir}/b", lambda s, c: live.venue_visits_stream_job(
+        s, venues, unlocated, c, available_now=True, located=False, fold_every=3))
+    _run_twice(spark, f"{scratch_dir}/c", lambda s, c: live.running_venue_visits_stream(
+        s, venues, running, c, available_now=True, fold_every=2))
+    for target in (located, unlocated, running):
+        log = live.stored_batches(spark, target)
+        assert log.count() < read_batch_partitions(spark, target).count()
+        assert log.where("batch_id = 0").isEmpty()  # folded into a later one
+    assert_same_rows(live.stored_visit_totals(spark, located), ORACLES["venue_visits_stream_job"], base)
+    assert_same_rows(live.stored_visit_totals(spark, unlocated, located=False), ORACLES["venue_visits_unlocated_stream_job"], base)
+    totals = live.latest_per_key(live.stored_log(spark, running, columns), ["venue_id"])
+    assert_same_rows(totals.select("venue_id", "visits", "latitude", "longitude"), ORACLES["running_venue_visits_stream"], base)
+
+
 def test_feed_without_checkins_gives_no_rows(spark, scratch_dir):
     """Every live query keeps its columns when all messages are blank."""
     from venuepulse.plans import live as live_plans

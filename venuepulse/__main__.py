@@ -6,13 +6,15 @@ Examples::
     python -m venuepulse located-ratings --export /shared/friend/friend_averages_csv \\
         --venues V.parquet --out /shared/friend/locations
     python -m venuepulse visits-stream --messages /landing/messages --venues V.parquet \\
-        --out /shared/visits --checkpoint /shared/checkpoints/visits
+        --out /shared/visits --checkpoint /shared/checkpoints/visits --show 5
+    python -m venuepulse replay --checkins C.parquet --to /landing/messages --progress /shared/replay
     python -m venuepulse query top_venues_by_category --tables /data/checkins --out /shared/top
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,7 @@ from venuepulse.plans.tables import Tables
 from venuepulse.session import build_session
 from venuepulse.sources.sinks import append_new, publish_checkins
 from venuepulse.streaming import jobs as stream_jobs
+from venuepulse.streaming.replay import replay_history
 from venuepulse.streaming.service import FEATURES, LiveService
 from venuepulse.streaming.sources import message_stream
 
@@ -41,7 +44,7 @@ def _serve(result: DataFrame, args: argparse.Namespace) -> None:
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka_servers:
         return message_stream(spark, fmt="kafka", subscribe=args.messages, **{"kafka.bootstrap.servers": args.kafka_servers})
-    return message_stream(spark, args.messages)
+    return message_stream(spark, args.messages, create=True)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,6 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     visits.add_argument("--checkpoint", required=True)
     visits.add_argument("--every", default="5 seconds")
     visits.add_argument("--unlocated", action="store_true", help="keep venues missing from the venue table")
+    visits.add_argument("--show", type=int, default=0, metavar="N", help="log the first N counts of each micro-batch")
+    visits.add_argument("--once", action="store_true", help="stop after the messages that are there now")
 
     features = sub.add_parser("live", help="run the live features side by side on the message feed")
     features.add_argument("--messages", required=True, help="folder of message files, or a Kafka topic")
@@ -94,6 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--checkins", required=True)
     replay.add_argument("--to", required=True, help="new folder of text files, or a Kafka topic")
     replay.add_argument("--kafka-servers", default=None, help="publish to the topic --to at these brokers")
+    replay.add_argument("--progress", default=None, metavar="FOLDER",
+                        help="send piece by piece into a feed that live commands read, and remember here what was sent")
+    replay.add_argument("--pieces", type=int, default=12, help="with --progress: number of pieces, about")
+    replay.add_argument("--every", default="5 seconds", help="with --progress: time between two pieces")
 
     refresh = sub.add_parser("refresh", help="rebuild all serving tables in one run, for a nightly schedule")
     refresh.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -120,8 +129,12 @@ def main(argv: list[str] | None = None) -> None:
         _serve(jobs.friend_map_job(spark, args.friendships, args.ratings, args.venues, args.out, args.sep), args)
     elif args.command == "replay":
         checkins = spark.read.schema(schemas.CHECKINS).parquet(args.checkins)
-        if args.kafka_servers:
-            publish_checkins(checkins, args.to, "kafka", topic=args.to, **{"kafka.bootstrap.servers": args.kafka_servers})
+        brokers = {"kafka.bootstrap.servers": args.kafka_servers}
+        if args.progress:
+            feed = {"fmt": "kafka", **brokers} if args.kafka_servers else {}
+            replay_history(checkins, args.to, args.progress, args.pieces, args.every, **feed)
+        elif args.kafka_servers:
+            publish_checkins(checkins, args.to, "kafka", topic=args.to, **brokers)
         else:
             publish_checkins(checkins, args.to)
     elif args.command == "refresh":
@@ -135,8 +148,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "visits-stream":
         messages = _messages(spark, args)
         venues = spark.read.schema(schemas.VENUES).parquet(args.venues)
-        stream_jobs.venue_visits_stream_job(messages, venues, args.out, args.checkpoint, every=args.every,
-                                            located=not args.unlocated).awaitTermination()
+        if args.show:
+            logging.basicConfig(format="%(message)s")
+            stream_jobs.log.setLevel(logging.INFO)
+        stream_jobs.venue_visits_stream_job(messages, venues, args.out, args.checkpoint, every=args.every, available_now=args.once,
+                                            located=not args.unlocated, show=args.show).awaitTermination()
     else:
         plan = getattr(queries, args.name, None) or getattr(live, args.name, None)
         if plan is None:

@@ -22,6 +22,7 @@ from venuepulse.sources.sinks import read_batch_partitions
 from venuepulse.streaming import jobs as live
 from venuepulse.streaming import service
 from venuepulse.streaming import stays as live_stays
+from venuepulse.streaming.replay import replay_history
 from venuepulse.streaming.sources import message_stream
 
 
@@ -92,6 +93,19 @@ def traffic_intensity_map_query(spark: SparkSession, base_dir: str, n: int = 500
     return traffic_intensity_map(_stored_visits(spark, base_dir), n)
 
 
+def live_traffic_replay_job(spark: SparkSession, base_dir: str, pieces: int = 4) -> DataFrame:
+    """Fill the traffic map from history: the live count runs while all past check-ins are sent to its feed."""
+    t, run = Tables(spark, base_dir), _Run(spark, "traffic-replay")
+    feed, target = run.out("feed"), run.out("venue_visits")
+    counting = live.venue_visits_stream_job(message_stream(spark, feed, create=True), t.venues, target, run.checkpoint, show=5)
+    try:
+        replay_history(t.checkins, feed, run.out("replay"), pieces)
+        counting.processAllAvailable()
+    finally:
+        counting.stop()
+    return live.stored_visit_totals(spark, target)
+
+
 # Ingestion and deduplication ---------------------------------------------------------
 
 def checkin_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,10 @@ committed as a version of ``snapshot_dir`` together with the last batch id it
 covers. Readers then combine the snapshot with only the newer batch
 partitions, which Spark prunes by ``batch_id``. Nothing is deleted; old batch
 partitions simply stop being read.
+
+The streaming jobs fold their own stores as they run (:func:`store_batch`), into a hidden
+folder inside the store; :func:`stored_batches` reads such a store. The other functions keep
+the snapshot wherever the caller wants it.
 """
 
 from __future__ import annotations
@@ -16,8 +20,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuepulse.sources.sinks import read_batch_partitions, read_latest, write_version
-from venuepulse.streaming.jobs import latest_per_key
+from venuepulse.sources.sinks import read_batch_partitions, read_latest, write_batch_partition, write_version
+
+FOLD_EVERY = 720  # micro-batches: an hour of 5-second batches
+FOLDED = "_folded"  # Spark's readers pass over folders whose name begins with an underscore
+
+
+def latest_per_key(log: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
+    """From an update log, the newest row of each key (by ``order``)."""
+    value_cols = [c for c in log.columns if c not in keys and c != order]
+    newest = F.max_by(F.struct(*value_cols), order).alias("v")
+    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
 
 def _last_batch(stored: DataFrame) -> int:
@@ -85,3 +98,24 @@ def compact_batch_sums(spark: SparkSession, log_dir: str, keys: Sequence[str], m
         return rows.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
 
     return _compact(spark, log_dir, snapshot_dir, fold)
+
+
+def store_batch(batch: DataFrame, target: str, batch_id: int, fold: Callable[[DataFrame], DataFrame],
+                every: int = FOLD_EVERY) -> None:
+    """Store a micro-batch; after each ``every`` batches, fold all stored ones with ``fold``.
+
+    ``fold`` must give the same result on folded and newer rows together as on all single
+    batches. A run that dies while folding leaves the earlier snapshot in force.
+    """
+    write_batch_partition(batch, target, batch_id)
+    if (batch_id + 1) % every == 0:
+        _compact(batch.sparkSession, target, f"{target}/{FOLDED}", fold)
+
+
+def stored_batches(spark: SparkSession, target: str) -> DataFrame | None:
+    """The rows of a store with their ``batch_id``: folded ones, then those of newer batches; None before the first."""
+    stored = read_batch_partitions(spark, target)
+    snap, upto = _snapshot(spark, f"{target}/{FOLDED}")
+    if stored is None or snap is None:
+        return stored
+    return snap.unionByName(stored.where(F.col("batch_id") > upto).select(*snap.columns))

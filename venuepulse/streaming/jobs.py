@@ -10,6 +10,7 @@ log and are exactly-once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,8 +25,11 @@ from venuepulse.operators.traffic import total_visits
 from venuepulse.operators.visitors import label_visitors
 from venuepulse.sources.messages import PARSED_COLUMNS, parse_checkin_messages, tag_messages
 from venuepulse.sources.sinks import read_batch_partitions, write_batch_partition
+from venuepulse.streaming.compaction import FOLD_EVERY, latest_per_key, store_batch, stored_batches
 from venuepulse.streaming.sources import start
 
+log = logging.getLogger(__name__)
+
 
 def static_dimension(df: DataFrame) -> DataFrame:
     """Read a static table once for the joins of every micro-batch.
@@ -41,28 +45,30 @@ def static_dimension(df: DataFrame) -> DataFrame:
 def stored_log(spark: SparkSession, target: str, columns: str) -> DataFrame:
     """The rows a job has stored, with their batch; none if the feed held no valid check-in."""
     schema = f"{columns}, batch_id long"
-    stored = read_batch_partitions(spark, target)
+    stored = stored_batches(spark, target)
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
-    """From an update log, the newest row of each key (by ``order``)."""
-    value_cols = [c for c in log.columns if c not in keys and c != order]
-    newest = F.max_by(F.struct(*value_cols), order).alias("v")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+# Visit counts per micro-batch -------------------------------------------------
 
+def log_first_rows(spark: SparkSession, target: str, batch_id: int, n: int) -> None:
+    """Log the first ``n`` rows that a micro-batch has stored, read back from its own files."""
+    stored = read_batch_partitions(spark, f"{target}/batch_id={batch_id}")
+    rows = [] if stored is None else stored.limit(n).collect()
+    log.info("batch %d:%s", batch_id, "".join(f"\n  {row.asDict()}" for row in rows) or " no rows")
 
-# Visit counts per micro-batch -------------------------------------------------
 
 def venue_visits_stream_job(messages: DataFrame, venues: DataFrame, target: str, checkpoint: str,
                             every: str = "5 seconds", available_now: bool = False,
-                            located: bool = True) -> StreamingQuery:
+                            located: bool = True, show: int = 0, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Count valid check-ins per venue in each micro-batch and store them by batch id.
 
     With ``located`` the counts carry the venue's coordinates and venues
     missing from the dimension are dropped; the dimension is read once at
     start. Without it every venue id is kept. Counting runs before the join,
-    so the join sees one row per venue and batch.
+    so the join sees one row per venue and batch. The first ``show`` rows of each
+    batch are logged. After each ``fold_every`` batches the stored counts are summed
+    per venue, so that reading them takes no longer however long the job has run.
     """
     spots = static_dimension(venues.select("venue_id", "latitude", "longitude")) if located else None
 
@@ -70,20 +76,22 @@ def venue_visits_stream_job(messages: DataFrame, venues: DataFrame, target: str,
         counts = parse_checkin_messages(batch).groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits"))
         if spots is not None:
             counts = counts.join(spots, "venue_id")
-        write_batch_partition(counts, target, batch_id)
+        store_batch(counts, target, batch_id, total_visits if located else _visit_sums, fold_every)
+        if show:
+            log_first_rows(batch.sparkSession, target, batch_id, show)
 
     return start(messages.writeStream.foreachBatch(store), checkpoint, every, available_now)
 
 
+def _visit_sums(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("venue_id").agg(F.sum("visits").cast("long").alias("visits"))
+
+
 def stored_visit_totals(spark: SparkSession, target: str, located: bool = True) -> DataFrame:
-    """Final totals per venue from the stored per-batch counts."""
-    stored = read_batch_partitions(spark, target)
-    if stored is None:
-        cols = "venue_id bigint, visits bigint" + (", latitude double, longitude double" if located else "")
-        return spark.createDataFrame([], cols)
+    """Final totals per venue from the stored counts."""
     if located:
-        return total_visits(stored)
-    return stored.groupBy("venue_id").agg(F.sum("visits").cast("long").alias("visits"))
+        return total_visits(stored_log(spark, target, "venue_id long, visits long, latitude double, longitude double"))
+    return _visit_sums(stored_log(spark, target, "venue_id long, visits long"))
 
 
 # Ingestion ------------------------------------------------------------------
@@ -195,18 +203,20 @@ def _update_log(aggregated: DataFrame, target: str, checkpoint: str, every: str
 
 
 def running_venue_visits_stream(messages: DataFrame, venues: DataFrame, target: str, checkpoint: str,
-                                every: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
+                                every: str = "5 seconds", available_now: bool = False,
+                                fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Running visit totals per known venue, emitted with coordinates as they change.
 
     Check-ins at unknown venues are dropped before the aggregation, so the
-    state holds known venues only.
+    state holds known venues only. After each ``fold_every`` batches only the newest total
+    of each venue is kept for readers.
     """
     spots = static_dimension(venues.select("venue_id", "latitude", "longitude"))
     totals = (parse_checkin_messages(messages).join(spots.select("venue_id"), "venue_id", "left_semi")
               .groupBy("venue_id").agg(F.count(F.lit(1)).alias("visits")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.join(spots, "venue_id"), target, batch_id)
+        store_batch(batch.join(spots, "venue_id"), target, batch_id, lambda rows: latest_per_key(rows, ["venue_id"]), fold_every)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, checkpoint, every, available_now)

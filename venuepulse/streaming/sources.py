@@ -24,22 +24,32 @@ def conform_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def _is_file(spark: SparkSession, path: str, create: bool) -> bool:
+    """Whether ``path`` is a single file, asked of the path alone; with ``create`` a missing folder is made."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place):
+        return files.getFileStatus(place).isFile()
+    if create and files.globStatus(place) is None:  # a pattern without matches gives an empty list
+        files.mkdirs(place)
+    return False
+
+
 def message_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
-                   max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
+                   max_files_per_trigger: int | None = None, create: bool = False, **options: str) -> DataFrame:
     """Check-in messages as a streaming DataFrame in the message schema.
 
     ``fmt="kafka"`` subscribes to a topic (pass ``subscribe`` and the broker
     options). For files, ``path`` is a folder of Parquet files or a single
     file; a single file is streamed from its folder through a file-name filter.
+    With ``create`` the folder may be missing until the first message is sent.
     """
     if fmt == "kafka":
         return conform_kafka(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.schema(schemas.CHECKIN_MESSAGES).format(fmt).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.schema(schemas.CHECKIN_MESSAGES).format(fmt).load(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(posixpath.basename(path.rstrip("/")))
-    if single:
+    if _is_file(spark, path, create):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
