@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 BLOCK = 2048  # bytes compressed at once, so that the dictionary matters in long texts too
 DICTIONARY_BYTES = 262_144
+PIECE = 256  # bytes of a text that enter a dictionary together
 LEVEL = 3
 GOOD_AT = 0.7
 
@@ -73,25 +75,37 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return (*map(float, slopes), float(weights[-1] - slopes @ center))
 
 
+def _dictionary(texts: list[str]) -> bytes:
+    """Pieces of ``PIECE`` bytes from all over the texts: one of each text, then a second one, until it is full."""
+    cut = []
+    for place, data in enumerate(text.encode() for text in texts):
+        pieces = [data[at:at + PIECE] for at in range(0, len(data), PIECE)]
+        first = place % len(pieces)  # so that single pieces are not all openings
+        cut.append(pieces[first:] + pieces[:first])
+    chosen = [piece for turn in zip_longest(*cut) for piece in turn if piece]
+    return b"\n".join(chosen[:DICTIONARY_BYTES // PIECE])[:DICTIONARY_BYTES]
+
+
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, examples: int = 4000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
 ) -> QualityModel | None:
     """Fit on up to ``examples`` texts per label, chosen by a hash of the id; None unless both labels occur.
 
-    Of each text up to two blocks are used for fitting, so the sample on the driver is bounded.
+    A text longer than two blocks is represented by four pieces of half a block, one from each of its
+    quarters, so the sample on the driver is bounded.
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL")
     chosen = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(examples) for label in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, 2 * BLOCK).alias("text")).where("text <> ''")
+    size = F.char_length(text_col)
+    quarters = F.concat(*[F.substring(text_col, F.floor(size * q / 4).cast("int") + 1, BLOCK // 2) for q in range(4)])
+    text = F.when(size <= 2 * BLOCK, F.col(text_col)).otherwise(quarters)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).where("text <> ''")
     # The sample is bounded, so it may be broadcast to the documents.
     rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").orderBy(F.xxhash64("id"), "text").collect()
     by_label = {label: list(dict.fromkeys(r["text"] for r in rows if r["label"] == label)) for label in (0, 1)}
     if min(map(len, by_label.values())) < 2:
         return None
-    content = {}
-    for label, found in by_label.items():
-        half, size = found[::2], DICTIONARY_BYTES // max(1, len(found[::2]))
-        content[label] = b"\n".join(t.encode()[:max(size, 256)] for t in half)[:DICTIONARY_BYTES]
+    content = {label: _dictionary(found[::2]) for label, found in by_label.items()}
     shortest = min(map(len, content.values()))  # equal sizes, so that neither has an advantage
     sizes = _Sizes(content[1][:shortest], content[0][:shortest])
     x = np.array([sizes(t) for label in (0, 1) for t in by_label[label][1::2]])

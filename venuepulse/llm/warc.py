@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FILE_BYTES = 256 * 2**20  # of payload on average; readers load a file whole, and none of over 2 GB
 RECORDS_PER_FILE = 10_000
 LINES_PER_BLOCK = 3_000
 GZIP = 31  # zlib's window setting for gzip members
@@ -115,9 +116,12 @@ def write_archives(
         pages.withColumn("digest", F.sha1(payload)).join(revisits.hint("shuffle_hash"), same, "left")
         .select("page_id", "url", "html", "refers_to")
     )
+    # The join deals the pages by hash, so that every file gets pages of all sizes.
+    mean = pages.agg(F.avg(F.octet_length(payload))).collect()[0][0]
+    records = max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / max(mean or 0, 1))))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (rows.mapInArrow(partial(_records, date=date), "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(target))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", records).text(target))
 
 
 def _members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
