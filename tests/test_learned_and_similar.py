@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from venuepulse import schemas
-from venuepulse.operators import rating_model, similarity
+from venuepulse.operators import rating_model, similarity, social, visitors
 from venuepulse.plans import jobs, queries
 from venuepulse.plans.tables import Tables
 from venuepulse.streaming import stays as live_stays
@@ -108,3 +108,33 @@ def test_live_crowd_forgets_ended_stays_and_survives_restarts(spark, scratch_dir
     assert crowd() == {10: 1, 11: 1, 12: 1, 13: 1}
     later = datetime(2026, 1, 5, 14, 30, tzinfo=timezone.utc)
     assert crowd(as_of=later) == {11: 1, 12: 1}  # nobody sent anything new
+
+
+def test_estimated_homes_label_visitors_only_where_a_home_is_missing(spark):
+    members = spark.createDataFrame([(1, 10.0, 10.0), (2, None, 10.0), (3, float("nan"), 0.0)],
+                                    "user_id long, home_latitude double, home_longitude double")
+    venues = spark.createDataFrame([(5, 50.0, 8.0)], "venue_id long, latitude double, longitude double")
+    checkins = spark.sql("""
+        SELECT id AS checkin_id, user_id, 5L AS venue_id, CAST(latitude AS double) AS latitude, 8.0D AS longitude, timestamp_seconds(seconds) AS created_at
+        FROM VALUES (1L, 1L, 50, 1700000000), (2L, 2L, 50, 1700000000), (3L, 2L, 50, 1700100000), (4L, 2L, 20, 1700000000),
+                    (5L, 2L, 20, 1700000001), (6L, 2L, 20, 1700000002), (7L, 3L, 50, 1000) AS t(id, user_id, latitude, seconds)""")
+    estimates = visitors.member_home_estimates(members, checkins.union(checkins))
+    assert [tuple(row) for row in estimates.collect()] == [(2, 50.0, 8.0, 2, 2)]  # two days count more than three visits
+    filled = visitors.with_estimated_homes(members, estimates)
+    groups = visitors.classify_visitors(checkins, filled, venues).select("user_id", "visitor_group").distinct().collect()
+    assert {tuple(row) for row in groups} == {(1, "tourist"), (2, "local"), (3, "unknown")}
+
+
+def test_suggestions_count_every_edge_of_widely_followed_accounts(spark, monkeypatch):
+    """Against a brute-force count, with every account split over several tasks."""
+    pairs = {(a * a + b) % 23 * 100 + (a + 3 * b) % 23 for a in range(23) for b in range(9)}
+    follows = {(p // 100, p % 100) for p in pairs if p // 100 != p % 100}  # (friend, user)
+    monkeypatch.setattr(social.share_with_followers, "__defaults__", (2,))
+    found = {(r.user_id, r.suggested_id): r.common for r in social.friend_candidates(
+        spark.createDataFrame(sorted(follows), "friend_id long, user_id long")).collect()}
+    expect = {}
+    for friend, user in follows:
+        for other, follower in follows:
+            if follower == friend and other != user and (other, user) not in follows:
+                expect[user, other] = expect.get((user, other), 0) + 1
+    assert found == expect and found

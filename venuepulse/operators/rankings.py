@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.functions import category_key
-from venuepulse.operators.social import friend_averages, share_with_followers
+from venuepulse.operators.social import friend_averages, friend_candidates, share_with_followers
 from venuepulse.operators.traffic import visit_counts
 from venuepulse.sources.scratch import stored
 
@@ -138,3 +138,23 @@ def recommend_by_category(averages: DataFrame, ratings: DataFrame, venues: DataF
     )
     return top_n(candidates, ["user_id", "category_key"], [F.desc(F.round("rating", 9)), F.asc("venue_id")], n).select(
         "user_id", "category_key", "rank", "venue_id", "rating")
+
+
+def friend_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
+    """Per user the ``n`` accounts to follow that most of their followed accounts follow."""
+    return top_n(friend_candidates(edges), ["user_id"], [F.desc("common"), F.asc("suggested_id")], n).select(
+        "user_id", "rank", "suggested_id", "common")
+
+
+def visit_based_recommendations(checkins: DataFrame, similar: DataFrame, n: int = 10) -> DataFrame:
+    """Per user the ``n`` unvisited venues most similar to the visited ones, by ``similar`` (venue_id, other_venue_id, similarity).
+
+    Similarities are added as decimals, so that equal scores stay equal in any order of adding.
+    """
+    visited = checkins.select("user_id", "venue_id").distinct()
+    near = similar.select("venue_id", "other_venue_id", F.col("similarity").cast("decimal(20,17)").alias("similarity"))
+    scores = (
+        visited.join(near, "venue_id").groupBy("user_id", F.col("other_venue_id").alias("venue_id"))
+        .agg(F.sum("similarity").cast("double").alias("score")).join(visited, ["user_id", "venue_id"], "left_anti")
+    )
+    return top_n(scores, ["user_id"], [F.desc(F.round("score", 9)), F.asc("venue_id")], n).select("user_id", "rank", "venue_id", "score")

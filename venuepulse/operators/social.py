@@ -184,6 +184,18 @@ def friendship_cleanup(friendships: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def friend_candidates(edges: DataFrame) -> DataFrame:
+    """(user_id, suggested_id, common): accounts that a user does not follow but ``common`` followed ones do.
+
+    ``edges`` must be distinct and free of self loops. An account with many followers that
+    itself follows many fans out over several tasks.
+    """
+    followed_by_friend = edges.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("suggested_id"))
+    common = share_with_followers(edges, followed_by_friend).where("suggested_id <> user_id").groupBy(
+        "user_id", "suggested_id").agg(F.count(F.lit(1)).alias("common"))
+    return common.join(edges.withColumnRenamed("friend_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+
+
 def friend_circles(friendships: DataFrame) -> DataFrame:
     """Connected components of the undirected graph: (user_id, circle_id, circle_size), named by their smallest id."""
     members = connected_components(friendships.select(F.col("friend_id").alias("a"), F.col("user_id").alias("b")))

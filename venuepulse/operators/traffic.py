@@ -180,3 +180,32 @@ def venue_visit_trends(checkins: DataFrame) -> DataFrame:
         "week_start", "venue_id", "visits",
         F.coalesce("previous_visits", F.lit(0)).cast("long").alias("previous_visits"),
         (F.col("visits") - F.coalesce("previous_visits", F.lit(0))).cast("long").alias("change"))
+
+
+def map_tiles(totals: DataFrame, deepest: int = 12) -> DataFrame:
+    """Visit totals summed into square map cells of 1 / 2^zoom degrees, for zoom levels 0 to ``deepest``.
+
+    Per cell: its venues, their visits and the busiest of them, ties to the lower id. Venues
+    without a position on earth are left out.
+    """
+    placed = totals.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    leveled = placed.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    width = F.pow(F.lit(2.0), F.col("zoom"))
+    cells = leveled.groupBy("zoom", F.floor(F.col("longitude") * width).alias("x"), F.floor(F.col("latitude") * width).alias("y"))
+    return cells.agg(F.count(F.lit(1)).alias("venues"), F.sum("visits").alias("visits"),
+                     F.min_by("venue_id", F.struct(-F.col("visits"), "venue_id")).alias("busiest_venue_id"))
+
+
+def against_usual(hourly: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Visits per hour and venue (hour_start, venue_id, visits) next to the venue's mean for that hour of day.
+
+    The mean is over all days of the history from 2000 on (earlier times come from reset clocks);
+    ``ratio`` is null where the venue was never visited at that hour.
+    """
+    history = checkins.where(F.unix_micros("created_at") >= 946_684_800_000_000)
+    days = history.select(utc_date(F.col("created_at")).alias("day")).distinct().agg(F.count(F.lit(1)).alias("days"))
+    usual = history.groupBy("venue_id", hour_of_day(F.col("created_at")).alias("hour")).agg(F.count(F.lit(1)).alias("past"))
+    mean = F.coalesce(F.col("past"), F.lit(0)) / F.greatest("days", F.lit(1))
+    joined = hourly.withColumn("hour", hour_of_day(F.col("hour_start"))).join(usual, ["venue_id", "hour"], "left").crossJoin(F.broadcast(days))
+    return joined.select("hour_start", "venue_id", "visits", mean.alias("usual"),
+                         F.when(F.col("past") > 0, F.col("visits") / mean).alias("ratio"))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuepulse.operators import rankings, stays
-from venuepulse.operators.traffic import traffic_intensity_map, traffic_map
+from venuepulse.operators.traffic import against_usual, map_tiles, traffic_intensity_map, traffic_map
 from venuepulse.plans.tables import Tables
 from venuepulse.session import new_work_dir
 from venuepulse.sources import messages as msg
-from venuepulse.sources.sinks import read_batch_partitions
+from venuepulse.sources.sinks import read_batch_partitions, read_latest, write_version
 from venuepulse.streaming import jobs as live
 from venuepulse.streaming import service
 from venuepulse.streaming import stays as live_stays
@@ -93,6 +93,13 @@ def traffic_intensity_map_query(spark: SparkSession, base_dir: str, n: int = 500
     return traffic_intensity_map(_stored_visits(spark, base_dir), n)
 
 
+def traffic_map_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All venues' live visits as map cells per zoom level, stored in order of zoom for the dashboard."""
+    target = f"{new_work_dir(spark, 'map-tiles')}/map_tiles"
+    write_version(map_tiles(_stored_visits(spark, base_dir)), target, sort_keys=["zoom", "x", "y"])
+    return read_latest(spark, target)
+
+
 def live_traffic_replay_job(spark: SparkSession, base_dir: str, pieces: int = 4) -> DataFrame:
     """Fill the traffic map from history: the live count runs while all past check-ins are sent to its feed."""
     t, run = Tables(spark, base_dir), _Run(spark, "traffic-replay")
@@ -142,6 +149,15 @@ def windowed_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFram
     return live.window_totals(live.stored_log(spark, target, "window_start timestamp, venue_id long, visits long"))
 
 
+def busier_than_usual_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each venue's live check-ins per hour next to what is usual there at that hour of day."""
+    run = _Run(spark, "busier-than-usual")
+    target = run.out("hourly_visits")
+    _finish(live.windowed_venue_visits_stream(_stream(spark, base_dir), target, run.checkpoint, "1 hour", available_now=True))
+    hourly = live.window_totals(live.stored_log(spark, target, "window_start timestamp, venue_id long, visits long"))
+    return against_usual(hourly.withColumnRenamed("window_start", "hour_start"), Tables(spark, base_dir).checkins)
+
+
 def running_venue_visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final running visit totals per known venue with coordinates."""
     run = _Run(spark, "running-visits")

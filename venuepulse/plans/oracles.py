@@ -1,7 +1,8 @@
 """Reference SQL for queries whose result SQL can state exactly.
 
 Each ``sql/<query>.sql`` file is written for DuckDB over the tables
-registered as views under their own names. Tests run it and compare its
+registered as views under their own names. ``{live_checkins}`` stands for the
+text of ``sql/shared/live_checkins.sql``, which parses the message feed. Tests run it and compare its
 rows with the Spark query of the same name.
 """
 
@@ -13,8 +14,9 @@ from importlib import resources
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL text."""
     folder = resources.files("venuepulse.plans") / "sql"
+    live_checkins = (folder / "shared" / "live_checkins.sql").read_text().rstrip("\n")
     return {
-        entry.name.removesuffix(".sql"): entry.read_text()
+        entry.name.removesuffix(".sql"): entry.read_text().replace("{live_checkins}", live_checkins)
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }

@@ -412,3 +412,22 @@ def recommendations_by_category(spark: SparkSession, base_dir: str, threshold: f
     t = Tables(spark, base_dir)
     return rankings.recommend_by_category(social.friend_averages(t.friendships, t.ratings), t.ratings, t.venues,
                                           threshold, n)
+
+
+def visit_based_recommendations(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Venues to try for everyone, also users without friends: the unvisited ones most like those they visited."""
+    checkins = Tables(spark, base_dir).checkins
+    return rankings.visit_based_recommendations(checkins, similarity.similar_venues(checkins), n)
+
+
+def friend_suggestions(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Whom to follow: the members most often followed by those a user follows."""
+    return rankings.friend_suggestions(stored(friendship_cleanup(spark, base_dir), "friendships"), n)
+
+
+def member_home_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likely homes of members who gave none, stored apart from the members table."""
+    t = Tables(spark, base_dir)
+    target = f"{new_work_dir(spark, 'home-estimates')}/home_estimates"
+    write_version(visitors.member_home_estimates(t.members, t.checkins), target, sort_keys=["user_id"])
+    return read_latest(spark, target)
