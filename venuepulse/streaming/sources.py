@@ -27,7 +27,7 @@ def conform_kafka(df: DataFrame) -> DataFrame:
 def _is_file(spark: SparkSession, path: str, create: bool) -> bool:
     """Whether ``path`` is a single file, asked of the path alone; with ``create`` a missing folder is made."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if files.exists(place):
         return files.getFileStatus(place).isFile()
     if create and files.globStatus(place) is None:  # a pattern without matches gives an empty list
