@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuepulse import schemas
 from venuepulse.plans import jobs, live, queries
+from venuepulse.plans.archive import archive_checkins
+from venuepulse.plans.erasure import erase_accounts, outdated_versions, store_people
 from venuepulse.plans.tables import Tables
 from venuepulse.session import build_session
 from venuepulse.sources.sinks import append_new, publish_checkins
 from venuepulse.streaming import jobs as stream_jobs
+from venuepulse.streaming.compaction import FOLD_EVERY, fold_old_batches
 from venuepulse.streaming.replay import replay_history
-from venuepulse.streaming.service import FEATURES, LiveService
+from venuepulse.streaming.service import FEATURES, ON_REQUEST, LiveService
 from venuepulse.streaming.sources import message_stream
 
 
@@ -91,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--kafka-servers", default=None, help="read the topic --messages from these brokers")
     features.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     features.add_argument("--out", required=True, help="folder of the live tables and checkpoints, the same after a stop")
-    features.add_argument("--feature", action="append", choices=FEATURES, help="only this one; repeatable")
+    features.add_argument("--feature", action="append", choices=FEATURES + ON_REQUEST, help="only this one; repeatable")
     features.add_argument("--every", default="5 seconds")
     features.add_argument("--once", action="store_true", help="stop after the messages that are there now")
 
@@ -108,6 +111,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     refresh.add_argument("--out", required=True, help="folder of the serving tables, the same for every run")
 
+    archive = sub.add_parser("archive", help="add the feed's check-ins to the stored history, for a nightly schedule")
+    archive.add_argument("--messages", required=True, help="folder of message files")
+    archive.add_argument("--tables", required=True, help="folder holding <table>.parquet; the history is kept there")
+
+    compact = sub.add_parser("compact", help="fold old batches of a located visit count, also while it runs")
+    compact.add_argument("--visits", required=True, help="the --out folder of visits-stream")
+    compact.add_argument("--keep", type=int, default=FOLD_EVERY, help="newest batch ids that stay as they are")
+
+    erase = sub.add_parser("erase", help="erase closed accounts from a store of all tables that name people")
+    erase.add_argument("--ids", required=True, help="text file with one user id per line")
+    erase.add_argument("--store", required=True, help="folder of the store")
+    erase.add_argument("--tables", default=None, help="start the store from this folder of <table>.parquet")
+
     query = sub.add_parser("query", help="run one named query over a folder of tables and store it")
     query.add_argument("name")
     query.add_argument("--tables", required=True, help="folder holding <table>.parquet")
@@ -140,6 +156,17 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "refresh":
         t = Tables(spark, args.tables)
         jobs.refresh_serving_tables(spark, t.checkins, t.friendships, t.ratings, t.venues, args.out).show(truncate=False)
+    elif args.command == "archive":
+        t = Tables(spark, args.tables)
+        archive_checkins(spark, spark.read.schema(schemas.CHECKIN_MESSAGES).parquet(args.messages), t.checkins, args.tables)
+    elif args.command == "compact":
+        fold_old_batches(spark, args.visits, stream_jobs.fold_visits, args.keep)
+    elif args.command == "erase":
+        if args.tables:
+            t = Tables(spark, args.tables)
+            store_people(t.members, t.friendships, t.ratings, t.checkins, args.store)
+        erase_accounts(spark, spark.read.schema("user_id long").csv(args.ids), args.store)
+        print("delete to complete the erasure:", *outdated_versions(spark, args.store), sep="\n")
     elif args.command == "live":
         service = LiveService(spark, args.tables, args.out)
         running = service.start(_messages(spark, args), args.feature or FEATURES, args.every, available_now=args.once)

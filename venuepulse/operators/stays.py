@@ -79,6 +79,22 @@ def crowd_at(stays: DataFrame, moment: Column) -> DataFrame:
         F.count_distinct("user_id").alias("users")).withColumn("as_of", moment)
 
 
+def friends_here(stays: DataFrame, friendships: DataFrame, max_stay: str = "2 hours") -> DataFrame:
+    """For each arrival, the followed people who are at the venue then: (user_id, arrived_at, friend_id, venue_id, friend_since).
+
+    ``max_stay`` must be what the stays were cut with. Time is cut into slots of that length, so whoever is
+    still there arrived in the same slot or the one before, and the join needs equal keys only. A widely
+    followed person's rows are spread over venues and slots.
+    """
+    slot = F.floor(F.unix_micros("stay_start") / F.lit(interval_micros(max_stay)))
+    edges = friendships.where("friend_id <> user_id").select("friend_id", "user_id").distinct()
+    arrivals = stays.select("user_id", "venue_id", F.col("stay_start").alias("arrived_at"), slot.alias("slot")).join(edges, "user_id")
+    present = stays.select(F.col("user_id").alias("friend_id"), "venue_id", F.col("stay_start").alias("friend_since"), "stay_end",
+                           F.explode(F.array(slot, slot + 1)).alias("slot"))
+    together = arrivals.join(present, ["friend_id", "venue_id", "slot"]).where("friend_since <= arrived_at AND arrived_at < stay_end")
+    return together.select("user_id", "arrived_at", "friend_id", "venue_id", "friend_since")
+
+
 def stay_length_quantiles(stays: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per venue: exact stay count and approximate median and 90th percentile length.
 

@@ -217,6 +217,11 @@ def crowded_venues_stream(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     return stays.crowded_venues(_stream_stays(spark, base_dir), "15 minutes", n)
 
 
+def friends_here_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each live check-in, the people its user follows who are at the same venue at that moment."""
+    return stays.friends_here(_stream_stays(spark, base_dir), Tables(spark, base_dir).friendships)
+
+
 # Pushes and monitors ---------------------------------------------------------------------
 
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,12 +11,17 @@ from __future__ import annotations
 from importlib import resources
 
 
+def with_live_checkins(sql: str) -> str:
+    """The SQL text with ``{live_checkins}`` filled in."""
+    shared = resources.files("venuepulse.plans") / "sql" / "shared" / "live_checkins.sql"
+    return sql.replace("{live_checkins}", shared.read_text().rstrip("\n"))
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL text."""
     folder = resources.files("venuepulse.plans") / "sql"
-    live_checkins = (folder / "shared" / "live_checkins.sql").read_text().rstrip("\n")
     return {
-        entry.name.removesuffix(".sql"): entry.read_text().replace("{live_checkins}", live_checkins)
+        entry.name.removesuffix(".sql"): with_live_checkins(entry.read_text())
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }

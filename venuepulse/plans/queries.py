@@ -20,6 +20,7 @@ from venuepulse.operators import (
     visitors,
 )
 from venuepulse.plans import jobs
+from venuepulse.plans.archive import archive_checkins
 from venuepulse.plans.tables import Tables
 from venuepulse.session import new_work_dir
 from venuepulse.sources import messages as msg
@@ -202,6 +203,12 @@ def checkin_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.checkin_dedup(Tables(spark, base_dir).checkins)
 
 
+def live_checkins_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The check-in history after the live feed's check-ins were added to it."""
+    t = Tables(spark, base_dir)
+    return archive_checkins(spark, t.messages, t.checkins, new_work_dir(spark, "checkin-archive"))
+
+
 def checkin_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per known defect of the check-in history."""
     t = Tables(spark, base_dir)

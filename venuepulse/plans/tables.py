@@ -6,9 +6,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuepulse import schemas
+from venuepulse.sources.growing import read_grown
 from venuepulse.sources.tables import read_table, table_path
 
 
+def history_path(base_dir: str) -> str:
+    """Where the nightly archive keeps the check-in history inside a folder of tables."""
+    return f"{base_dir.rstrip('/')}/checkin_history"
+
+
 class Tables:
     """The six tables of the check-in service, read with their fixed schemas."""
 
@@ -42,8 +49,9 @@ class Tables:
 
     @cached_property
     def checkins(self) -> DataFrame:
-        """Historical check-ins."""
-        return read_table(self.spark, self.base_dir, "checkins")
+        """Historical check-ins: the archive once there is one, else the table as delivered."""
+        archived = read_grown(self.spark, history_path(self.base_dir), schemas.CHECKINS)
+        return read_table(self.spark, self.base_dir, "checkins") if archived is None else archived
 
     @cached_property
     def messages(self) -> DataFrame:

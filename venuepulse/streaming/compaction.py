@@ -112,6 +112,25 @@ def store_batch(batch: DataFrame, target: str, batch_id: int, fold: Callable[[Da
         _compact(batch.sparkSession, target, f"{target}/{FOLDED}", fold)
 
 
+def fold_old_batches(spark: SparkSession, target: str, fold: Callable[[DataFrame], DataFrame], keep: int = FOLD_EVERY) -> None:
+    """Fold the stored batches older than the newest ``keep`` batch ids; for maintenance beside the running job.
+
+    ``fold`` gets rows with their ``batch_id``, must keep the newest one per key and must give the same on folded
+    and newer rows together as on all single batches. Readers (:func:`stored_batches`) switch in one step and then
+    pass over the folded batches' files. These stay until the storage's retention deletes them.
+    """
+    stored = read_batch_partitions(spark, target)
+    if stored is None:
+        return
+    snap, upto = _snapshot(spark, f"{target}/{FOLDED}")
+    last = _last_batch(stored)
+    if last is None:
+        return
+    old = stored.where((F.col("batch_id") > upto) & (F.col("batch_id") <= last - keep))
+    if not old.isEmpty():
+        write_version(fold(old if snap is None else snap.unionByName(old.select(*snap.columns))), f"{target}/{FOLDED}")
+
+
 def stored_batches(spark: SparkSession, target: str) -> DataFrame | None:
     """The rows of a store with their ``batch_id``: folded ones, then those of newer batches; None before the first."""
     stored = read_batch_partitions(spark, target)

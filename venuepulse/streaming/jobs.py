@@ -87,6 +87,13 @@ def _visit_sums(stored: DataFrame) -> DataFrame:
     return stored.groupBy("venue_id").agg(F.sum("visits").cast("long").alias("visits"))
 
 
+def fold_visits(stored: DataFrame) -> DataFrame:
+    """One row per venue: its visits in all, with the newest batch's id and coordinates."""
+    newest = F.max_by(F.struct("batch_id", "latitude", "longitude"), "batch_id").alias("newest")
+    return stored.groupBy("venue_id").agg(F.sum("visits").cast("long").alias("visits"), newest).select(
+        "newest.batch_id", "venue_id", "visits", "newest.latitude", "newest.longitude")
+
+
 def stored_visit_totals(spark: SparkSession, target: str, located: bool = True) -> DataFrame:
     """Final totals per venue from the stored counts."""
     if located:

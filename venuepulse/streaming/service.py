@@ -2,7 +2,7 @@
 
 Each feature is a streaming query of its own with its own checkpoint, so one that fails or falls
 behind does not hold up the others, and a restart goes on where each of them stopped. The price is
-that every query reads and parses the feed; the two crowd features share one query. What the
+that every query reads and parses the feed; the features about who is where share one query. What the
 features have stored can be read at any time, also while they run.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuepulse.operators.rankings import venue_recommendations
-from venuepulse.operators.stays import crowded_venues
+from venuepulse.operators.stays import crowded_venues, friends_here
 from venuepulse.plans.tables import Tables
 from venuepulse.sources.messages import parse_checkin_messages
 from venuepulse.sources.sinks import read_latest, write_version
@@ -24,6 +24,8 @@ from venuepulse.streaming import jobs, stays
 
 FEATURES = ("running_venue_visits_stream", "top_venues_by_group_stream", "friends_favourites_stream",
             "crowded_venues_stream", "live_recommendations_stream", "live_crowd_now")
+ON_REQUEST = ("friends_here_stream",)  # started only when named
+FROM_STAYS = {"crowded_venues_stream", "live_crowd_now", "friends_here_stream"}
 
 
 class LiveService:
@@ -60,9 +62,9 @@ class LiveService:
             elif name == "live_recommendations_stream":
                 pushes = jobs.live_recommendations(parse_checkin_messages(messages), jobs.static_dimension(self._recommendations()))
                 queries.append(jobs.to_files(pushes, *places(name), **when))
-            elif name not in FEATURES:
+            elif name not in FROM_STAYS:
                 raise ValueError(f"unknown feature {name}")
-        if {"crowded_venues_stream", "live_crowd_now"} & set(features):
+        if FROM_STAYS & set(features):
             target, clock = self._stays()
             queries.append(stays.user_stays_stream(messages, target, f"{self.root}/checkpoints/stays", clock=clock, **when))
         return queries
@@ -85,6 +87,8 @@ class LiveService:
         target, clock = self._stays()
         if name == "crowded_venues_stream":
             return crowded_venues(stays.current_stays(self.spark, target), "15 minutes")
+        if name == "friends_here_stream":
+            return friends_here(stays.current_stays(self.spark, target), self.tables.friendships)
         return stays.live_crowd(self.spark, target, clock)
 
     def summary(self) -> DataFrame:
