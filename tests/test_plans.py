@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from tests.conftest import data_dir
+from venuepulse.operators import rankings
 from venuepulse.plans import jobs, queries
 from venuepulse.plans.tables import Tables
 
@@ -94,3 +96,22 @@ def test_stays_scan_once_without_a_join(spark):
     text = plan_text(queries.user_stays(spark, data_dir("sf0.001")))
     assert len(set(_node_ids(text, ("Scan parquet",)))) == 1
     assert not _node_ids(text, ("Join",))
+
+
+def _shuffles(df) -> list[str]:
+    """What rows are shuffled by."""
+    return re.findall(r"hashpartitioning\([^)]*", plan_text(df))
+
+
+def test_followed_accounts_are_not_shuffled_once_per_follower(spark):
+    """One account with many followers that follows many: 250,000 meetings, but few rows on the way."""
+    rows = [(0, u) for u in range(1, 501)] + [(f, 0) for f in range(1001, 1501)] + [(1400, 7), (1450, 1400)]
+    edges = spark.createDataFrame(rows, "friend_id long, user_id long")
+    found = rankings.friend_suggestions(edges, n=3)
+    assert not [x for x in _shuffles(found) if "suggested_id" in x]
+    best = {}
+    for r in found.collect():
+        best.setdefault(r.user_id, []).append((r.rank, r.suggested_id, r.common))
+    assert best[1] == [(1, 1001, 1), (2, 1002, 1), (3, 1003, 1)]
+    assert best[7] == [(1, 1450, 2), (2, 1001, 1), (3, 1002, 1)]
+    assert best[8] == best[1]

@@ -9,12 +9,15 @@ shuffle, so no group's full list is moved to one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuepulse.functions import category_key
-from venuepulse.operators.social import friend_averages, friend_candidates, share_with_followers
+from venuepulse.operators.overlaps import best_reached
+from venuepulse.operators.social import friend_averages, share_with_followers
 from venuepulse.operators.traffic import visit_counts
 from venuepulse.sources.scratch import stored
 
@@ -140,10 +143,33 @@ def recommend_by_category(averages: DataFrame, ratings: DataFrame, venues: DataF
         "user_id", "category_key", "rank", "venue_id", "rating")
 
 
+def _most_followed(user: int, followed: np.ndarray, lists: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` accounts that are on most of the lists, leaving out ``user`` and those they follow.
+
+    An account that only the longest list names counts once and ranks by its id, so the first few of these are enough.
+    """
+    longest = max(range(len(lists)), key=lambda i: len(lists[i]))
+    long = lists[longest]
+    found, common = np.unique(np.concatenate([long[:0], *lists[:longest], *lists[longest + 1:]]), return_counts=True)
+    if len(long):
+        common = common + (long[np.minimum(np.searchsorted(long, found), len(long) - 1)] == found)
+    others = np.setdiff1d(long[:n + len(followed) + 1 + len(found)], found, assume_unique=True)
+    found, common = np.append(found, others), np.append(common, np.ones(len(others), np.int64))
+    new = ~np.isin(found, np.append(followed, user))
+    found, common = found[new], common[new]
+    best = np.lexsort((found, -common))[:n]
+    return found[best], common[best]
+
+
 def friend_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
-    """Per user the ``n`` accounts to follow that most of their followed accounts follow."""
-    return top_n(friend_candidates(edges), ["user_id"], [F.desc("common"), F.asc("suggested_id")], n).select(
-        "user_id", "rank", "suggested_id", "common")
+    """Per user the ``n`` accounts to follow that most of their followed accounts follow.
+
+    ``edges`` must be distinct and free of self loops.
+    """
+    lists = edges.groupBy(F.col("user_id").alias("via")).agg(F.sort_array(F.collect_list("friend_id")).alias("items"))
+    links = edges.select(F.col("user_id").alias("id"), F.col("friend_id").alias("via"))
+    return best_reached(links, lists, partial(_most_followed, n=n), {
+        "user_id": "bigint", "rank": "int", "suggested_id": "bigint", "common": "bigint"})
 
 
 def visit_based_recommendations(checkins: DataFrame, similar: DataFrame, n: int = 10) -> DataFrame:
