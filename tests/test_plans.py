@@ -9,7 +9,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from venuepulse.operators import rankings
+from venuepulse.operators import rankings, similarity
 from venuepulse.plans import jobs, queries
 from venuepulse.plans.tables import Tables
 
@@ -115,3 +115,10 @@ def test_followed_accounts_are_not_shuffled_once_per_follower(spark):
     assert best[1] == [(1, 1001, 1), (2, 1002, 1), (3, 1003, 1)]
     assert best[7] == [(1, 1450, 2), (2, 1001, 1), (3, 1002, 1)]
     assert best[8] == best[1]
+
+
+def test_venues_of_a_busy_user_are_not_shuffled_pair_by_pair(spark):
+    visits = spark.createDataFrame([(1, v) for v in range(300)] + [(2, 4), (2, 5)], "user_id long, venue_id long")
+    found = similarity.similar_venues(visits, n=1)
+    assert not [x for x in _shuffles(found) if x.count("#") > 1 and "via" not in x]
+    assert {(r.venue_id, r.other_venue_id, r.shared) for r in found.where("venue_id IN (3, 4, 5)").collect()} == {(3, 0, 1), (4, 5, 2), (5, 4, 2)}
