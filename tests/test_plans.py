@@ -13,7 +13,7 @@ from venuepulse.operators import rankings, similarity
 from venuepulse.plans import jobs, queries
 from venuepulse.plans.tables import Tables
 
-# Queries that only build a plan (no job runs while the DataFrame is built).
+# Queries that only build a plan (no job runs while the DataFrame is built, except a count of the rows to rank).
 PURE = [
     "friend_rating_rows", "friend_rating_rows_matching", "friend_ratings_located", "friend_activity",
     "user_category_counts", "venue_verdicts", "venue_recommendations", "friend_degree_stats",
@@ -122,3 +122,13 @@ def test_venues_of_a_busy_user_are_not_shuffled_pair_by_pair(spark):
     found = similarity.similar_venues(visits, n=1)
     assert not [x for x in _shuffles(found) if x.count("#") > 1 and "via" not in x]
     assert {(r.venue_id, r.other_venue_id, r.shared) for r in found.where("venue_id IN (3, 4, 5)").collect()} == {(3, 0, 1), (4, 5, 2), (5, 4, 2)}
+
+
+def test_visits_of_friends_are_shuffled_once_after_they_are_spread(spark):
+    checkins = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (2, 9)], "user_id long, venue_id long")
+    edges = spark.createDataFrame([(1, 3), (2, 3), (2, 3), (2, 4)], "friend_id long, user_id long")
+    venues = spark.createDataFrame([(5, "Bar"), (6, " bar "), (6, "BAR"), (7, None)], "venue_id long, category string")
+    found = rankings.friends_top_venues_by_category(checkins, edges, venues)
+    assert not [x for x in _shuffles(found) if "user_id" in x and "category_key" in x]
+    assert sorted(map(tuple, found.collect())) == [
+        (3, "bar", 1, 5, 3), (3, "bar", 2, 6, 1), (3, "bar", 3, 6, 1), (4, "bar", 1, 5, 1), (4, "bar", 2, 6, 1), (4, "bar", 3, 6, 1)]

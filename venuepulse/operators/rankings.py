@@ -22,6 +22,9 @@ from venuepulse.operators.traffic import visit_counts
 from venuepulse.sources.scratch import stored
 
 
+SPREAD_ROWS = 500_000  # friends' venue counts that one task sums and ranks, about
+
+
 def top_n(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], n: int,
           rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..n within each group by ``order_by``."""
@@ -56,17 +59,21 @@ def friends_top_venues_by_category(checkins: DataFrame, friendships: DataFrame,
 
     Check-ins are first counted per (visitor, venue); the distinct edges then
     spread each friend's counts to their followers, and the sums are ranked.
+    The counts know their venue's category before they are spread, so what
+    reaches a follower is shuffled once, by user, and never by venue, where a
+    busy one would fill a task. Groups of users are as large at any input size.
     """
-    keyed = venues.select("venue_id", category_key("category").alias("category_key"))
-    per_visitor = (
-        checkins.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(keyed.select("venue_id"), "venue_id", "left_semi")
-    )
+    keyed = venues.groupBy("venue_id", category_key("category").alias("category_key")).agg(F.count(F.lit(1)).alias("copies"))
+    per_visitor = checkins.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(
+        F.count(F.lit(1)).alias("n")).join(keyed, "venue_id")
     edges = friendships.select("friend_id", "user_id").distinct()
+    followers = edges.groupBy("friend_id").agg(F.count(F.lit(1)).alias("followers"))
+    spread = per_visitor.groupBy("friend_id").count().join(followers, "friend_id").agg(F.sum(F.col("followers") * F.col("count")))
+    tasks = (spread.collect()[0][0] or 0) // SPREAD_ROWS + 1
     friend_visits = (
-        share_with_followers(edges, per_visitor)
-        .groupBy("user_id", "venue_id").agg(F.sum("n").cast("long").alias("friend_visits"))
-        .join(keyed, "venue_id")
+        share_with_followers(edges, per_visitor).repartition(tasks, "user_id")
+        .groupBy("user_id", "category_key", "venue_id", "copies").agg(F.sum("n").cast("long").alias("friend_visits"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     )
     return top_n(friend_visits, ["user_id", "category_key"],
                  [F.desc("friend_visits"), F.asc("venue_id")], n).select(
