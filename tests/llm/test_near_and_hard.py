@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from venuepulse.llm import hard_negatives, manifest, simhash
+from venuepulse.llm import hard_negatives, jaccard, manifest, simhash
 
 WORDS = "the of and lantern copper river seven quiet orchard bell marble thunder window paper sail ember".split()
 
@@ -178,3 +178,34 @@ def test_manifest_equals_plain_trees(spark, levels):
         manifest.fold(manifest.row_digest(F.lit("other")), F.col("proof")) == F.col("root")).distinct().collect()
     assert [tuple(r) for r in checked] == [(True, False)]
     assert manifest.prove_rows(table.limit(0)).count() == 0
+
+
+def test_linked_sets_share_a_whole_part(spark):
+    order = jaccard.ShingleOrder(spark.createDataFrame([(_prose(i, 40),) for i in range(20)], "text string"))
+    rng = np.random.default_rng(4)
+    for size in [*range(4, 60), 300, 5000]:
+        for _ in range(10):
+            own = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            lost = int(rng.integers(0, size // 5 + 1))
+            gained = int(rng.integers(0, size // 4 - lost + 1))
+            other = np.unique(np.append(rng.permutation(own)[lost:], rng.integers(0, 2**64, gained, np.uint64)))
+            shared = len(np.intersect1d(own, other))
+            if lost + gained and 100 * shared >= 80 * (len(own) + len(other) - shared):
+                assert len(np.intersect1d(order.parts(own), order.parts(other)))
+
+
+def test_texts_that_share_single_shingles_by_chance_are_not_one_region(spark):
+    """Every set has one shingle of the next one and a near copy."""
+    rng = np.random.default_rng(5)
+    sets = []
+    for i in range(300):
+        own = rng.integers(0, 2**64, 50, np.uint64)
+        sets += [own, np.append(own[:-1], rng.integers(0, 2**64, 1, np.uint64))]
+        if i:
+            own[0] = sets[-4][1]
+    rows = [(1, i, 1, True, True, bytearray(np.unique(own).tobytes())) for i, own in enumerate(sets)]
+    order = jaccard.ShingleOrder(spark.createDataFrame([("made up",)], "text string"))
+    loose = jaccard.loosen_regions(spark.createDataFrame(rows, jaccard.SET), 2000, order)
+    region = {r.node: r.region for r in loose.collect()}
+    assert all(region[i] == region[i + 1] for i in range(0, 600, 2)) and len(set(region.values())) > 280
+    assert not jaccard.divide_regions(loose, 2000)[1]

@@ -8,11 +8,13 @@ their union. The join works in regions:
    a fifth of the set), so sets that share one are put in a region. The order starts with
    shingles that no other text has: a passage that unrelated documents quote comes late and
    does not tie them together.
-3. A region that is too large for one task is divided by size and then around pivots: each set goes to its
+3. A region that is too large for one task is first formed anew: the shingles of a set are dealt over
+   parts, of which linked sets share some whole ones. Single shingles shared by chance no longer count.
+4. If it is still too large, it is divided by size and then around pivots: each set goes to its
    nearest pivot's cell, and the triangle inequality tells which sets near a border must be
    copied into other cells so that no link is lost. Cells are divided again until they fit;
    where pivots cannot tell sets apart, all pairs of blocks are made instead.
-4. Each region is joined exactly in one task.
+5. Each region is joined exactly in one task.
 
 Defined results: a text without words, or null, has an empty set and links with nothing.
 Rows that repeat an id or text link like any others. An empty table gives no rows. A null id
@@ -152,16 +154,44 @@ class ShingleOrder:
         order = np.argsort(values)
         self.common, self.uses = values[order], counts[order]
 
-    def first(self, found: np.ndarray) -> np.ndarray:
-        """The shingles of a set of which a linked set must share one."""
-        length = len(found) - -(-len(found) * 4 // 5) + 1
+    def rank(self, found: np.ndarray) -> np.ndarray:
+        """Where these shingles stand in the order, by their use."""
         signed = found.view(np.int64)
         bit = (found >> np.uint64(40)).astype(np.int64) & (BLOCK_BITS - 1)
         rank = (self.filter[signed % self.blocks, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(np.int64)
         if len(self.common):
             at = np.minimum(np.searchsorted(self.common, found), len(self.common) - 1)
             rank = np.where(self.common[at] == found, self.uses[at], rank)
-        return found[np.argsort(rank, kind="stable")[:length]]
+        return rank
+
+    def first(self, found: np.ndarray) -> np.ndarray:
+        """The shingles of a set of which a linked set must share one."""
+        length = len(found) - -(-len(found) * 4 // 5) + 1
+        return found[np.argsort(self.rank(found), kind="stable")[:length]]
+
+    def parts(self, found: np.ndarray) -> np.ndarray:
+        """Hashes of parts of a set, of which a linked set must share one.
+
+        Linked sets differ in no more shingles than a quarter of either. Each of these spoils one part, so with
+        more parts than that some are the same in both. Parts with the rarest shingles come first, then large ones.
+        """
+        need = len(found) // 4 + 1
+        if need == 1:  # so small a set links with its equals only
+            return found[:0]
+        rank, keys = self.rank(found), [found[:0]]
+        # A linked set may be a quarter larger and count on twice as many parts.
+        for count in {1 << (size * 4 // 5).bit_length() - 1 for size in (len(found), len(found) * 5 // 4)}:
+            while True:
+                place = found & np.uint64(count - 1)
+                by = np.argsort(place, kind="stable")
+                first = np.flatnonzero(np.append(True, place[by][1:] != place[by][:-1]))
+                whole = _mix(np.add.reduceat(found[by], first) ^ np.uint64(count))
+                size = np.diff(np.append(first, len(found)))
+                keys.append(whole[np.lexsort((whole, -size, np.minimum.reduceat(rank[by], first)))[:need]])
+                if len(first) >= need:
+                    break
+                count *= 2  # too many parts are empty; a linked set with the same trouble does likewise
+        return np.concatenate(keys)
 
 
 def _post(batches: Iterator[pa.RecordBatch], order: ShingleOrder):
@@ -319,6 +349,38 @@ def _by_blocks(large: DataFrame) -> DataFrame:
         (F.col("build") & F.col("to.b")).alias("build"), "shingles").where("probe OR build")
 
 
+def _post_parts(batches: Iterator[pa.RecordBatch], order: ShingleOrder):
+    for batch in batches:
+        keys = [order.parts(np.frombuffer(s.as_py(), np.uint64)) for s in batch.column("shingles")]
+        row = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys]))
+        keys = np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("region").take(row), batch.column("node").take(row), pa.array(keys)], names=["region", "node", "key"])
+
+
+def _large_regions(sets: DataFrame, most: int) -> DataFrame:
+    size = sets.groupBy("region").agg(F.sum(F.octet_length("shingles") / 8).alias("size"), F.count(F.lit(1)).alias("rows"))
+    return stored(size.where((F.col("size") > most) & (F.col("rows") > LEAST_DIVIDED)).select(
+        "region", F.ceil(F.col("size") / most).alias("slices")), "large-regions")
+
+
+def loosen_regions(sets: DataFrame, most: int, order: ShingleOrder) -> DataFrame:
+    """``sets`` with every region of more than ``most`` shingles taken apart where only chance holds it together.
+
+    The more texts there are, the more of them share a single shingle by chance, until most hang together. Whole
+    parts of a set are hardly ever shared by chance. Sets that share none link with nothing and are left out.
+    """
+    large = _large_regions(sets, most).select("region")
+    if large.isEmpty():
+        return sets
+    inside = sets.join(large, "region")
+    posted = inside.select("region", "node", "shingles").mapInArrow(partial(_post_parts, order=order), "region long, node long, key long")
+    before = F.lag("node").over(Window.partitionBy("region", "key").orderBy("node"))
+    closer = connected_components(posted.select(before.alias("a"), F.col("node").alias("b")).where("a <> b").distinct())
+    apart = inside.join(closer, "node").withColumn("region", F.xxhash64("region", "root")).select(sets.columns)
+    return sets.join(large, "region", "left_anti").unionByName(stored(apart, "region-sets"))
+
+
 def divide_regions(sets: DataFrame, most: int) -> tuple[DataFrame, bool]:
     """``sets`` with every region of more than ``most`` shingles divided, and whether any was.
 
@@ -326,11 +388,7 @@ def divide_regions(sets: DataFrame, most: int) -> tuple[DataFrame, bool]:
     """
     done, level = None, 0
     while True:
-        size = sets.groupBy("region").agg(
-            F.sum(F.octet_length("shingles") / 8).alias("size"), F.count(F.lit(1)).alias("rows"))
-        size = size.where((F.col("size") > most) & (F.col("rows") > LEAST_DIVIDED)).select(
-            "region", F.ceil(F.col("size") / most).alias("slices"))
-        size = stored(size, "large-regions")
+        size = _large_regions(sets, most)
         if size.isEmpty():
             return (done.unionByName(sets) if done is not None else sets), level > 0
         small = sets.join(size, "region", "left_anti")
@@ -349,7 +407,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = stored(source.mapInArrow(_describe, f"id {kind}, n_shingles long, node long"), "shingle-sets")
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
 
-    posted = texts.mapInArrow(partial(_post, order=ShingleOrder(texts)), "key long, node long, size long")
+    ranks = ShingleOrder(texts)
+    posted = texts.mapInArrow(partial(_post, order=ranks), "key long, node long, size long")
     # Linked sets differ in size by a quarter at most, so in order of size a larger step ends a region.
     order = Window.partitionBy("key").orderBy("size", "node")
     before, smaller = F.lag("node").over(order), F.lag("size").over(order)
@@ -359,7 +418,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     chosen = regions.join(nodes, "node").select("id", "node", "region", "weight")
     sets = stored(source.join(chosen.hint("shuffle_hash"), "id").mapInArrow(_load, SET), "region-sets")
-    sets, divided = divide_regions(sets, most)
+    sets, divided = divide_regions(loosen_regions(sets, most, ranks), most)
     joined = stored(sets.repartition("region").sortWithinPartitions("region").mapInArrow(
         _join, "node long, root long, links long"), "region-links")
     links = joined.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
