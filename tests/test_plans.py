@@ -124,6 +124,21 @@ def test_venues_of_a_busy_user_are_not_shuffled_pair_by_pair(spark):
     assert {(r.venue_id, r.other_venue_id, r.shared) for r in found.where("venue_id IN (3, 4, 5)").collect()} == {(3, 0, 1), (4, 5, 2), (5, 4, 2)}
 
 
+def test_venues_like_the_visited_ones_are_not_shuffled_once_per_visitor(spark):
+    checkins = spark.createDataFrame([(u, 1) for u in range(50)] + [(7, 2), (7, 2), (7, 3), (8, 4)], "user_id long, venue_id long")
+    similar = spark.createDataFrame(
+        [(1, 2, 0.5), (1, 6, 1 / 3), (2, 6, 1 / 3), (3, 6, 1 / 3), (1, 5, 0.25), (2, 5, 0.25), (3, 5, 0.5), (3, 1, 0.9)],
+        "venue_id long, other_venue_id long, similarity double")
+    found = rankings.visit_based_recommendations(checkins, similar, n=2)
+    assert not [x for x in _shuffles(found) if "user_id" in x and "venue_id" in x]
+    best = {}
+    for r in found.collect():
+        best.setdefault(r.user_id, []).append((r.rank, r.venue_id, round(r.score, 12)))
+    assert len(best) == 50
+    assert best[7] == [(1, 5, 1.0), (2, 6, 1.0)]  # equal but for the last digit of a third
+    assert best[8] == best[0] == [(1, 2, 0.5), (2, 6, round(1 / 3, 12))]
+
+
 def test_visits_of_friends_are_shuffled_once_after_they_are_spread(spark):
     checkins = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (2, 9)], "user_id long, venue_id long")
     edges = spark.createDataFrame([(1, 3), (2, 3), (2, 3), (2, 4)], "friend_id long, user_id long")

@@ -179,15 +179,32 @@ def friend_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
         "user_id": "bigint", "rank": "int", "suggested_id": "bigint", "common": "bigint"})
 
 
+def _most_alike(user: int, visited: np.ndarray, others: list[np.ndarray], shares: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` venues with the largest sum of shares, leaving out the visited ones; shares count in steps of 1e-17.
+
+    Whole numbers add up to the same score in any order. They are added in two halves, since their sum may need more than 64 bits.
+    """
+    found, place = np.unique(np.concatenate([visited, *others]), return_inverse=True)
+    new = np.ones(len(found), bool)
+    new[place[:len(visited)]] = False
+    share, place = np.concatenate([visited[:0], *shares]), place[len(visited):]
+    high, low = (np.bincount(place, half, len(found)).astype(np.int64)[new] for half in np.divmod(share, 10**9))
+    found = found[new]
+    billionths = high * 10 + (low + 5 * 10**7 + 50) // 10**8  # half up, also where thirds add up to just below a half
+    best = np.lexsort((found, -billionths))[:n]
+    return found[best], np.array([(int(h) * 10**9 + int(s)) / 10**17 for h, s in zip(high[best], low[best])], np.float64)
+
+
 def visit_based_recommendations(checkins: DataFrame, similar: DataFrame, n: int = 10) -> DataFrame:
     """Per user the ``n`` unvisited venues most similar to the visited ones, by ``similar`` (venue_id, other_venue_id, similarity).
 
-    Similarities are added as decimals, so that equal scores stay equal in any order of adding.
+    Each group of users is sent a venue's similar venues once, not once per visitor.
     """
-    visited = checkins.select("user_id", "venue_id").distinct()
-    near = similar.select("venue_id", "other_venue_id", F.col("similarity").cast("decimal(20,17)").alias("similarity"))
-    scores = (
-        visited.join(near, "venue_id").groupBy("user_id", F.col("other_venue_id").alias("venue_id"))
-        .agg(F.sum("similarity").cast("double").alias("score")).join(visited, ["user_id", "venue_id"], "left_anti")
-    )
-    return top_n(scores, ["user_id"], [F.desc(F.round("score", 9)), F.asc("venue_id")], n).select("user_id", "rank", "venue_id", "score")
+    visited = stored(checkins.where("user_id IS NOT NULL AND venue_id IS NOT NULL").select(
+        F.col("user_id").alias("id"), F.col("venue_id").alias("via")).distinct(), "visits")
+    steps = (F.col("similarity").cast("decimal(20,17)") * F.lit(10**17).cast("decimal(18,0)")).cast("bigint")
+    near = F.collect_list(F.struct(F.col("other_venue_id").alias("venue"), steps.alias("share"))).alias("near")
+    lists = stored(similar.groupBy(F.col("venue_id").alias("via")).agg(near).select(
+        "via", F.col("near.venue").alias("items"), F.col("near.share").alias("shares")), "similar-venues")
+    return best_reached(visited, lists, partial(_most_alike, n=n), {
+        "user_id": "bigint", "rank": "int", "venue_id": "bigint", "score": "double"})
