@@ -67,8 +67,10 @@ def friends_top_venues_by_category(checkins: DataFrame, friendships: DataFrame,
     per_visitor = checkins.groupBy(F.col("user_id").alias("friend_id"), "venue_id").agg(
         F.count(F.lit(1)).alias("n")).join(keyed, "venue_id")
     edges = friendships.select("friend_id", "user_id").distinct()
-    followers = edges.groupBy("friend_id").agg(F.count(F.lit(1)).alias("followers"))
-    spread = per_visitor.groupBy("friend_id").count().join(followers, "friend_id").agg(F.sum(F.col("followers") * F.col("count")))
+    # Repeated visits and edges count here, which at worst makes more tasks; telling them apart would shuffle all visits again.
+    followers = friendships.groupBy("friend_id").agg(F.count(F.lit(1)).alias("followers"))
+    spread = checkins.groupBy(F.col("user_id").alias("friend_id")).count().join(followers, "friend_id").agg(
+        F.sum(F.col("followers") * F.col("count")))
     tasks = (spread.collect()[0][0] or 0) // SPREAD_ROWS + 1
     friend_visits = (
         share_with_followers(edges, per_visitor).repartition(tasks, "user_id")
