@@ -209,3 +209,20 @@ def test_texts_that_share_single_shingles_by_chance_are_not_one_region(spark):
     region = {r.node: r.region for r in loose.collect()}
     assert all(region[i] == region[i + 1] for i in range(0, 600, 2)) and len(set(region.values())) > 280
     assert not jaccard.divide_regions(loose, 2000)[1]
+
+
+def test_only_texts_that_share_much_are_searched_for_links(spark):
+    """Unrelated texts have no shingle to look up; linked ones share one."""
+    alone = [" ".join(f"w{i}x{j}" for j in range(60 + i)) + " the same last words in all of them" for i in range(80)]
+    near = [_changed(_prose(i, 40 + 5 * i), j) for i in range(100, 130) for j in range(2)]
+    texts = spark.createDataFrame([(text,) for text in alone + near], "text string")
+    order = jaccard.ShingleOrder(texts, size=10_000)
+    assert sum(len(order.first(jaccard.shingles(text))) > 0 for text in alone) < 4
+    linked = 0
+    for one, other in zip(near[::2], near[1::2]):
+        a, b = jaccard.shingles(one), jaccard.shingles(other)
+        shared = len(np.intersect1d(a, b))
+        if one != other and 100 * shared >= 80 * (len(a) + len(b) - shared):
+            linked += 1
+            assert len(np.intersect1d(order.first(a), order.first(b)))
+    assert linked > 20

@@ -4,10 +4,11 @@ Two documents link when their sets of five-word shingles share at least four fif
 their union. The join works in regions:
 
 1. Equal sets are joined first and count as one from then on.
-2. In any fixed order of all shingles, linked sets must share one of their first (as many as
-   a fifth of the set), so sets that share one are put in a region. The order starts with
-   shingles that no other text has: a passage that unrelated documents quote comes late and
-   does not tie them together.
+2. Linked sets share many of their first shingles in order of hash, so it is enough to look at the
+   first two fifths of each set. Most texts have few there that any other text has, link with
+   nothing, and are looked at no further. Of the others, sets that share one of their rarest
+   shingles are put in a region: a passage that unrelated documents quote comes late and does
+   not tie them together.
 3. A region that is too large for one task is first formed anew: the shingles of a set are dealt over
    parts, of which linked sets share some whole ones. Single shingles shared by chance no longer count.
 4. If it is still too large, it is divided by size and then around pivots: each set goes to its
@@ -26,6 +27,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +39,14 @@ from venuepulse.sources.scratch import stored
 
 WORDS = 5
 COMMON_SHINGLES = 100_000  # shingles that are ranked by frequency
-REPEAT_BLOCKS = 8192  # blocks of 4 KB at most in the filter of repeated shingles; both bound what every task is sent
+BITMAP_BLOCKS = 8192  # blocks of 4 KB at most in a bitmap of hashes; both bound what every task is sent
 BLOCK_BITS = 32768
+KEYS_AT_ONCE = 1 << 20  # shingles that one task counts at a time
 REGION_SHINGLES = 4_000_000  # a region with more is divided
 LEAST_DIVIDED = 16  # sets; fewer are joined in one task whatever their size
 PIVOTS = 8
 ROWS_AT_ONCE = 64
+TEXTS_AT_ONCE = 500
 KEPT_POWERS = 1 << 19  # bytes of text that a worker stays prepared for
 NEAR = 0.2  # the largest distance (1 - similarity) of a link
 FAR = 0.6  # sets farther than this from every pivot form a cell of their own
@@ -106,68 +110,142 @@ def _node(found: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]):
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, since the shingles of a text take more memory than the text."""
     for batch in batches:
-        found = [shingles(text.as_py()) for text in batch.column(1)]
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
+def _describe(batches: Iterator[pa.RecordBatch]):
+    for batch in _slices(batches):
+        found = [shingles(text.as_py()) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(_node, found), pa.int64())],
+            [batch.column("id"), pa.array(map(len, found), pa.int64()), pa.array(map(_node, found), pa.int64())],
             names=["id", "n_shingles", "node"])
 
 
-def _sample_keys(batches: Iterator[pa.RecordBatch]):
-    """The first two fifths of each different set in hash order: all that the search may look at."""
-    seen: set[int] = set()
+class HashBitmap:
+    """A set of 64-bit hashes, small enough to send to every task. It may also hold hashes that were never put in."""
+
+    def __init__(self, hashes: DataFrame) -> None:
+        self.blocks = min(BITMAP_BLOCKS, hashes.count() * 16 // BLOCK_BITS + 1)
+        value = F.col(hashes.columns[0])
+        bits = hashes.select(F.pmod(value, F.lit(self.blocks)).alias("block"),
+                             F.shiftrightunsigned(value, 40).bitwiseAND(BLOCK_BITS - 1).alias("bit"))
+        self.bits = np.zeros((self.blocks, BLOCK_BITS // 8), np.uint8)
+        for row in bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap")).toLocalIterator():
+            self.bits[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes.view(np.uint64) >> np.uint64(40)).astype(np.int64) & (BLOCK_BITS - 1)
+        return (self.bits[hashes.view(np.int64) % self.blocks, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _only(batches: Iterator[pa.RecordBatch], marks: HashBitmap | None) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``mark`` is among these."""
     for batch in batches:
-        parts = [np.empty(0, np.uint64)]
-        for text in batch.column(0):
+        yield batch if marks is None else batch.filter(pa.array(marks.holds(batch.column("mark").to_numpy())))
+
+
+def _different(batches: Iterator[pa.RecordBatch], marks: HashBitmap | None) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different set of a task and its node."""
+    seen: set[int] = set()
+    for batch in _slices(_only(batches, marks)):
+        for text in batch.column("text"):
             found = shingles(text.as_py())
             node = _node(found)
-            if node not in seen:
+            if len(found) and node not in seen:
                 seen.add(node)
-                parts.append(found[:2 * len(found) // 5 + 2])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64))], names=["shingle"])
+                yield node, found
+
+
+def _looked_at(found: np.ndarray) -> np.ndarray:
+    """The first two fifths of a set in hash order.
+
+    Of two linked sets, at most a fifth of each is not in the other. So the first shingles that they share,
+    as many as a fifth of the smaller set and one more, are among the first two fifths of both.
+    """
+    return found[:2 * (len(found) // 5) + 1]
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch], marks: HashBitmap | None, key_bits: int, block_bits: int):
+    """Sorted keys by block, as the steps between them: these take two bytes each instead of eight."""
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate([np.empty(0, np.uint64), *parts]) >> np.uint64(64 - key_bits))
+        block = (keys >> np.uint64(key_bits - block_bits)).astype(np.int64)
+        cuts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(keys) else np.empty(0, np.int64)
+        rows = []
+        for own in np.split(keys, cuts[1:]) if len(keys) else []:
+            steps = np.diff(own & np.uint64((1 << key_bits - block_bits) - 1), prepend=np.uint64(0))
+            rows.append(steps.astype(np.min_scalar_type(steps.max())).tobytes())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(block[cuts]), pa.array(np.diff(np.append(cuts, len(keys)))), pa.array(rows, pa.binary())],
+            names=["block", "size", "steps"])
+
+    parts, size = [], 0
+    for _, found in _different(batches, marks):
+        parts.append(_looked_at(found).copy())
+        size += len(parts[-1])
+        if size >= KEYS_AT_ONCE:
+            yield packed(parts)
+            parts, size = [], 0
+    yield packed(parts)
+
+
+def _repeated_keys(batches: Iterator[pa.RecordBatch], low_bits: int):
+    """The keys of each block that occur more than once, as hashes, and how often they do."""
+    for block in _grouped(batches, ["block"]):
+        keys = [np.cumsum(np.frombuffer(steps.as_py(), f"u{len(steps.as_py()) // size.as_py()}"), dtype=np.uint64)
+                for size, steps in zip(block["size"], block["steps"])]
+        keys, uses = np.unique(np.concatenate(keys), return_counts=True)
+        keys = keys[uses > 1] | np.uint64(block["block"][0].as_py() << low_bits)
+        yield pa.RecordBatch.from_arrays([pa.array(_mix(keys).view(np.int64)), pa.array(uses[uses > 1])], names=["key", "uses"])
 
 
 class ShingleOrder:
     """One order of all shingles for the whole corpus: unique ones, repeated ones, then the most common ones.
 
-    It decides which shingles the search compares and how fast it is, never which documents link.
+    ``texts`` has a column text and, with ``marks``, a column mark that tells which rows to read. ``size`` is about
+    the number of shingles. Shingles are told apart by as many bits of their hash as that takes, so a few unique
+    ones pass for repeated. This decides how fast the search is, never which documents link.
     """
 
-    def __init__(self, texts: DataFrame) -> None:
-        uses = stored(texts.mapInArrow(_sample_keys, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
-                      .where("uses > 1"), "repeated-shingles")
-        self.blocks = min(REPEAT_BLOCKS, uses.count() * 16 // BLOCK_BITS + 1)
-        bits = uses.select(F.pmod("shingle", F.lit(self.blocks)).alias("block"),
-                           F.shiftrightunsigned("shingle", 40).bitwiseAND(BLOCK_BITS - 1).alias("bit"))
-        self.filter = np.zeros((self.blocks, BLOCK_BITS // 8), np.uint8)
-        for row in bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap")).toLocalIterator():
-            self.filter[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
+    def __init__(self, texts: DataFrame, marks: HashBitmap | None = None, size: int = 1 << 20) -> None:
+        self.key_bits = min(size.bit_length() + 4, 60)
+        block_bits = max(0, size.bit_length() - KEYS_AT_ONCE.bit_length())
+        counted = texts.mapInArrow(
+            partial(_count_keys, marks=marks, key_bits=self.key_bits, block_bits=block_bits), "block long, size long, steps binary")
+        uses = stored(counted.repartition("block").sortWithinPartitions("block").mapInArrow(
+            partial(_repeated_keys, low_bits=self.key_bits - block_bits), "key long, uses long"), "repeated-shingles")
+        self.repeated = HashBitmap(uses.select("key"))
         uses = uses.withColumn("class", F.floor(F.log2("uses") * 8))
         room, least = COMMON_SHINGLES, None
         for row in uses.groupBy("class").count().orderBy(F.desc("class")).collect():  # a few hundred rows at most
             if row["count"] > room:
                 break
             room, least = room - row["count"], row["class"]
-        table = uses.where(F.col("class") >= least if least is not None else F.lit(False)).select("shingle", "uses").toArrow()
-        values, counts = table["shingle"].to_numpy().view(np.uint64), table["uses"].to_numpy()
+        table = uses.where(F.col("class") >= least if least is not None else F.lit(False)).select("key", "uses").toArrow()
+        values, counts = table["key"].to_numpy().view(np.uint64), table["uses"].to_numpy()
         order = np.argsort(values)
         self.common, self.uses = values[order], counts[order]
 
     def rank(self, found: np.ndarray) -> np.ndarray:
-        """Where these shingles stand in the order, by their use."""
-        signed = found.view(np.int64)
-        bit = (found >> np.uint64(40)).astype(np.int64) & (BLOCK_BITS - 1)
-        rank = (self.filter[signed % self.blocks, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(np.int64)
+        """Where these shingles stand in the order, by their use; 0 for those that only one set has to look at."""
+        key = _mix(found >> np.uint64(64 - self.key_bits))
+        rank = self.repeated.holds(key).astype(np.int64)
         if len(self.common):
-            at = np.minimum(np.searchsorted(self.common, found), len(self.common) - 1)
-            rank = np.where(self.common[at] == found, self.uses[at], rank)
+            at = np.minimum(np.searchsorted(self.common, key), len(self.common) - 1)
+            rank = np.where(self.common[at] == key, self.uses[at], rank)
         return rank
 
     def first(self, found: np.ndarray) -> np.ndarray:
-        """The shingles of a set of which a linked set must share one."""
-        length = len(found) - -(-len(found) * 4 // 5) + 1
-        return found[np.argsort(self.rank(found), kind="stable")[:length]]
+        """The shingles of a set of which a linked set must share one; none if it links with nothing."""
+        own = _looked_at(found)
+        common = (len(found) - len(found) // 5) // 5 + 1  # the fewest that the smallest linked set shares with these
+        rank = self.rank(own)
+        chosen = np.argsort(rank, kind="stable")[:len(own) - common + 1]
+        return own[chosen[rank[chosen] > 0]]
 
     def parts(self, found: np.ndarray) -> np.ndarray:
         """Hashes of parts of a set, of which a linked set must share one.
@@ -194,26 +272,19 @@ class ShingleOrder:
         return np.concatenate(keys)
 
 
-def _post(batches: Iterator[pa.RecordBatch], order: ShingleOrder):
-    seen: set[int] = set()  # equal sets of one task are posted once
-    for batch in batches:
-        keys, nodes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for text in batch.column(0):
-            found = shingles(text.as_py())
-            node = _node(found)
-            if len(found) and node not in seen:
-                seen.add(node)
-                keys.append(order.first(found))
-                nodes.append(np.full(len(keys[-1]), node))
-                sizes.append(np.full(len(keys[-1]), len(found)))
+def _post(batches: Iterator[pa.RecordBatch], order: ShingleOrder, marks: HashBitmap):
+    different = _different(batches, marks)
+    while some := list(islice(different, TEXTS_AT_ONCE)):
+        keys = [order.first(found) for _, found in some]
+        count = [len(k) for k in keys]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes))],
-            names=["key", "node", "size"])
+            [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat([node for node, _ in some], count)),
+             pa.array(np.repeat([len(found) for _, found in some], count))], names=["key", "node", "size"])
 
 
 def _load(batches: Iterator[pa.RecordBatch]):
     """The shingles of the chosen documents."""
-    for batch in batches:
+    for batch in _slices(batches):
         region, node, weight, text = (batch.column(name) for name in ("region", "node", "weight", "text"))
         found = [shingles(t.as_py()) for t in text]
         fits = pa.array([_node(f) == n.as_py() for f, n in zip(found, node)], pa.bool_())
@@ -350,7 +421,7 @@ def _by_blocks(large: DataFrame) -> DataFrame:
 
 
 def _post_parts(batches: Iterator[pa.RecordBatch], order: ShingleOrder):
-    for batch in batches:
+    for batch in _slices(batches):
         keys = [order.parts(np.frombuffer(s.as_py(), np.uint64)) for s in batch.column("shingles")]
         row = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys]))
         keys = np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
@@ -402,13 +473,17 @@ def divide_regions(sets: DataFrame, most: int) -> tuple[DataFrame, bool]:
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = REGION_SHINGLES) -> DataFrame:
     """Per row: ``id_col``, n_shingles, component_id (smallest id reachable by links) and n_links (rows linked directly)."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = source.select("text")
+    marked = source.withColumn("mark", F.xxhash64("id"))
     kind = source.schema["id"].dataType.simpleString()
     described = stored(source.mapInArrow(_describe, f"id {kind}, n_shingles long, node long"), "shingle-sets")
-    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
-
-    ranks = ShingleOrder(texts)
-    posted = texts.mapInArrow(partial(_post, order=ranks), "key long, node long, size long")
+    nodes = stored(described.where("n_shingles > 0").groupBy("node").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("n_shingles").alias("size")), "different-sets")
+
+    # Of equal sets only the first document's is read again.
+    once = HashBitmap(nodes.select(F.xxhash64("id")))
+    texts = marked.select("text", "mark")
+    ranks = ShingleOrder(texts, once, nodes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
+    posted = texts.mapInArrow(partial(_post, order=ranks, marks=once), "key long, node long, size long")
     # Linked sets differ in size by a quarter at most, so in order of size a larger step ends a region.
     order = Window.partitionBy("key").orderBy("size", "node")
     before, smaller = F.lag("node").over(order), F.lag("size").over(order)
@@ -416,8 +491,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "a <> b AND 4 * size <= 5 * smaller").select("a", "b")
     regions = connected_components(shared.distinct()).withColumnRenamed("root", "region")
 
-    chosen = regions.join(nodes, "node").select("id", "node", "region", "weight")
-    sets = stored(source.join(chosen.hint("shuffle_hash"), "id").mapInArrow(_load, SET), "region-sets")
+    chosen = stored(regions.join(nodes, "node").select("id", "node", "region", "weight"), "region-members")
+    # The texts of all other documents are left out before the shuffle.
+    members = marked.mapInArrow(partial(_only, marks=HashBitmap(chosen.select(F.xxhash64("id")))), marked.schema)
+    sets = stored(members.join(chosen.hint("shuffle_hash"), "id").mapInArrow(_load, SET), "region-sets")
     sets, divided = divide_regions(loosen_regions(sets, most, ranks), most)
     joined = stored(sets.repartition("region").sortWithinPartitions("region").mapInArrow(
         _join, "node long, root long, links long"), "region-links")
