@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -226,3 +227,17 @@ def test_only_texts_that_share_much_are_searched_for_links(spark):
             linked += 1
             assert len(np.intersect1d(order.first(a), order.first(b)))
     assert linked > 20
+
+
+def test_joining_a_region_takes_little_memory():
+    rng = np.random.default_rng(6)
+    text = rng.integers(0, 2**64, 400, np.uint64)
+    sets = [np.unique(np.append(text[:-1], rng.integers(0, 2**64, 1, np.uint64))) for _ in range(1000)]
+    yes, nodes = np.ones(1000, bool), np.arange(1000)
+    probe = nodes < 3
+    tracemalloc.start()
+    label, links = jaccard.join_region(sets, nodes, yes.astype(np.int64), probe, yes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(label) == {0} and links.tolist() == [999] * 3 + [3] * 997
+    assert peak < 40 * 400_000  # bytes per shingle

@@ -47,6 +47,7 @@ LEAST_DIVIDED = 16  # sets; fewer are joined in one task whatever their size
 PIVOTS = 8
 ROWS_AT_ONCE = 64
 TEXTS_AT_ONCE = 500
+SHARED_AT_ONCE = 1 << 20  # shingles that a set shares with others of its region, looked up at a time
 KEPT_POWERS = 1 << 19  # bytes of text that a worker stays prepared for
 NEAR = 0.2  # the largest distance (1 - similarity) of a link
 FAR = 0.6  # sets farther than this from every pivot form a cell of their own
@@ -317,19 +318,26 @@ def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
 def join_region(sets: list[np.ndarray], nodes: np.ndarray, weights: np.ndarray, probe: np.ndarray, build: np.ndarray):
     """All links of a region: the smallest linked node of each row's component and the weight it links with."""
     size = np.array([len(s) for s in sets])
-    values, place = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), size)
-    kept = build[owner]
-    order = np.argsort(place[kept], kind="stable")
-    holders = owner[kept][order]  # rows that hold each shingle, one shingle after the other
-    first = np.searchsorted(place[kept][order], np.arange(len(values) + 1))
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    values = values[order]
+    place = np.empty(len(values), np.int32)  # every shingle's number among the different ones
+    place[order] = np.cumsum(np.append(False, values[1:] != values[:-1]), dtype=np.int32)
+    del values
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), size)[order]  # rows that hold each shingle, one shingle after the other
+    kept = build[holders]
+    first = np.append(0, np.cumsum(np.bincount(place[order[kept]], minlength=place.max() + 1)))
+    holders = holders[kept]
+    del order, kept
     ends = np.cumsum(size)
     label, links = nodes.copy(), np.zeros(len(sets), np.int64)
     for row in np.flatnonzero(probe):
         own = place[ends[row] - size[row]:ends[row]]
-        low, count = first[own], first[own + 1] - first[own]
-        at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-        shared = np.bincount(holders[at], minlength=len(sets))
+        shared = np.zeros(len(sets), np.int64)
+        for some in np.array_split(own, (first[own + 1] - first[own]).sum() // SHARED_AT_ONCE + 1):
+            low, count = first[some], first[some + 1] - first[some]
+            at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            shared += np.bincount(holders[at], minlength=len(sets))
         linked = np.flatnonzero((100 * shared >= 80 * (size[row] + size - shared)) & (shared > 0) & (nodes > nodes[row]) & build)
         if len(linked):
             links[row] += weights[linked].sum()
