@@ -171,7 +171,7 @@ def _looked_at(found: np.ndarray) -> np.ndarray:
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch], marks: HashBitmap | None, key_bits: int, block_bits: int):
-    """Sorted keys by block, as the steps between them: these take two bytes each instead of eight."""
+    """Sorted keys by block, as the steps between them: these take two to four bytes each instead of eight."""
     def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
         keys = np.sort(np.concatenate([np.empty(0, np.uint64), *parts]) >> np.uint64(64 - key_bits))
         block = (keys >> np.uint64(key_bits - block_bits)).astype(np.int64)
